@@ -56,11 +56,15 @@ def attach_probabilities(rows: DataFrame, vectors: DataFrame, clf: Classifier, k
 def score_emotions(comments: DataFrame, vectors: DataFrame, clf: Classifier, t: float = BULK_THRESHOLD) -> DataFrame:
     """``comment_row, pred_probs, pred_labels`` for every comment that has a vector.
 
+    ``comment_row`` is unique in the export, so the inner join emits each
+    comment at most once; written with the comments on the left it also
+    serves a comment stream joined to static vectors.
+
     ``pred_labels`` are the Korean class names at or above ``t``, or ``["other"]``.
     """
     keys = comments.select("comment_row")
-    scored = (vectors.join(keys, "comment_row", "left_semi")
-                     .select("comment_row", probabilities(F.col("cls_vec"), clf.head).alias("pred_probs")))
+    scored = (keys.join(vectors.select("comment_row", "cls_vec"), "comment_row", "inner")
+                  .select("comment_row", probabilities(F.col("cls_vec"), clf.head).alias("pred_probs")))
     return scored.withColumn("pred_labels", threshold_labels(F.col("pred_probs"), clf.names_ko, t))
 
 
