@@ -159,6 +159,11 @@ class AdamW:
         param -= self.lr * m_hat / (np.sqrt(v_hat) + self.eps)
 
 
+def select_best_epoch(history: list[dict]) -> int:
+    """The epoch with the lowest validation loss; the earliest wins a tie."""
+    return min(history, key=lambda h: (h["val_loss"], h["epoch"]))["epoch"]
+
+
 @dataclass
 class TrainResult:
     history: list[dict]
@@ -210,7 +215,7 @@ def train_head(train: DataFrame, val: DataFrame, workdir: str, n_classes: int =
         history.append({"epoch": epoch, "train_loss": loss_sum / (n_rows * n_classes) if n_rows else float("nan"),
                         "val_loss": v["loss"], "val_micro_f1": v["micro_f1"]})
         snapshots[epoch] = (w.copy(), b.copy())
-    best = min(history, key=lambda h: (h["val_loss"], h["epoch"]))["epoch"]
+    best = select_best_epoch(history)
     for h in history:
         h["is_best"] = h["epoch"] == best
     return TrainResult(history, best, *snapshots[best])
