@@ -1,11 +1,13 @@
 """Training the eight-emotion head on encoder vectors, and batch assignment.
 
 The model is a linear layer with eight independent sigmoids over a vector of
-``dim`` values.  Each optimisation step is one Spark aggregation: the
-gradient of the mean binary cross-entropy over the step's batch is a sum over
-rows, computed with built-in expressions from the current weights (inlined as
-literals) and combined map-side.  Only the AdamW update of the few hundred
-weights runs on the driver.
+``dim`` values.  Each optimisation step is one Spark job: every partition of
+the step's batch computes its partial sums of the binary cross-entropy
+gradient with one Arrow-batched matrix product, and the driver adds the
+per-partition rows (one small row per partition) and applies the AdamW
+update to the few hundred weights.  The weights change every step, so they
+travel in the task closure rather than as literals in generated code, which
+would force a fresh compilation per step.
 
 Randomness - batch membership, input dropout - comes from hashes of (seed,
 epoch, row id, feature), so results do not depend on partitioning or on
@@ -18,11 +20,13 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.scoring import float_threshold
-from ..runtime import write_table
+from ..runtime import ship_by_value, write_table
+
+ship_by_value(__name__)
 
 ROWS_PER_RANK_GROUP = 50_000
 
@@ -56,84 +60,92 @@ def assign_batches(rows: DataFrame, epochs: int = 3, batch_size: int = 16, seed:
                          F.floor(F.col("_rank") / F.lit(batch_size)).cast("int").alias("batch"))
 
 
-# ------------------------------------------------------------------ model expressions
+# ------------------------------------------------------------------ partial sums
 
-def _linear(x: list[Column], w: np.ndarray, b: float) -> Column:
-    total = F.lit(float(b))
-    for xi, wi in zip(x, w):
-        total = total + xi * F.lit(float(wi))
-    return total
+def _dropped(dim: int, p: float, seed: int) -> Column:
+    """Input dropout as an expression: each value kept with probability ``1 - p``, scaled by ``1 / (1 - p)``.
 
+    The keep decision is a hash of (seed, epoch, row id, feature), so a retried
+    task drops the same values.
+    """
+    vec = F.transform(F.col("cls_vec"), lambda x: x.cast("double"))
+    if p <= 0:
+        return vec
+    cut = int(round(p * 1_000_000))
+    scale = 1.0 / (1.0 - p)
+    return F.transform(vec, lambda x, i: F.when(
+        F.pmod(F.xxhash64(F.lit(seed), F.col("epoch"), F.col("ID"), i), F.lit(1_000_000)) >= cut,
+        x * F.lit(scale)).otherwise(F.lit(0.0)))
 
-def _bce_cell(z: Column, y: Column) -> Column:
-    return F.greatest(z, F.lit(0.0)) - z * y + F.log1p(F.exp(-F.abs(z)))
 
+_PARTIAL_SCHEMA = "n long, loss double, grad array<double>, tp long, fp long, fn long"
 
-def _features(dim: int) -> list[Column]:
-    return [F.col("cls_vec").getItem(i).cast("double") for i in range(dim)]
 
+def _partial_sums(w: np.ndarray, b: np.ndarray, with_grad: bool, t: float):
+    """A ``mapInPandas`` function: per-partition sums of loss, gradient and confusion counts.
 
-def _dropped_features(dim: int, p: float, seed: int) -> list[Column]:
-    """Input dropout: each value kept with probability ``1 - p`` and scaled by ``1 / (1 - p)``."""
-    if p <= 0:
-        return _features(dim)
-    cut = int(round(p * 1_000_000))
-    scale = 1.0 / (1.0 - p)
-    out = []
-    for i, xi in enumerate(_features(dim)):
-        u = F.pmod(F.xxhash64(F.lit(seed), F.col("epoch"), F.col("ID"), F.lit(i)), F.lit(1_000_000))
-        out.append(F.when(u >= cut, xi * F.lit(scale)).otherwise(F.lit(0.0)))
+    The weights travel in the closure (a few hundred numbers); each Arrow
+    batch is one matrix product.
+    """
+    n_classes, dim = w.shape
+    t32 = np.float32(t)
+
+    def run(batches):
+        n, loss, tp, fp, fn = 0, 0.0, 0, 0, 0
+        grad = np.zeros((n_classes, dim + 1))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["x"].to_numpy()).astype(float)
+            y = np.stack(pdf["target"].to_numpy()).astype(float)
+            z = x @ w.T + b
+            loss += float((np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z)))).sum())
+            prob = 1.0 / (1.0 + np.exp(-z))
+            if with_grad:
+                g = prob - y
+                grad[:, :dim] += g.T @ x
+                grad[:, dim] += g.sum(axis=0)
+            pred = prob.astype(np.float32) >= t32
+            truth = y > 0.5
+            tp += int((pred & truth).sum())
+            fp += int((pred & ~truth).sum())
+            fn += int((~pred & truth).sum())
+            n += len(pdf)
+        yield pd.DataFrame({"n": [n], "loss": [loss], "grad": [grad.ravel().tolist()],
+                            "tp": [tp], "fp": [fp], "fn": [fn]})
+
+    return run
+
+
+def _sum_partials(rows: DataFrame, w: np.ndarray, b: np.ndarray, with_grad: bool, t: float) -> dict:
+    """Sum the per-partition partials; there is one small row per partition."""
+    n_classes, dim = w.shape
+    parts = rows.mapInPandas(_partial_sums(w, b, with_grad, t), _PARTIAL_SCHEMA).collect()
+    grad = np.zeros((n_classes, dim + 1))
+    out = {"n": 0, "loss": 0.0, "tp": 0, "fp": 0, "fn": 0}
+    for r in parts:
+        for k in out:
+            out[k] += r[k]
+        grad += np.asarray(r["grad"]).reshape(n_classes, dim + 1)
+    out["grad_w"], out["grad_b"] = grad[:, :dim], grad[:, dim]
     return out
 
 
 def gradient_sums(batch: DataFrame, w: np.ndarray, b: np.ndarray, dropout: float, seed: int) -> dict:
-    """Sums over ``batch`` of the per-cell gradients and losses at weights ``w, b``."""
-    n_classes, dim = w.shape
-    x_cols = [f"_x{i}" for i in range(dim)]
-    df = batch.select("ID", "epoch", "target", *[c.alias(n) for c, n in zip(_dropped_features(dim, dropout, seed), x_cols)])
-    x = [F.col(c) for c in x_cols]
-    df = df.select("target", *x_cols, *[_linear(x, w[c], b[c]).alias(f"_z{c}") for c in range(n_classes)])
-    aggs = [F.count(F.lit(1)).alias("n")]
-    loss = None
-    for c in range(n_classes):
-        z, y = F.col(f"_z{c}"), F.col("target").getItem(c).cast("double")
-        g = F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) - y
-        aggs.append(F.sum(g).alias(f"gb{c}"))
-        aggs += [F.sum(g * F.col(x_cols[i])).alias(f"gw{c}_{i}") for i in range(dim)]
-        cell = _bce_cell(z, y)
-        loss = cell if loss is None else loss + cell
-    aggs.append(F.sum(loss).alias("loss"))
-    row = df.agg(*aggs).first().asDict()
-    return row
+    """Sums over ``batch`` of per-cell BCE gradients (``grad_w``, ``grad_b``) and losses at ``w, b``."""
+    rows = batch.select(_dropped(w.shape[1], dropout, seed).alias("x"), "target")
+    return _sum_partials(rows, w, b, True, 0.5)
 
 
 def validation_summary(rows: DataFrame, w: np.ndarray, b: np.ndarray, t: float = 0.5) -> dict:
     """Mean BCE (rows x classes) and micro F1 at ``t`` of ``rows`` without dropout."""
-    n_classes, dim = w.shape
-    x = _features(dim)
-    z = [_linear(x, w[c], b[c]) for c in range(n_classes)]
-    df = rows.select("target", *[zc.alias(f"_z{c}") for c, zc in enumerate(z)])
-    thr = float_threshold(t)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    loss = tp = fp = fn = None
-    for c in range(n_classes):
-        zc, y = F.col(f"_z{c}"), F.col("target").getItem(c).cast("double")
-        p = (F.lit(1.0) / (F.lit(1.0) + F.exp(-zc))).cast("float") >= thr
-        truth = y > 0.5
-        terms = (_bce_cell(zc, y), F.when(p & truth, 1).otherwise(0),
-                 F.when(p & ~truth, 1).otherwise(0), F.when(~p & truth, 1).otherwise(0))
-        if loss is None:
-            loss, tp, fp, fn = terms
-        else:
-            loss, tp, fp, fn = loss + terms[0], tp + terms[1], fp + terms[2], fn + terms[3]
-    aggs += [F.sum(loss).alias("loss"), F.sum(tp).alias("tp"), F.sum(fp).alias("fp"), F.sum(fn).alias("fn")]
-    r = df.agg(*aggs).first()
-    n = r["n"] or 0
-    tp_, fp_, fn_ = (r["tp"] or 0), (r["fp"] or 0), (r["fn"] or 0)
-    prec = tp_ / (tp_ + fp_) if tp_ + fp_ else 0.0
-    rec = tp_ / (tp_ + fn_) if tp_ + fn_ else 0.0
+    s = _sum_partials(rows.select(F.transform("cls_vec", lambda x: x.cast("double")).alias("x"), "target"),
+                      w, b, False, t)
+    n, n_classes = s["n"], w.shape[0]
+    prec = s["tp"] / (s["tp"] + s["fp"]) if s["tp"] + s["fp"] else 0.0
+    rec = s["tp"] / (s["tp"] + s["fn"]) if s["tp"] + s["fn"] else 0.0
     f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
-    return {"n": n, "loss": (r["loss"] / (n * n_classes)) if n else float("nan"), "micro_f1": f1}
+    return {"n": n, "loss": s["loss"] / (n * n_classes) if n else float("nan"), "micro_f1": f1}
 
 
 @dataclass
@@ -200,12 +212,11 @@ def train_head(train: DataFrame, val: DataFrame, workdir: str, n_classes: int =
         for batch in range(batches_per_epoch):
             rows = staged.where((F.col("epoch") == epoch) & (F.col("batch") == batch))
             s = gradient_sums(rows, w, b, dropout, seed)
-            n = s["n"] or 0
+            n = s["n"]
             if n == 0:
                 continue
             denom = float(n * n_classes)
-            gw = np.array([[s[f"gw{c}_{i}"] for i in range(dim)] for c in range(n_classes)]) / denom
-            gb = np.array([s[f"gb{c}"] for c in range(n_classes)]) / denom
+            gw, gb = s["grad_w"] / denom, s["grad_b"] / denom
             opt.step += 1
             opt.update("w", w, gw)
             opt.update("b", b, gb)

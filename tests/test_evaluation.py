@@ -61,8 +61,9 @@ def test_gradient_matches_numpy(spark):
     s = TR.gradient_sums(df, w, b, dropout=0.0, seed=1)
     z = x.astype(float) @ w.T + b
     g = 1 / (1 + np.exp(-z)) - y
-    assert np.allclose([[s[f"gw{c}_{i}"] for i in range(4)] for c in range(3)], g.T @ x.astype(float))
-    assert np.allclose([s[f"gb{c}"] for c in range(3)], g.sum(axis=0))
+    assert np.allclose(s["grad_w"], g.T @ x.astype(float))
+    assert np.allclose(s["grad_b"], g.sum(axis=0))
+    assert s["n"] == 30
     loss = np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z)))
     assert s["loss"] == pytest.approx(loss.sum())
 
