@@ -38,8 +38,13 @@ def fine_names(fine_labels: DataFrame) -> dict[int, str]:
 
 
 def class_names(emotion_classes: DataFrame, column: str = "class_name") -> dict[int, str]:
-    rows = bounded_rows(emotion_classes.select("class_id", column), MAX_TAXONOMY_ROWS, "emotion_classes")
-    return {r.class_id: r[column] for r in rows}
+    return class_name_maps(emotion_classes, (column,))[0]
+
+
+def class_name_maps(emotion_classes: DataFrame, columns: tuple[str, ...]) -> list[dict[int, str]]:
+    """One ``class_id -> name`` map per column, from a single bounded read."""
+    rows = bounded_rows(emotion_classes.select("class_id", *columns), MAX_TAXONOMY_ROWS, "emotion_classes")
+    return [{r.class_id: r[c] for r in rows} for c in columns]
 
 
 def coarse_classes(labels: Column, mapping: Mapping[int, int | None]) -> Column:

@@ -33,6 +33,19 @@ def keyword_tokens(text: Column, stopwords: Sequence[str], min_len: int = 2) ->
     return F.filter(parts, lambda t: (F.length(t) >= min_len) & ~F.array_contains(stop, t))
 
 
+def token_parts(text: Column) -> Column:
+    """All space-separated parts of the cleaned text (a null text gives one empty part)."""
+    return F.split(F.coalesce(clean_hangul(text), F.lit("")), " ")
+
+
+def keep_token(word: Column, stopwords: Sequence[str], min_len: int = 2) -> Column:
+    """Row condition for a token: long enough and not a stop word (a hash-set lookup)."""
+    cond = F.length(word) >= min_len
+    if stopwords:
+        cond = cond & ~word.isin(*sorted(set(stopwords)))
+    return cond
+
+
 def strip_unicode_space(text: Column) -> Column:
     """Remove all leading and trailing Unicode whitespace."""
     return F.regexp_replace(text, _EDGE_SPACE, "")

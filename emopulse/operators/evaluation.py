@@ -11,23 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scoring import Head, logits, predicted, probabilities
+from ..functions.scoring import Head, predicted, score_frame
 
 
 def _safe_div(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), F.when(b != 0, b).cast("double")), F.lit(0.0))
 
 
-def with_vectors(coarse: DataFrame, vectors: DataFrame, split: str | None = None) -> DataFrame:
-    """Remapped rows (optionally one split) that have an encoder vector."""
+def with_vectors(coarse: DataFrame, vectors: DataFrame, head: Head, split: str | None = None) -> DataFrame:
+    """Remapped rows (optionally one split) that have an encoder vector, with the head's
+    ``pred_probs`` (float) and ``logits`` (double)."""
     rows = coarse if split is None else coarse.where(F.col("split") == F.lit(split))
-    return rows.join(vectors.select("ID", "cls_vec"), "ID", "inner")
+    return rows.join(score_frame(vectors, head, ["ID"], with_logits=True), "ID", "inner")
 
 
 def bce_per_split(rows: DataFrame, head: Head) -> DataFrame:
     """Mean binary cross-entropy over rows and classes, each row weighted equally, per split."""
     n = len(head.class_ids)
-    x = logits(F.col("cls_vec"), head)
+    x = F.col("logits")
     cells = [
         (lambda xc, yc: F.greatest(xc, F.lit(0.0)) - xc * yc + F.log1p(F.exp(-F.abs(xc))))(
             F.col("_x").getItem(i),
@@ -41,9 +42,8 @@ def bce_per_split(rows: DataFrame, head: Head) -> DataFrame:
 
 def classification_sums(rows: DataFrame, head: Head, t: float = 0.5) -> DataFrame:
     """One row of sums over ``rows``: ``n_rows``, per-class ``tp_i/fp_i/fn_i`` and per-row metric sums."""
-    probs = probabilities(F.col("cls_vec"), head)
-    df = rows.withColumn("_p", probs)
-    pred = predicted(F.col("_p"), len(head.class_ids), t)
+    df = rows
+    pred = predicted(F.col("pred_probs"), len(head.class_ids), t)
     truth = [F.array_contains("coarse_labels", F.lit(cid)) for cid in head.class_ids]
     as_int = lambda b: F.when(b, 1).otherwise(0)
     n_pred = sum((as_int(p) for p in pred[1:]), as_int(pred[0]))
@@ -71,6 +71,15 @@ def _class_metrics(i: int) -> tuple[Column, Column, Column, Column]:
     return p, r, _safe_div(2 * p * r, p + r), (tp + fn)
 
 
+def _with_class_metrics(sums: DataFrame, n_classes: int) -> DataFrame:
+    """Add ``p_i, r_i, f1_i, s_i`` columns, so later expressions reference them instead of re-deriving them."""
+    cols = []
+    for i in range(n_classes):
+        p, r, f1, support = _class_metrics(i)
+        cols += [p.alias(f"p_{i}"), r.alias(f"r_{i}"), f1.alias(f"f1_{i}"), support.alias(f"s_{i}")]
+    return sums.select("*", *cols)
+
+
 def hamming(sums: DataFrame, n_classes: int) -> Column:
     return _safe_div(F.col("wrong_cells"), F.col("n_rows") * F.lit(n_classes))
 
@@ -81,29 +90,31 @@ def jaccard(sums: DataFrame) -> Column:
 
 def per_class_report(sums: DataFrame, class_ids: tuple[int, ...], names: tuple[str, ...]) -> DataFrame:
     """Precision, recall, F1 and support per class, every class listed."""
-    rows = []
-    for i, (cid, name) in enumerate(zip(class_ids, names)):
-        p, r, f1, support = _class_metrics(i)
-        rows.append(F.struct(F.lit(cid).cast("int").alias("class_id"), F.lit(name).alias("class_name"),
-                             p.alias("precision"), r.alias("recall"), f1.alias("f1"),
-                             support.cast("bigint").alias("support")))
-    return sums.select(F.inline(F.array(*rows)))
+    metrics = _with_class_metrics(sums, len(class_ids))
+    rows = [F.struct(F.lit(cid).cast("int").alias("class_id"), F.lit(name).alias("class_name"),
+                     F.col(f"p_{i}").alias("precision"), F.col(f"r_{i}").alias("recall"),
+                     F.col(f"f1_{i}").alias("f1"), F.col(f"s_{i}").cast("bigint").alias("support"))
+            for i, (cid, name) in enumerate(zip(class_ids, names))]
+    return metrics.select(F.inline(F.array(*rows)))
 
 
 def _averages(n_classes: int) -> tuple[dict[str, tuple[Column, Column, Column]], Column]:
-    """Precision, recall and F1 expressions per average kind, and the total support."""
-    metrics = [_class_metrics(i) for i in range(n_classes)]
+    """Precision, recall and F1 per average kind over a frame with per-class metric columns."""
 
     def add(cols):
         return sum(cols[1:], cols[0])
 
-    tp, fp, fn = (add([F.col(f"{k}_{i}") for i in range(n_classes)]) for k in ("tp", "fp", "fn"))
-    support = add([m[3] for m in metrics])
+    def each(prefix):
+        return [F.col(f"{prefix}_{i}") for i in range(n_classes)]
+
+    tp, fp, fn = (add(each(k)) for k in ("tp", "fp", "fn"))
+    support = add(each("s"))
     micro_p, micro_r = _safe_div(tp, tp + fp), _safe_div(tp, tp + fn)
+    weighted = [_safe_div(add([m * s for m, s in zip(each(k), each("s"))]), support) for k in ("p", "r", "f1")]
     return {
         "micro": (micro_p, micro_r, _safe_div(2 * micro_p * micro_r, micro_p + micro_r)),
-        "macro": tuple(add([m[j] for m in metrics]) / F.lit(float(n_classes)) for j in range(3)),
-        "weighted": tuple(_safe_div(add([m[j] * m[3] for m in metrics]), support) for j in range(3)),
+        "macro": tuple(add(each(k)) / F.lit(float(n_classes)) for k in ("p", "r", "f1")),
+        "weighted": tuple(weighted),
         "samples": tuple(_safe_div(F.col(c), F.col("n_rows")) for c in ("sp_sum", "sr_sum", "sf_sum")),
     }, support
 
@@ -111,7 +122,7 @@ def _averages(n_classes: int) -> tuple[dict[str, tuple[Column, Column, Column]],
 def report_averages(sums: DataFrame, n_classes: int) -> DataFrame:
     """Micro, macro, support-weighted and per-sample averages; ``support`` is the total."""
     kinds, support = _averages(n_classes)
-    return sums.select(F.inline(F.array(*[
+    return _with_class_metrics(sums, n_classes).select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("average"), p.alias("precision"), r.alias("recall"),
                  f1.alias("f1"), support.cast("bigint").alias("support"))
         for name, (p, r, f1) in kinds.items()
@@ -121,7 +132,7 @@ def report_averages(sums: DataFrame, n_classes: int) -> DataFrame:
 def headline_metrics(sums: DataFrame, n_classes: int) -> DataFrame:
     """One row: n_rows, Hamming loss, Jaccard and the four F1 averages."""
     kinds, _ = _averages(n_classes)
-    return sums.select(
+    return _with_class_metrics(sums, n_classes).select(
         F.col("n_rows").cast("bigint"), hamming(sums, n_classes).alias("hamming"), jaccard(sums).alias("jaccard"),
         *[kinds[k][2].alias(f"{k}_f1") for k in ("micro", "macro", "weighted", "samples")],
     )

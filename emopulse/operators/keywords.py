@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_hangul, keyword_tokens
+from ..functions.text import clean_hangul, keep_token, keyword_tokens, token_parts
 from ..runtime import bounded_rows
 
 MAX_STOPWORDS = 100_000
@@ -34,6 +34,19 @@ def title_keyword_tokens(articles: DataFrame, stopwords: Sequence[str]) -> DataF
     )
 
 
+def explode_tokens(df: DataFrame, text: str, stopwords: Sequence[str], keep: Sequence[str],
+                   with_position: bool = False, min_len: int = 2) -> DataFrame:
+    """One row per kept keyword token of ``text`` (with its position in the text if asked).
+
+    Exploding first and filtering rows keeps the whole step in generated
+    code; positions count from the start of the text, so their order is the
+    text order.
+    """
+    parts = token_parts(F.col(text))
+    gen = F.posexplode(parts).alias("pos", "word") if with_position else F.explode(parts).alias("word")
+    return df.select(*keep, gen).where(keep_token(F.col("word"), stopwords, min_len))
+
+
 def _top_k_per(df: DataFrame, group: str, score: str, tiebreak: str, k: int | None) -> DataFrame:
     w = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(tiebreak).asc())
     ranked = df.withColumn("rank", F.row_number().over(w))
@@ -52,10 +65,8 @@ def daily_headline_keywords(enriched: DataFrame, stopwords: Sequence[str], k: in
         F.min("comment_row").alias("first_row"),
         F.any_value("title").alias("title"),
     )
-    words = per_article.select(
-        "comment_day", "n_comments", "first_row",
-        F.posexplode(keyword_tokens(F.col("title"), stopwords)).alias("pos", "word"),
-    )
+    words = explode_tokens(per_article, "title", stopwords, ["comment_day", "n_comments", "first_row"],
+                           with_position=True)
     per_word = words.groupBy("comment_day", "word").agg(
         F.sum("n_comments").alias("n"),
         F.min(F.struct("first_row", "pos")).alias("first"),
@@ -89,7 +100,7 @@ def keyword_digest(daily: DataFrame, n_days: int = 3) -> DataFrame:
 
 def content_word_counts(enriched: DataFrame, stopwords: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Counts of Hangul keyword tokens in comment texts, optionally per ``by``."""
-    words = enriched.select(*by, F.explode(keyword_tokens(F.col("content"), stopwords)).alias("word"))
+    words = explode_tokens(enriched, "content", stopwords, list(by))
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -109,11 +120,7 @@ def monthly_keyword_trend(enriched: DataFrame, top_words: DataFrame, stopwords:
     """
     words = [r.word for r in bounded_rows(top_words.select("word"), MAX_TREND_WORDS, "top words")]
     word_set = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    tokens = enriched.select(
-        "comment_month",
-        F.explode(F.filter(keyword_tokens(F.col("content"), stopwords),
-                           lambda t: F.array_contains(word_set, t))).alias("word"),
-    )
+    tokens = explode_tokens(enriched, "content", stopwords, ["comment_month"]).where(F.col("word").isin(*words))
     counts = tokens.groupBy("comment_month", "word").agg(F.count(F.lit(1)).alias("n"))
     grid = enriched.select("comment_month").distinct().select("comment_month", F.explode(word_set).alias("word"))
     return (grid.join(counts, ["comment_month", "word"], "left")
@@ -127,7 +134,7 @@ def headline_word_totals(enriched: DataFrame, stopwords: Sequence[str]) -> DataF
     """
     per_article = enriched.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("n_comments"), F.any_value("title").alias("title"))
-    words = per_article.select("n_comments", F.explode(keyword_tokens(F.col("title"), stopwords)).alias("word"))
+    words = explode_tokens(per_article, "title", stopwords, ["n_comments"])
     return words.groupBy("word").agg(F.sum("n_comments").alias("n"))
 
 

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.labels import class_names
-from ..functions.scoring import Head, binarize, predicted, probabilities, read_head, threshold_labels
+from ..functions.labels import class_name_maps
+from ..functions.scoring import Head, binarize, predicted, read_head, score_frame, threshold_labels
 from ..functions.text import strip_unicode_space
 
 BULK_THRESHOLD = 0.8
@@ -42,29 +42,50 @@ def load_classifier(head: DataFrame, emotion_classes: DataFrame | None = None) -
     if emotion_classes is None:
         en = ko = {c: str(c) for c in h.class_ids}
     else:
-        en = class_names(emotion_classes, "class_name")
-        ko = class_names(emotion_classes, "class_name_ko")
+        en, ko = class_name_maps(emotion_classes, ("class_name", "class_name_ko"))
     return Classifier(h, tuple(en[c] for c in h.class_ids), tuple(ko[c] for c in h.class_ids))
 
 
+def score_vectors(vectors: DataFrame, clf: Classifier, key: str = "comment_row") -> DataFrame:
+    """``key, pred_probs`` for every vector: a narrow map, no shuffle."""
+    return score_frame(vectors, clf.head, [key])
+
+
 def attach_probabilities(rows: DataFrame, vectors: DataFrame, clf: Classifier, key: str = "comment_row") -> DataFrame:
-    """Inner-join ``rows`` to their vectors and add ``pred_probs``; rows without a vector drop out."""
-    vec = vectors.select(key, "cls_vec")
-    return rows.join(vec, key, "inner").withColumn("pred_probs", probabilities(F.col("cls_vec"), clf.head)).drop("cls_vec")
+    """Inner-join ``rows`` to their scored vectors; rows without a vector drop out.
+
+    The vector table (key and vector only) is scored before the join, so the
+    Python step never carries the wide comment columns and Catalyst can
+    still prune those columns down to what the caller uses.
+    """
+    return rows.join(score_vectors(vectors, clf, key), key, "inner")
+
+
+def attach_probabilities_after_join(rows: DataFrame, vectors: DataFrame, clf: Classifier,
+                                    key: str = "comment_row") -> DataFrame:
+    """Join first, then score the joined rows (all their columns pass through).
+
+    For a stream joined to a static vector table: scoring the static side
+    would repeat the whole table's scoring in every micro-batch.
+    """
+    joined = rows.join(vectors.select(key, "cls_vec"), key, "inner")
+    return score_frame(joined, clf.head, [c for c in joined.columns if c != "cls_vec"])
 
 
 def score_emotions(comments: DataFrame, vectors: DataFrame, clf: Classifier, t: float = BULK_THRESHOLD) -> DataFrame:
     """``comment_row, pred_probs, pred_labels`` for every comment that has a vector.
 
     ``comment_row`` is unique in the export, so the inner join emits each
-    comment at most once; written with the comments on the left it also
-    serves a comment stream joined to static vectors.
+    comment at most once.  A comment stream is joined to the static vectors
+    first and scored after the join.
 
     ``pred_labels`` are the Korean class names at or above ``t``, or ``["other"]``.
     """
     keys = comments.select("comment_row")
-    scored = (keys.join(vectors.select("comment_row", "cls_vec"), "comment_row", "inner")
-                  .select("comment_row", probabilities(F.col("cls_vec"), clf.head).alias("pred_probs")))
+    if comments.isStreaming:
+        scored = attach_probabilities_after_join(keys, vectors, clf)
+    else:
+        scored = attach_probabilities(keys, vectors, clf)
     return scored.withColumn("pred_labels", threshold_labels(F.col("pred_probs"), clf.names_ko, t))
 
 

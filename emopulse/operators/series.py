@@ -23,22 +23,25 @@ WEIGHT_UNIT = 840
 MIN_SUPPORT = 50
 
 
-def _emotional(scored: DataFrame) -> tuple[DataFrame, F.Column]:
-    labels = F.array_remove(F.col("pred_labels"), "other")
-    return scored.withColumn("_emotions", labels).where(F.size("_emotions") > 0), F.col("_emotions")
-
-
 def weekly_aggregates(scored: DataFrame, clf: Classifier, by: Sequence[str] = (),
                       week: str = "comment_week") -> DataFrame:
-    """Support, per-class counts ``n_<i>`` and integer weights ``w_<i>`` per group."""
-    emotional, labels = _emotional(scored)
-    k = F.size(labels)
-    aggs = [F.count(F.lit(1)).alias("support")]
-    for i, ko in enumerate(clf.names_ko):
-        has = F.array_contains(labels, ko)
+    """Support, per-class counts ``n_<i>`` and integer weights ``w_<i>`` per group.
+
+    Emotional comments are counted with conditional sums rather than a filter:
+    a filter would be pushed below the scoring projection and evaluate the
+    classifier expression a second time.  Groups without emotional comments
+    are dropped after the aggregation.
+    """
+    flags = [F.array_contains(F.col("pred_labels"), ko) for ko in clf.names_ko]
+    k = sum((F.when(f, 1).otherwise(0) for f in flags[1:]), F.when(flags[0], 1).otherwise(0))
+    rows = scored.select(*by, F.col(week).alias("week_start"), k.alias("_k"),
+                         *[f.alias(f"_has_{i}") for i, f in enumerate(flags)])
+    aggs = [F.sum(F.when(F.col("_k") > 0, 1).otherwise(0)).alias("support")]
+    for i in range(len(flags)):
+        has = F.col(f"_has_{i}")
         aggs.append(F.sum(F.when(has, 1).otherwise(0)).alias(f"n_{i}"))
-        aggs.append(F.sum(F.when(has, F.lit(WEIGHT_UNIT) / k).otherwise(0).cast("bigint")).alias(f"w_{i}"))
-    return emotional.groupBy(*by, F.col(week).alias("week_start")).agg(*aggs)
+        aggs.append(F.sum(F.when(has, F.lit(WEIGHT_UNIT) / F.col("_k")).otherwise(0).cast("bigint")).alias(f"w_{i}"))
+    return rows.groupBy(*by, "week_start").agg(*aggs).where(F.col("support") > 0)
 
 
 def weekly_emotion_counts(scored: DataFrame, clf: Classifier, min_support: int = MIN_SUPPORT) -> DataFrame:

@@ -118,13 +118,13 @@ def _vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def _test_sums(spark: SparkSession, base: str, head_df: DataFrame | None = None) -> tuple[DataFrame, tuple]:
     head = read_head(head_df if head_df is not None else read_table(spark, base, "emotion_head"))
-    rows = E.with_vectors(coarse_corpus(spark, base), _vectors(spark, base), "test")
+    rows = E.with_vectors(coarse_corpus(spark, base), _vectors(spark, base), head, "test")
     return E.classification_sums(rows, head, 0.5), head.class_ids
 
 
 def bce_loss(spark: SparkSession, base: str) -> DataFrame:
     head = read_head(read_table(spark, base, "emotion_head"))
-    rows = E.with_vectors(coarse_corpus(spark, base), _vectors(spark, base))
+    rows = E.with_vectors(coarse_corpus(spark, base), _vectors(spark, base), head)
     return E.bce_per_split(rows, head)
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.text import keyword_tokens
+from ..operators.keywords import explode_tokens
 from ..operators.enrich import calendar_buckets
 from ..operators.ingest import clean_comments
-from ..operators.scoring import Classifier, attach_probabilities, score_emotions
+from ..operators.scoring import Classifier, attach_probabilities_after_join, score_emotions
 from ..functions.scoring import threshold_labels
 from ..sources.tables import COMMENTS_RAW
+from ..operators.series import weekly_aggregates
 from .tables import append_batch, read_latest, replace_groups
 
 
@@ -84,11 +85,11 @@ def start_daily_keywords(spark: SparkSession, source: str, articles: DataFrame,
     store; each micro-batch emits the changed pairs with their new totals.
     Counts only grow and first occurrences only move earlier, so a day's new
     top ``k`` lies within its old top ``k`` plus the changed words: only the
-    changed days are re-ranked and rewritten.
+    changed days are re-ranked, and only the month partitions holding them
+    are rewritten.
     """
     enriched = _enriched_stream(spark, source, articles, max_files_per_trigger)
-    words = enriched.select("comment_day", "comment_row",
-                            F.posexplode(keyword_tokens(F.col("title"), stopwords)).alias("pos", "word"))
+    words = explode_tokens(enriched, "title", stopwords, ["comment_day", "comment_row"], with_position=True)
     totals = words.groupBy("comment_day", "word").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("comment_row", "pos")).alias("first"))
 
@@ -108,8 +109,9 @@ def start_daily_keywords(spark: SparkSession, source: str, articles: DataFrame,
                        .select("comment_day", "word", "n", "f.first_row", "f.first_pos"))
         w = Window.partitionBy("comment_day").orderBy(F.col("n").desc(), "first_row", "first_pos")
         top = changed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        replace_groups(top.select("comment_day", "rank", "word", "n", "first_row", "first_pos"),
-                       table, ["comment_day"], "comment_day")
+        replace_groups(top.select("comment_day", "rank", "word", "n", "first_row", "first_pos",
+                                  F.date_format("comment_day", "yyyy-MM").alias("month")),
+                       table, ["comment_day"], "month")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(rerank)
     return _start(writer, checkpoint, available_now)
@@ -129,13 +131,10 @@ def start_weekly_counts(spark: SparkSession, source: str, articles: DataFrame, v
     rewrites only the weeks whose groups changed.
     """
     enriched = _enriched_stream(spark, source, articles, max_files_per_trigger)
-    scored = attach_probabilities(enriched, vectors, clf)
-    labels = F.array_remove(threshold_labels(F.col("pred_probs"), clf.names_ko, t), "other")
-    emotional = scored.withColumn("_emotions", labels).where(F.size("_emotions") > 0)
-    counts = emotional.groupBy("section_code", F.col("comment_week").alias("week_start")).agg(
-        F.count(F.lit(1)).alias("support"),
-        *[F.sum(F.when(F.array_contains("_emotions", ko), 1).otherwise(0)).alias(f"n_{i}")
-          for i, ko in enumerate(clf.names_ko)])
+    scored = attach_probabilities_after_join(
+        enriched.select("comment_row", "section_code", "comment_week"), vectors, clf)
+    labelled = scored.withColumn("pred_labels", threshold_labels(F.col("pred_probs"), clf.names_ko, t))
+    counts = weekly_aggregates(labelled, clf, by=["section_code"])
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         per_class = F.array(*[F.struct(F.lit(name).alias("emotion"), F.col(f"n_{i}").cast("bigint").alias("n_emotion"))
@@ -143,8 +142,9 @@ def start_weekly_counts(spark: SparkSession, source: str, articles: DataFrame, v
         rows = batch.select("section_code", "week_start", F.col("support").cast("bigint"), F.inline(per_class))
         if rows.isEmpty():
             return
-        replace_groups(rows.select("section_code", "week_start", "emotion", "support", "n_emotion"),
-                       table, ["section_code", "week_start"], "week_start")
+        replace_groups(rows.select("section_code", "week_start", "emotion", "support", "n_emotion",
+                                   F.date_format("week_start", "yyyy-MM").alias("month")),
+                       table, ["section_code", "week_start"], "month")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(restate)
     return _start(writer, checkpoint, available_now)

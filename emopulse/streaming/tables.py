@@ -32,7 +32,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def replace_groups(new_rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
     """Replace the rows of the groups in ``new_rows`` (by ``keys``) in the table at ``path``.
 
-    Only partitions (``partition`` column) that hold a changed group are rewritten.
+    Only partitions (``partition`` column) that hold a changed group are
+    rewritten, each by a single task, so a partition gets one file.
     """
     spark = new_rows.sparkSession
     old = read_if_exists(spark, path)
@@ -41,7 +42,7 @@ def replace_groups(new_rows: DataFrame, path: str, keys: Sequence[str], partitio
         kept = (old.join(F.broadcast(touched), partition, "left_semi")
                    .join(new_rows.select(*keys).distinct(), list(keys), "left_anti"))
         new_rows = kept.select(*new_rows.columns).unionByName(new_rows)
-    new_rows = new_rows.checkpoint(eager=True)
+    new_rows = new_rows.repartition(partition).checkpoint(eager=True)
     (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(partition).parquet(path))
 

@@ -19,12 +19,14 @@ def identity_head() -> Head:
     return Head(tuple(range(8)), w, (-10.0,) * 8)
 
 
-def rows_for(spark, pairs):
-    data = []
+def rows_for(spark, pairs, head=None):
+    coarse, vectors = [], []
     for i, (truth, pred) in enumerate(pairs):
-        vec = [1.0 if c in pred else 0.0 for c in range(DIM)]
-        data.append((f"{i:03d}", "test", truth, vec))
-    return spark.createDataFrame(data, "ID string, split string, coarse_labels array<int>, cls_vec array<float>")
+        coarse.append((f"{i:03d}", "test", truth))
+        vectors.append((f"{i:03d}", [1.0 if c in pred else 0.0 for c in range(DIM)]))
+    return E.with_vectors(spark.createDataFrame(coarse, "ID string, split string, coarse_labels array<int>"),
+                          spark.createDataFrame(vectors, "ID string, cls_vec array<float>"),
+                          head or identity_head())
 
 
 PAIRS = [({0, 7}, {0}), ({2}, {2, 3}), ({6}, set())]
@@ -46,7 +48,7 @@ def test_hamming_jaccard_and_averages(spark):
 
 def test_bce_of_zero_logits_is_ln2(spark):
     zero = Head(tuple(range(8)), tuple((0.0,) * DIM for _ in range(8)), (0.0,) * 8)
-    out = E.bce_per_split(rows_for(spark, [(sorted(t), p) for t, p in PAIRS]), zero).first()
+    out = E.bce_per_split(rows_for(spark, [(sorted(t), p) for t, p in PAIRS], zero), zero).first()
     assert out.bce == pytest.approx(math.log(2))
 
 
