@@ -88,6 +88,12 @@ def weekly_top_keywords(daily: DataFrame, k: int = 10) -> DataFrame:
     return top.select("week_start", F.col("rank").cast("int"), "word", F.col("score").cast("bigint"))
 
 
+def days_in_weeks(daily: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Daily rows whose Monday-based week is one of ``weeks`` (a ``week_start`` column)."""
+    keyed = daily.withColumn("week_start", F.trunc("comment_day", "week"))
+    return keyed.join(weeks.select("week_start").distinct(), "week_start", "left_semi").drop("week_start")
+
+
 def keyword_digest(daily: DataFrame, n_days: int = 3) -> DataFrame:
     """``word(n), word(n), ...`` in rank order for each of the first ``n_days`` days."""
     first_days = daily.select("comment_day").distinct().orderBy("comment_day").limit(n_days)

@@ -40,6 +40,7 @@ JOBS: dict[str, Job] = {
     "weekly_emotion_ratios": news.weekly_emotion_ratios,
     "composite_emotion_series": news.composite_emotion_series,
     "section_weekly_ratios": news.section_weekly_ratios,
+    "emotion_vote_profile": news.emotion_vote_profile,
     # anomalies
     "disgust_zscore_anomalies": news.disgust_zscore_anomalies,
     "section_zscore_anomalies": news.section_zscore_anomalies,

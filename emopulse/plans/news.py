@@ -271,8 +271,35 @@ def anomaly_week_report(spark: SparkSession, base: str, min_support: int = serie
                .select(*scoring.SECTION_SCORED_COLUMNS),
         f"{out}/scored")
     ratios = write_table(series.weekly_emotion_ratios(scored, clf, min_support), f"{out}/ratios")
-    annotated = annotated_disgust_series(spark, base, ratios)
+    annotated = write_table(annotated_disgust_series(spark, base, ratios), f"{out}/annotated")
     daily = keywords.daily_headline_keywords(enriched, stopwords(spark, base))
-    weekly = keywords.weekly_top_keywords(daily)
+    flagged = anomaly.anomalous_weeks(annotated)
+    weekly = keywords.weekly_top_keywords(keywords.days_in_weeks(daily, flagged))
     report = anomaly.anomaly_report(annotated, weekly)
     return write_table(report, f"{out}/report").orderBy("week_start")
+
+
+def emotion_vote_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per section and emotion: labelled comments and their mean up- and down-votes.
+
+    Shows which emotions readers reward or punish in each section.  All
+    sections' enriched comments are scored at the bulk threshold; a comment
+    counts once for each emotion it carries.  One conditional aggregation per
+    section, then one row per emotion.
+    """
+    clf = classifier(spark, base)
+    scored = scoring.score_enriched(enriched_comments(spark, base), vectors(spark, base), clf)
+    aggs = []
+    for i, ko in enumerate(clf.names_ko):
+        has = F.array_contains("pred_labels", ko)
+        aggs += [F.sum(F.when(has, 1).otherwise(0)).alias(f"n_{i}"),
+                 F.sum(F.when(has, F.col("recommend_count")).otherwise(0)).alias(f"up_{i}"),
+                 F.sum(F.when(has, F.col("unrecommend_count")).otherwise(0)).alias(f"down_{i}")]
+    per_section = scored.groupBy("section_code").agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("emotion"), F.col(f"n_{i}").cast("bigint").alias("n_comments"),
+                 F.try_divide(F.col(f"up_{i}").cast("double"), F.col(f"n_{i}")).alias("mean_recommend"),
+                 F.try_divide(F.col(f"down_{i}").cast("double"), F.col(f"n_{i}")).alias("mean_unrecommend"))
+        for i, name in enumerate(clf.names)
+    ])
+    return per_section.select("section_code", F.inline(rows)).where(F.col("n_comments") > 0)

@@ -132,6 +132,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the crawl; the others are small fixed reference tables.
+GROWING = {"news_articles", "news_comments", "comment_vectors", "labeled_comments", "labeled_vectors"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table scans as many splits and is returned as it is; a file that
+    cannot be split (one row group, one gzip file) would otherwise keep every
+    narrow step before the first shuffle - regex cleaning, tokenizing,
+    scoring - on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the project's tables from ``base_dir/<name>.parquet``."""
-    return read_declared(spark, table_path(base_dir, name), SCHEMAS[name], name)
+    df = read_declared(spark, table_path(base_dir, name), SCHEMAS[name], name)
+    return spread(df) if name in GROWING else df

@@ -78,3 +78,28 @@ def test_length_median_and_histogram(spark):
     assert [r.n for r in hist] == [3, 0, 1] and hist[0].bin_lo == 1.0 and hist[-1].bin_hi == 10.0
     const = equal_width_histogram(spark.createDataFrame([(5,), (5,)], "x int"), "x", 2).orderBy("bin").collect()
     assert [(r.bin_lo, r.bin_hi, r.n) for r in const] == [(4.5, 5.0, 0), (5.0, 5.5, 2)]
+
+
+def test_arrow_scoring_matches_column_expression(spark):
+    import numpy as np
+
+    from emopulse.functions.scoring import probabilities, score_frame
+
+    rng = np.random.default_rng(11)
+    head = Head(tuple(range(8)), tuple(tuple(rng.normal(size=16).tolist()) for _ in range(8)),
+                tuple(rng.normal(size=8).tolist()))
+    vecs = [(i, rng.normal(scale=3, size=16).astype("float32").tolist()) for i in range(300)]
+    df = spark.createDataFrame(vecs, "k long, cls_vec array<float>")
+    arrow = {r.k: r.pred_probs for r in score_frame(df, head, ["k"]).collect()}
+    expr = {r.k: r.p for r in df.select("k", probabilities(F.col("cls_vec"), head).alias("p")).collect()}
+    assert arrow.keys() == expr.keys()
+    for k in arrow:
+        assert arrow[k] == pytest.approx(expr[k], rel=1e-6, abs=1e-7)
+
+
+def test_arrow_scoring_rejects_wrong_vector_length(spark):
+    from emopulse.functions.scoring import score_frame
+
+    df = spark.createDataFrame([(1, [1.0, 2.0])], "k long, cls_vec array<float>")
+    with pytest.raises(Exception, match="must hold 16 values"):
+        score_frame(df, CLF.head.__class__((0,), ((0.0,) * 16,), (0.0,)), ["k"]).collect()

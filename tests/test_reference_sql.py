@@ -25,6 +25,9 @@ ODD_JOBS = [
     "build_coarse_corpus", "decode_label_names", "split_profile", "label_overview", "top_fine_labels",
     "text_length_stats", "label_cardinality_stats", "cardinality_distribution", "remap_retention",
     "top_label_combinations", "bce_loss", "report_averages", "evaluate_test_split",
+    "score_section_comments", "article_daily_emotion_counts", "emotion_vote_profile", "section_weekly_ratios",
+    "keyword_digest", "monthly_keyword_trend", "taxonomy_summary", "cardinality_shift", "remap_preview",
+    "merge_article_dimension", "stream_ingest_comments", "stream_score_comments", "stream_daily_keywords",
 ]
 
 
