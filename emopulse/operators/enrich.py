@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import hot_keys, join_salting_hot_keys
+
 ENRICHED_COLUMNS = [
     "comment_row", "article_id", "content", "comment_date", "recommend_count", "unrecommend_count",
     "crawled_at", "article_row", "url", "title", "section_code", "pub_datetime", "press",
@@ -20,27 +22,31 @@ def calendar_buckets(df: DataFrame, ts: str = "comment_date", prefix: str = "com
               .withColumn(f"{prefix}_month", F.date_format(F.col(f"{prefix}_day"), "yyyy-MM")))
 
 
-def enrich_comments(comments: DataFrame, articles: DataFrame) -> DataFrame:
+def enrich_comments(comments: DataFrame, articles: DataFrame, hot_articles: list | None = None) -> DataFrame:
     """Cleaned comments joined to cleaned articles, with calendar columns.
 
     Many-to-one inner equi-join on the exact ``article_id`` string.  The
-    article table grows with the crawl, so no broadcast is forced: Spark
-    broadcasts it only under ``spark.sql.autoBroadcastJoinThreshold`` and
-    otherwise sort-merge joins, where adaptive skew handling splits the
-    partition of a viral article (one id may carry a large share of all
-    comments) across several tasks.
+    article table grows with the crawl, so no broadcast is forced for it as a
+    whole.  The comments of viral articles (an id may carry a large share of
+    all comments) are salted over several sub-keys, so no task receives all
+    of them (see ``joins``).  ``hot_articles`` lists those ids; by default they
+    are counted from ``comments``, and callers with the raw export can pass
+    ids counted from its key column alone.
     """
     arts = articles.select("article_id", "article_row", "url", "title", "section_code", "pub_datetime", "press")
-    joined = comments.join(arts, "article_id", "inner").where(
+    hot = hot_keys(comments.select("article_id"), "article_id") if hot_articles is None else hot_articles
+    joined = join_salting_hot_keys(comments, arts, "article_id", "comment_row", hot, "inner").where(
         F.col("comment_date").isNotNull() & F.col("pub_datetime").isNotNull()
     )
     return calendar_buckets(joined).select(*ENRICHED_COLUMNS)
 
 
-def unmatched_comments(comments: DataFrame, articles: DataFrame) -> DataFrame:
+def unmatched_comments(comments: DataFrame, articles: DataFrame, hot_articles: list | None = None) -> DataFrame:
     """Cleaned comments that enrichment drops, with the first reason that applies."""
     arts = articles.select("article_id", F.col("pub_datetime"), F.lit(True).alias("_matched"))
-    joined = comments.select("comment_row", "article_id", "comment_date").join(arts, "article_id", "left")
+    hot = hot_keys(comments.select("article_id"), "article_id") if hot_articles is None else hot_articles
+    joined = join_salting_hot_keys(comments.select("comment_row", "article_id", "comment_date"), arts,
+                                   "article_id", "comment_row", hot, "left")
     reason = (F.when(F.col("_matched").isNull(), "no_article")
                .when(F.col("comment_date").isNull(), "bad_comment_date")
                .when(F.col("pub_datetime").isNull(), "bad_pub_datetime"))

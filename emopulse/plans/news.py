@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomaly, enrich, ingest, keywords, scoring, series
+from ..operators import anomaly, enrich, ingest, joins, keywords, scoring, series
 from ..runtime import new_workspace, write_table
 from ..sources.tables import read_table
 
@@ -31,8 +31,14 @@ def cleaned_comments(spark: SparkSession, base: str) -> DataFrame:
     return ingest.clean_comments(raw_comments(spark, base))
 
 
+def hot_articles(spark: SparkSession, base: str) -> list:
+    """Article ids carrying at least 1% of the export's comments, counted from the key column alone."""
+    return joins.hot_keys(raw_comments(spark, base).select("article_id"), "article_id")
+
+
 def enriched_comments(spark: SparkSession, base: str) -> DataFrame:
-    return enrich.enrich_comments(cleaned_comments(spark, base), cleaned_articles(spark, base))
+    return enrich.enrich_comments(cleaned_comments(spark, base), cleaned_articles(spark, base),
+                                  hot_articles(spark, base))
 
 
 def stopwords(spark: SparkSession, base: str) -> list[str]:
@@ -86,7 +92,8 @@ def enrich_comments(spark: SparkSession, base: str) -> DataFrame:
 def unmatched_comments(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine of cleaned comments that enrichment drops, written and read back."""
     out = new_workspace(spark, "unmatched_comments")
-    table = enrich.unmatched_comments(cleaned_comments(spark, base), cleaned_articles(spark, base))
+    table = enrich.unmatched_comments(cleaned_comments(spark, base), cleaned_articles(spark, base),
+                                      hot_articles(spark, base))
     return write_table(table, f"{out}/unmatched")
 
 
@@ -264,7 +271,7 @@ def anomaly_week_report(spark: SparkSession, base: str, min_support: int = serie
     out = new_workspace(spark, "anomaly_week_report")
     articles = write_table(cleaned_articles(spark, base), f"{out}/articles")
     comments = write_table(cleaned_comments(spark, base), f"{out}/comments")
-    enriched = write_table(enrich.enrich_comments(comments, articles), f"{out}/enriched")
+    enriched = write_table(enrich.enrich_comments(comments, articles, hot_articles(spark, base)), f"{out}/enriched")
     clf = classifier(spark, base)
     scored = write_table(
         scoring.score_enriched(enriched, vectors(spark, base), clf, section=POLITICS)
