@@ -69,17 +69,16 @@ def sigmoid(x: Column) -> Column:
 
 
 def probabilities(vec: Column, head: Head) -> Column:
-    """``array<float>`` of class probabilities in class-id order."""
+    """``array<float>`` of class probabilities in class-id order, as Column arithmetic.
+
+    Jobs use :func:`score_frame`; this form serves small inline uses and
+    cross-checks the Arrow scorer.
+    """
     return F.array(*[
         sigmoid(logit(vec, w, b)).cast("float") for w, b in zip(head.weights, head.biases)
     ])
 
 
-def logits(vec: Column, head: Head) -> Column:
-    """``array<double>`` of class logits in class-id order."""
-    return F.array(*[logit(vec, w, b) for w, b in zip(head.weights, head.biases)])
-
-
 def float_threshold(t: float) -> Column:
     """The float nearest ``t``: probabilities are float, and comparing them
     with a double threshold would make 0.7f >= 0.7 false."""
@@ -111,12 +110,6 @@ def binarize(probs: Column, n_classes: int, t: float) -> Column:
     return F.array(*[f.cast("int") for f in predicted(probs, n_classes, t)])
 
 
-def predicted_ids(probs: Column, n_classes: int, t: float) -> Column:
-    """``array<int>`` of predicted class ids, ascending."""
-    flags = predicted(probs, n_classes, t)
-    return F.array_remove(F.array(*[F.when(f, F.lit(c)).otherwise(F.lit(-1)) for c, f in enumerate(flags)]), -1)
-
-
 def _arrow_scorer(weights: np.ndarray, biases: np.ndarray, keep: list[str], vec: str, with_logits: bool):
     n_classes, dim = weights.shape
 

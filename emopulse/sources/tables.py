@@ -144,8 +144,12 @@ def spread(df: DataFrame) -> DataFrame:
     narrow step before the first shuffle - regex cleaning, tokenizing,
     scoring - on a single core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -92,3 +92,18 @@ def test_training_history_laws(spark, sf001):
     best = next(h for h in hist if h.is_best)
     assert best.val_loss == min(h.val_loss for h in hist) and best.val_loss < 0.6931
     assert all(h.train_loss > 0 and h.val_loss > 0 and 0 <= h.val_micro_f1 <= 1 for h in hist)
+
+
+def test_report_agrees_with_its_components(spark, sf001):
+    report = {r.week_start: r for r in news.anomaly_week_report(spark, sf001).collect()}
+    ann = {r.week_start: r for r in news.annotated_disgust_series(spark, sf001).collect()}
+    flagged = {w for w, r in ann.items() if r.z_anomaly or r.if_anomaly}
+    assert set(report) == flagged
+    weekly = {}
+    for r in news.weekly_top_keywords(spark, sf001).orderBy("week_start", "rank").collect():
+        weekly.setdefault(r.week_start, []).append(r.word)
+    for w, r in report.items():
+        assert r.ratio == f"{ann[w].ratio:.1f}%"
+        assert r.z_anomaly == ("✔" if ann[w].z_anomaly else "")
+        assert r.if_anomaly == ("✔" if ann[w].if_anomaly else "")
+        assert r.top_keywords == ", ".join(weekly.get(w, []))
