@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +30,17 @@ def comment_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, _, pattern = source.rstrip("/").rpartition("/")
-    if pattern.endswith(".parquet") or any(ch in pattern for ch in "*?["):
+    if _is_local_file(source) or any(ch in pattern for ch in "*?["):
         return reader.option("pathGlobFilter", pattern).parquet(folder)
     return reader.parquet(source)
 
 
+def _is_local_file(path: str) -> bool:
+    """True for a single local file; a file stream must watch its folder instead."""
+    parsed = urlparse(path)
+    return parsed.scheme in ("", "file") and os.path.isfile(parsed.path)
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

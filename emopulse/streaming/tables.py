@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..runtime import checkpoint_root
+
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -36,6 +38,7 @@ def replace_groups(new_rows: DataFrame, path: str, keys: Sequence[str], partitio
     rewritten, each by a single task, so a partition gets one file.
     """
     spark = new_rows.sparkSession
+    checkpoint_root(spark)
     old = read_if_exists(spark, path)
     if old is not None:
         touched = new_rows.select(partition).distinct()

@@ -21,7 +21,9 @@ def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = Path(base_dir) / f"{t}.parquet"
-        if path.exists():
+        if path.is_dir():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif path.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 

@@ -122,3 +122,23 @@ def test_article_merge_resumes_is_idempotent_and_equals_batch(spark, tmp_path):
     assert sorted(merged.collect()) == want
     again = article_merge.merge_batch(spark, raw.where("article_row between 3 and 4"), root, 1)
     assert sorted(again.collect()) == want
+
+
+def test_export_as_single_file_or_folder(spark, tmp_path):
+    import shutil
+
+    rows = export_rows(1, 3, 5)
+    folder = str(tmp_path / "as_folder.parquet")
+    spark.createDataFrame(rows, COMMENTS_RAW).repartition(2).write.parquet(folder)
+    staging = str(tmp_path / "staging")
+    spark.createDataFrame(rows, COMMENTS_RAW).coalesce(1).write.parquet(staging)
+    part = next(p for p in (tmp_path / "staging").iterdir() if p.name.endswith(".parquet"))
+    single_dir = tmp_path / "single"
+    single_dir.mkdir()
+    shutil.copy(part, single_dir / "export.parquet")
+    shutil.copy(part, single_dir / "other.parquet")
+    want = sorted(ingest.clean_comments(spark.createDataFrame(rows, COMMENTS_RAW)).collect())
+    for i, src in enumerate([folder, str(single_dir / "export.parquet")]):
+        out = str(tmp_path / f"out{i}")
+        comments.start_ingest(spark, src, f"{out}/t", f"{out}/ck").awaitTermination()
+        assert sorted(spark.read.parquet(f"{out}/t").collect()) == want
