@@ -102,6 +102,13 @@ def start_daily_keywords(spark: SparkSession, source: str, articles: DataFrame,
         F.count(F.lit(1)).alias("n"), F.min(F.struct("comment_row", "pos")).alias("first"))
 
     def rerank(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _rerank(batch)
+        finally:
+            batch.unpersist()
+
+    def _rerank(batch: DataFrame) -> None:
         changed = batch.select("comment_day", "word", "n", "first.comment_row", "first.pos") \
                        .withColumnRenamed("comment_row", "first_row").withColumnRenamed("pos", "first_pos")
         if changed.isEmpty():
@@ -145,6 +152,13 @@ def start_weekly_counts(spark: SparkSession, source: str, articles: DataFrame, v
     counts = weekly_aggregates(labelled, clf, by=["section_code"])
 
     def restate(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _restate(batch)
+        finally:
+            batch.unpersist()
+
+    def _restate(batch: DataFrame) -> None:
         per_class = F.array(*[F.struct(F.lit(name).alias("emotion"), F.col(f"n_{i}").cast("bigint").alias("n_emotion"))
                               for i, name in enumerate(clf.names)])
         rows = batch.select("section_code", "week_start", F.col("support").cast("bigint"), F.inline(per_class))

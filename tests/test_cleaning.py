@@ -46,6 +46,7 @@ def test_null_tokens_only_exact_values(spark):
 
 
 def test_first_copy_with_bad_time_shadows_later_good_copy(spark):
+    # made-up article lines: a bad first copy, a null-token title, two list pages
     rows = [
         (1, "h/article/001/1?sid=100", "제목 하나", "100", "2024-02-30 00:00:00", "p"),
         (2, "m/article/001/1", "제목 둘", "100", "2024-01-08 10:00:00", "p"),

@@ -13,6 +13,7 @@ from emopulse.sources.tables import ARTICLES_RAW
 
 
 def test_csv_strings_quoted_newline_and_null_tokens(spark, tmp_path):
+    # made-up export lines
     path = tmp_path / "articles.csv"
     path.write_text(
         'article_row,url,title,section_code,pub_datetime,press\n'
