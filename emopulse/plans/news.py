@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import anomaly, enrich, ingest, joins, keywords, scoring, series
-from ..runtime import new_workspace, write_table
+from ..runtime import checkpoint_root, new_workspace, write_table
 from ..sources.tables import read_table
 
 POLITICS = "100"
@@ -130,7 +130,15 @@ def weekly_top_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyword_digest(spark: SparkSession, base: str, n_days: int = 3) -> DataFrame:
-    return keywords.keyword_digest(daily_headline_keywords(spark, base), n_days)
+    """Readable keyword lines for the first days.
+
+    The daily table (days x 20 rows) is read twice - to find the first days
+    and to format them - so it is checkpointed once instead of recomputing
+    the enrichment behind it.
+    """
+    checkpoint_root(spark)
+    daily = daily_headline_keywords(spark, base).checkpoint(eager=True)
+    return keywords.keyword_digest(daily, n_days)
 
 
 def corpus_word_frequency(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
