@@ -154,3 +154,40 @@ def top_headline_words(enriched: DataFrame, stopwords: Sequence[str], k: int = 1
     totals = headline_word_totals(enriched, stopwords)
     return (totals.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
                   .select("word", F.col("n").cast("bigint").alias("n_est")))
+
+
+def weekly_keyword_shift(enriched: DataFrame, stopwords: Sequence[str], k: int = 10,
+                         lookback_weeks: int = 4) -> DataFrame:
+    """Headline words whose share of a week's headline tokens rose most against the weeks before.
+
+    Tokens are counted as in the daily keywords (a title once per comment,
+    all sections).  For week w, ``share`` is the word's count over all token
+    occurrences of w, and ``prev_share`` the same ratio over the
+    ``lookback_weeks`` weeks before w (weeks without comments count as
+    empty).  Weeks with no earlier tokens in that range have no rows.  Per
+    week, the ``k`` words with the largest positive ``rise = share -
+    prev_share`` are kept; ties go to the word first by code points.
+
+    Both windows are bounded by the calendar: one per word over its weeks,
+    one over the weekly totals.
+    """
+    per_article = enriched.groupBy("comment_week", "article_id").agg(
+        F.count(F.lit(1)).alias("n_comments"), F.any_value("title").alias("title"))
+    words = explode_tokens(per_article, "title", stopwords, ["comment_week", "n_comments"])
+    counts = (words.groupBy(F.col("comment_week").alias("week_start"), "word")
+                   .agg(F.sum("n_comments").alias("n"))
+                   .withColumn("_d", F.datediff("week_start", F.lit("1970-01-05").cast("date"))))
+    lo, hi = -7 * lookback_weeks, -7
+    totals = (counts.groupBy("week_start", "_d").agg(F.sum("n").alias("total"))
+                    .withColumn("prev_total", F.sum("total").over(Window.orderBy("_d").rangeBetween(lo, hi))))
+    prev_n = F.sum("n").over(Window.partitionBy("word").orderBy("_d").rangeBetween(lo, hi))
+    shifted = (counts.withColumn("prev_n", F.coalesce(prev_n, F.lit(0)))
+                     .join(F.broadcast(totals.select("week_start", "total", "prev_total")), "week_start")
+                     .where(F.col("prev_total") > 0)
+                     .withColumn("share", F.col("n") / F.col("total"))
+                     .withColumn("prev_share", F.col("prev_n") / F.col("prev_total"))
+                     .withColumn("rise", F.col("share") - F.col("prev_share"))
+                     .where(F.col("rise") > 0))
+    top = _top_k_per(shifted, "week_start", "rise", "word", k)
+    return top.select("week_start", F.col("rank").cast("int"), "word", F.col("n").cast("bigint"),
+                      "share", "prev_share", "rise")

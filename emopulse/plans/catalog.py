@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "daily_headline_keywords": news.daily_headline_keywords,
     "weekly_top_keywords": news.weekly_top_keywords,
     "keyword_digest": news.keyword_digest,
+    "weekly_keyword_shift": news.weekly_keyword_shift,
     "corpus_word_frequency": news.corpus_word_frequency,
     "monthly_keyword_trend": news.monthly_keyword_trend,
     "approx_top_keywords": news.approx_top_keywords,

@@ -141,6 +141,10 @@ def keyword_digest(spark: SparkSession, base: str, n_days: int = 3) -> DataFrame
     return keywords.keyword_digest(daily, n_days)
 
 
+def weekly_keyword_shift(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return keywords.weekly_keyword_shift(enriched_comments(spark, base), stopwords(spark, base), k)
+
+
 def corpus_word_frequency(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     return keywords.corpus_word_frequency(enriched_comments(spark, base), stopwords(spark, base), k)
 

@@ -57,3 +57,21 @@ def test_digest_format(spark):
         "comment_day date, rank int, word string, n long")
     got = {r.comment_day: r.digest for r in keywords.keyword_digest(daily, 3).collect()}
     assert got == {dt.date(2024, 1, 1): "표결(1)", dt.date(2024, 1, 2): "국회(4), 예산(3)", dt.date(2024, 1, 3): "가(1)"}
+
+
+def test_weekly_keyword_shift_against_previous_weeks(spark):
+    w0, w1, w5 = dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 2, 5)
+    rows = [
+        (1, "a", "국회 예산", w0), (2, "a", "국회 예산", w0),          # week 0: 국회 2, 예산 2
+        (3, "b", "국회 표결", w1), (4, "c", "표결 여당", w1),          # week 1: 국회 1, 표결 2, 여당 1
+        (5, "d", "여당 야당", w5),                                      # week 5: only week 1 is within four weeks
+    ]
+    df = spark.createDataFrame(rows, "comment_row long, article_id string, title string, comment_week date")
+    got = [(r.week_start, r.rank, r.word, r.n, round(r.share, 6), round(r.prev_share, 6), round(r.rise, 6))
+           for r in keywords.weekly_keyword_shift(df, STOP).orderBy("week_start", "rank").collect()]
+    assert got == [
+        (w1, 1, "표결", 2, 0.5, 0.0, 0.5),
+        (w1, 2, "여당", 1, 0.25, 0.0, 0.25),
+        (w5, 1, "야당", 1, 0.5, 0.0, 0.5),
+        (w5, 2, "여당", 1, 0.5, 0.25, 0.25),
+    ]
