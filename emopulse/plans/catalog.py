@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "disgust_iforest_anomalies": news.disgust_iforest_anomalies,
     "multi_emotion_iforest": news.multi_emotion_iforest,
     "annotated_disgust_series": news.annotated_disgust_series,
+    "comment_outlier_scores": news.comment_outlier_scores,
     "anomaly_week_report": news.anomaly_week_report,
     # labelled corpus
     "load_labeled_corpus": corpus.load_labeled_corpus,

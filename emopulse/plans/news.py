@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomaly, enrich, ingest, joins, keywords, scoring, series
+from ..operators import anomaly, enrich, ingest, joins, keywords, outliers, scoring, series
 from ..runtime import checkpoint_root, new_workspace, write_table
 from ..sources.tables import read_table
 
@@ -266,6 +266,11 @@ def multi_emotion_iforest(spark: SparkSession, base: str,
     return anomaly.iforest_anomalies(feats, names).select("week_start", *names, "score", "is_anomaly")
 
 
+def comment_outlier_scores(spark: SparkSession, base: str, contamination: float = 0.01) -> DataFrame:
+    """Isolation-forest scores of every comment vector; the top ``contamination`` share is flagged."""
+    return outliers.comment_outlier_scores(vectors(spark, base), contamination=contamination)
+
+
 def annotated_disgust_series(spark: SparkSession, base: str, ratios: DataFrame | None = None) -> DataFrame:
     ratios = ratios if ratios is not None else politics_ratios(spark, base)
     z = disgust_zscore_anomalies(spark, base, ratios)
