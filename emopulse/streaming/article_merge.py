@@ -3,13 +3,18 @@
 The article export arrives in batches of ascending ``article_row``.  Each
 batch is cleaned like the batch job and merged into the stored table keyed by
 ``article_id``: a stored row survives unless an incoming row has a smaller
-``article_row``.  The merge is a ``min(struct(article_row, ...))`` per id, so
-merging a batch twice, or merging batches in any grouping, gives the same
-table - after the last batch it equals the batch ingest.
-
-Every merge writes a new version folder and then a one-row commit record;
-a restarted run resumes after the last committed batch.  Only Spark reads and
-writes are used, so the folder may live on any shared file system.
+``article_row``.
+
+Storage is append-only with merge on read.  A batch writes, into its own
+folder, only its rows that are new ids or beat the stored row; deciding that
+reads just the stored ``(article_id, article_row)`` columns of the ids in the
+batch.  Readers take the first copy per id over all committed batch
+folders, so a batch costs work in proportion to its size, not to the table.
+A one-row commit record follows each batch folder: a restarted run resumes
+after the last committed batch, an uncommitted folder is ignored and
+overwritten, and re-running a committed batch adds nothing new - after the
+last batch the table equals the batch ingest.  Only Spark reads and writes
+are used, so the folder may live on any shared file system.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from ..operators.ingest import ARTICLE_COLUMNS, first_copy_per_article, usable_a
 from .tables import read_if_exists
 
 _COMMITS = "_commits"
+_PARTS = "parts"
 
 
 def clean_batch(raw_batch: DataFrame) -> DataFrame:
@@ -32,31 +38,47 @@ def clean_batch(raw_batch: DataFrame) -> DataFrame:
     return deduped.withColumn("pub_datetime", strict_timestamp(F.col("pub_datetime"))).select(*ARTICLE_COLUMNS)
 
 
-def last_commit(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """``(batch, version path)`` of the last committed merge, if any."""
+def last_commit(spark: SparkSession, root: str) -> int | None:
+    """The last committed batch number, if any."""
     commits = read_if_exists(spark, f"{root}/{_COMMITS}")
     if commits is None:
         return None
-    row = commits.orderBy(F.col("batch").desc()).select("batch", "version").first()
-    return (row["batch"], row["version"]) if row else None
+    row = commits.agg(F.max("batch").alias("b")).first()
+    return row["b"] if row and row["b"] is not None else None
 
 
-def current_table(spark: SparkSession, root: str) -> DataFrame | None:
+def _committed_parts(spark: SparkSession, root: str) -> DataFrame | None:
     last = last_commit(spark, root)
-    return spark.read.parquet(last[1]) if last else None
+    parts = read_if_exists(spark, f"{root}/{_PARTS}") if last is not None else None
+    return None if parts is None else parts.where(F.col("batch") <= last)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The article table: first copy per id over all committed batch folders."""
+    parts = _committed_parts(spark, root)
+    if parts is None:
+        return None
+    return first_copy_per_article(parts.select(*ARTICLE_COLUMNS)).select(*ARTICLE_COLUMNS)
 
 
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str, batch: int) -> DataFrame:
     """Merge one raw batch into the stored table and commit it as ``batch``."""
     incoming = clean_batch(raw_batch)
-    stored = current_table(spark, root)
-    merged = incoming if stored is None else stored.select(*ARTICLE_COLUMNS).unionByName(incoming)
-    table = first_copy_per_article(merged).select(*ARTICLE_COLUMNS)
-    version = f"{root}/v={batch:08d}"
-    table.write.mode("overwrite").parquet(version)
-    (spark.createDataFrame([(batch, version)], "batch int, version string")
+    parts = _committed_parts(spark, root)
+    if parts is not None:
+        # compare with the other batches only, so re-running a batch rewrites the same rows
+        parts = parts.where(F.col("batch") != batch)
+        ids = incoming.select("article_id").distinct()
+        stored = (parts.select("article_id", "article_row")
+                       .join(ids, parts["article_id"].eqNullSafe(ids["article_id"]), "left_semi")
+                       .groupBy("article_id").agg(F.min("article_row").alias("_stored_row")))
+        incoming = (incoming.join(stored, incoming["article_id"].eqNullSafe(stored["article_id"]), "left")
+                            .where(F.col("_stored_row").isNull() | (F.col("article_row") < F.col("_stored_row")))
+                            .select(*[incoming[c] for c in ARTICLE_COLUMNS]))
+    incoming.write.mode("overwrite").parquet(f"{root}/{_PARTS}/batch={batch:08d}")
+    (spark.createDataFrame([(batch,)], "batch int")
           .write.mode("overwrite").parquet(f"{root}/{_COMMITS}/batch={batch:08d}"))
-    return spark.read.parquet(version)
+    return current_table(spark, root)
 
 
 def batch_bounds(raw: DataFrame, n_batches: int) -> list[tuple[int, int]]:
@@ -77,7 +99,7 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, root: str, n_batches:
     """
     bounds = batch_bounds(raw, n_batches)
     last = last_commit(spark, root)
-    start = last[0] + 1 if last else 0
+    start = last + 1 if last is not None else 0
     done = 0
     for batch in range(start, len(bounds)):
         if stop_after is not None and done >= stop_after:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from emopulse.functions.scoring import Head
 from emopulse.operators import ingest, keywords, scoring, series
 from emopulse.operators.enrich import enrich_comments
@@ -116,12 +118,19 @@ def test_article_merge_resumes_is_idempotent_and_equals_batch(spark, tmp_path):
     raw = spark.createDataFrame(rows, ARTICLES_RAW)
     root = str(tmp_path / "articles")
     article_merge.merge_in_batches(spark, raw, root, n_batches=4, stop_after=2)
-    assert article_merge.last_commit(spark, root)[0] == 1
+    assert article_merge.last_commit(spark, root) == 1
     merged = article_merge.merge_in_batches(spark, raw, root, n_batches=4)
     want = sorted(ingest.clean_articles(raw).collect())
     assert sorted(merged.collect()) == want
     again = article_merge.merge_batch(spark, raw.where("article_row between 3 and 4"), root, 1)
     assert sorted(again.collect()) == want
+    # a batch folder written without its commit record is ignored, then overwritten on re-run
+    spark.createDataFrame([rows[0]], ARTICLES_RAW).withColumn("article_id", F.lit("001/9")).select(
+        "article_row", "article_id", "url", "title", "section_code", F.lit(None).cast("timestamp_ntz").alias("pub_datetime"),
+        "press").write.parquet(f"{root}/parts/batch=00000009")
+    assert sorted(article_merge.current_table(spark, root).collect()) == want
+    out_of_order = article_merge.merge_batch(spark, raw.where("article_row <= 2"), root, 9)
+    assert sorted(out_of_order.collect()) == want
 
 
 def test_export_as_single_file_or_folder(spark, tmp_path):
