@@ -56,8 +56,9 @@ def article_id_from_url(url: Column) -> Column:
 
 
 def strict_count(c: Column, name: str) -> Column:
-    """A vote count: spaces trimmed, base-10 integer, and the job fails otherwise."""
+    """A vote count: spaces trimmed, a base-10 integer that fits in a bigint; the job fails otherwise."""
     trimmed = F.trim(c)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]{1,18}$"), trimmed.cast("bigint")).otherwise(
+    value = trimmed.try_cast("bigint")
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$") & value.isNotNull(), value).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} is not an integer: "), F.coalesce(c, F.lit("null"))))
     ).cast("bigint")

@@ -70,9 +70,12 @@ def test_first_copy_with_bad_time_shadows_later_good_copy(spark):
 def test_vote_counts_trimmed_and_strict(spark):
     ok = comments(spark, [(1, "a/1", "x", "2024-01-01 00:00:00", " 12 ", "0", "100", CRAWL)])
     assert ingest.clean_comments(ok).first().recommend_count == 12
-    bad = comments(spark, [(1, "a/1", "x", "2024-01-01 00:00:00", "3.0", "0", "100", CRAWL)])
-    with pytest.raises(Exception, match="not an integer"):
-        ingest.clean_comments(bad).collect()
+    big = comments(spark, [(1, "a/1", "x", "2024-01-01 00:00:00", "9223372036854775807", "+3", "100", CRAWL)])
+    assert ingest.clean_comments(big).first()[4:6] == (9223372036854775807, 3)
+    for text in ("3.0", "1,234", "9223372036854775808", "12a"):
+        bad = comments(spark, [(1, "a/1", "x", "2024-01-01 00:00:00", text, "0", "100", CRAWL)])
+        with pytest.raises(Exception, match="not an integer"):
+            ingest.clean_comments(bad).collect()
 
 
 def test_comment_rows_with_any_null_are_dropped_and_section_removed(spark):
