@@ -45,7 +45,10 @@ def replace_groups(new_rows: DataFrame, path: str, keys: Sequence[str], partitio
         kept = (old.join(F.broadcast(touched), partition, "left_semi")
                    .join(new_rows.select(*keys).distinct(), list(keys), "left_anti"))
         new_rows = kept.select(*new_rows.columns).unionByName(new_rows)
-    new_rows = new_rows.repartition(partition).checkpoint(eager=True)
+    new_rows = new_rows.repartition(partition)
+    if old is not None:
+        # the new content is computed from the files about to be replaced
+        new_rows = new_rows.checkpoint(eager=True)
     (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(partition).parquet(path))
 
