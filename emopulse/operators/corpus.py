@@ -87,6 +87,18 @@ def cardinality_distribution(corpus: DataFrame, column: str = "labels") -> DataF
     return corpus.groupBy(n.cast("int").alias("n_labels")).agg(F.count(F.lit(1)).alias("n_texts"))
 
 
+def cardinality_histogram(corpus: DataFrame, column: str = "labels") -> DataFrame:
+    """Texts per list length for every length from 1 to the longest, zeros included.
+
+    Empty lists (length 0) are left out, as in a histogram of label counts.
+    """
+    counts = cardinality_distribution(corpus, column)
+    top = counts.agg(F.max("n_labels").alias("hi"))
+    grid = top.select(F.explode(F.sequence(F.lit(1), F.greatest(F.col("hi"), F.lit(1)))).alias("n_labels"))
+    return (grid.join(counts, "n_labels", "left")
+                .select(F.col("n_labels").cast("int"), F.coalesce("n_texts", F.lit(0)).cast("bigint").alias("n_texts")))
+
+
 def equal_width_histogram(values: DataFrame, value: str, bins: int, stage: str | None = None) -> DataFrame:
     """Counts in ``bins`` equal-width bins from min to max, every bin present.
 

@@ -103,3 +103,11 @@ def test_arrow_scoring_rejects_wrong_vector_length(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0])], "k long, cls_vec array<float>")
     with pytest.raises(Exception, match="must hold 16 values"):
         score_frame(df, CLF.head.__class__((0,), ((0.0,) * 16,), (0.0,)), ["k"]).collect()
+
+
+def test_cardinality_histogram_fills_gaps(spark):
+    from emopulse.operators.corpus import cardinality_distribution, cardinality_histogram
+
+    df = spark.createDataFrame([([1],), ([1, 2, 3, 4],), (None,), ([],), ([5],)], "labels array<int>")
+    assert sorted(tuple(r) for r in cardinality_distribution(df).collect()) == [(0, 2), (1, 2), (4, 1)]
+    assert [tuple(r) for r in cardinality_histogram(df).orderBy("n_labels").collect()] == [(1, 2), (2, 0), (3, 0), (4, 1)]
