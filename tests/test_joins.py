@@ -35,3 +35,17 @@ def test_no_hot_keys_is_the_plain_join(spark):
     fact = spark.range(200).select((F.col("id") % 150).alias("key"))
     dim = spark.range(150).select(F.col("id").alias("key"))
     assert hot_keys(fact, "key", 0.05) == []
+
+
+def test_spread_only_touches_inputs_with_too_few_splits(spark, tmp_path):
+    from emopulse.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many, one = str(tmp_path / "many"), str(tmp_path / "one")
+    spark.range(10_000).repartition(cores * 2).write.parquet(many)
+    spark.range(10_000).coalesce(1).write.parquet(one)
+    wide = spark.read.parquet(many)
+    assert spread(wide) is wide
+    narrow = spread(spark.read.parquet(one))
+    assert narrow.rdd.getNumPartitions() == cores
+    assert narrow.count() == 10_000
