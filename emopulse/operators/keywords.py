@@ -60,10 +60,11 @@ def daily_headline_keywords(enriched: DataFrame, stopwords: Sequence[str], k: in
     earliest occurrence is ordered by ``comment_row`` and then by position in
     the title.  ``k=None`` keeps every word.
     """
-    per_article = enriched.groupBy("comment_day", "article_id").agg(
+    # the title is fixed per article id, so grouping by it too changes nothing
+    # and keeps the aggregation hash-based (a string any_value would sort)
+    per_article = enriched.groupBy("comment_day", "article_id", "title").agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.min("comment_row").alias("first_row"),
-        F.any_value("title").alias("title"),
     )
     words = explode_tokens(per_article, "title", stopwords, ["comment_day", "n_comments", "first_row"],
                            with_position=True)
@@ -138,8 +139,7 @@ def headline_word_totals(enriched: DataFrame, stopwords: Sequence[str]) -> DataF
 
     Comments are first counted per article, so each title is tokenized once.
     """
-    per_article = enriched.groupBy("article_id").agg(
-        F.count(F.lit(1)).alias("n_comments"), F.any_value("title").alias("title"))
+    per_article = enriched.groupBy("article_id", "title").agg(F.count(F.lit(1)).alias("n_comments"))
     words = explode_tokens(per_article, "title", stopwords, ["n_comments"])
     return words.groupBy("word").agg(F.sum("n_comments").alias("n"))
 
@@ -171,8 +171,8 @@ def weekly_keyword_shift(enriched: DataFrame, stopwords: Sequence[str], k: int =
     Both windows are bounded by the calendar: one per word over its weeks,
     one over the weekly totals.
     """
-    per_article = enriched.groupBy("comment_week", "article_id").agg(
-        F.count(F.lit(1)).alias("n_comments"), F.any_value("title").alias("title"))
+    per_article = enriched.groupBy("comment_week", "article_id", "title").agg(
+        F.count(F.lit(1)).alias("n_comments"))
     words = explode_tokens(per_article, "title", stopwords, ["comment_week", "n_comments"])
     counts = (words.groupBy(F.col("comment_week").alias("week_start"), "word")
                    .agg(F.sum("n_comments").alias("n"))
