@@ -205,8 +205,8 @@ def top_disgust_articles_weekly(spark: SparkSession, base: str, k: int = 5) -> D
     disgust_ko = clf.names_ko[clf.names.index(DISGUST)]
     scored = section_scored(spark, base)
     counts = (scored.where(F.array_contains("pred_labels", disgust_ko))
-                    .groupBy("comment_week", "article_id")
-                    .agg(F.count(F.lit(1)).alias("n_disgust"), F.any_value("title").alias("title")))
+                    .groupBy("comment_week", "article_id", "title")
+                    .agg(F.count(F.lit(1)).alias("n_disgust")))
     from pyspark.sql import Window
     w = Window.partitionBy("comment_week").orderBy(F.col("n_disgust").desc(), F.col("article_id").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
