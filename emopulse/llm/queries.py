@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emopulse.llm.byte_bpe import decode_documents, encode_documents, read_ranks, vocabulary_path
 from emopulse.llm.decontamination import benchmark_leaks
 from emopulse.llm.near_duplicates import near_duplicates
 from emopulse.llm.quality import quality_verdicts
 from emopulse.llm.repeated_spans import remove_repeated_spans
+from emopulse.llm.shards import shard_documents
+from emopulse.llm.token_counts import count_tokens, read_byte_level_tokenizer
+from emopulse.llm.token_files import read_token_files, write_token_files
 from emopulse.llm.url_rules import judge_urls
+from emopulse.runtime import new_workspace, ship_by_value
+
+ship_by_value(__name__)
 
 URL_RULES = (
     ("org", "/", "allow"),
@@ -50,3 +62,47 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality_verdicts(table(spark, base_dir, "documents").select("doc_id", "text"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
     return judged.select("doc_id", *[F.col(f"quality.{n}") for n in names])
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ids of all documents to token files, read them back, and give each document's place and checksum."""
+    path = f"{new_workspace(spark, 'token-files')}/tokens"
+    write_token_files(table(spark, base_dir, "documents"), vocabulary_path("word_bpe_49k.json"), path, end_id=2)
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("token_ids")
+            sums = [zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in ids]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), ids.value_lengths().cast("int64"), pa.array(sums, "int64")],
+                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return read_token_files(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode and decode every document, with digests of the ids and of the decoded bytes."""
+    ranks = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    encoded = encode_documents(table(spark, base_dir, "documents").select("doc_id", "text"), ranks)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            sums = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.value_lengths().cast("int64"), pa.array(sums, "string"), batch.column("decoded_sha256")],
+                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    decoded = decode_documents(encoded, ranks).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return decoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = count_tokens(docs, read_byte_level_tokenizer(vocabulary_path("byte_bpe_50k.json")))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes."""
+    dealt = shard_documents(table(spark, base_dir, "documents"), shards=24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

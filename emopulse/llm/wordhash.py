@@ -64,6 +64,11 @@ def slice_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def byte_slice_hashes(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte slice; equal to that of the same bytes anywhere else."""
+    return slice_hashes(_SYMBOLS[joined], starts, ends)
+
+
 def text_blocks(texts: Sequence[str | None], max_chars: int = 1_000_000, max_texts: int = 2_000) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts with at most ``max_chars`` characters in all; one longer text is a range of its own."""
     start = total = 0
@@ -77,14 +82,14 @@ def text_blocks(texts: Sequence[str | None], max_chars: int = 1_000_000, max_tex
         yield start, len(texts)
 
 
-def split_words(texts: Sequence[str | None]) -> Words:
-    """The words of each text; null and blank texts have none."""
+def split_words(texts: Sequence[str | None], fold: bool = True) -> Words:
+    """The words of each text; null and blank texts have none.  Without ``fold``, A-Z differ from a-z."""
     raw = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
     joined = np.frombuffer(b" ".join([*raw, b""]), np.uint8)
     space = SPACE[joined]
     before = np.concatenate(([True], space[:-1]))
     starts, ends = np.flatnonzero(before & ~space), np.flatnonzero(space & ~before)
-    hashes = slice_hashes(_SYMBOLS[LOWER[joined]], starts, ends) if len(starts) else np.empty(0, np.uint64)
+    hashes = slice_hashes(_SYMBOLS[LOWER[joined] if fold else joined], starts, ends) if len(starts) else np.empty(0, np.uint64)
     offsets = np.cumsum([0, *(len(r) + 1 for r in raw)])
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
