@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emopulse.llm.byte_bpe import encode_documents, read_ranks, vocabulary_path
 from emopulse.llm.decontamination import benchmark_leaks
 from emopulse.llm.near_duplicates import near_duplicates
 from emopulse.llm.quality import quality_verdicts
@@ -36,11 +37,18 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace each text by its token ids, and count them."""
+    encoded = encode_documents(docs, read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken")))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near duplicates", keep_one_of_near_copies),
     ("repeated passages", cut_repeated_passages),
     ("benchmark leaks", drop_leaked_benchmarks),
+    ("byte-level BPE", encode_texts),
 ]
 
 

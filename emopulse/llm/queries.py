@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emopulse.llm.byte_bpe import decode_documents, encode_documents, read_ranks, vocabulary_path
 from emopulse.llm.decontamination import benchmark_leaks
 from emopulse.llm.near_duplicates import near_duplicates
+from emopulse.llm.pitman_yor import score_documents
 from emopulse.llm.quality import quality_verdicts
 from emopulse.llm.repeated_spans import remove_repeated_spans
 from emopulse.llm.shards import shard_documents
@@ -106,3 +107,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes."""
     dealt = shard_documents(table(spark, base_dir, "documents"), shards=24)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document by a language model that learns from nine tenths of them."""
+    return score_documents(table(spark, base_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0)
