@@ -149,23 +149,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in Path(path).read_bytes().splitlines() if line)}
 
 
+class Vocabulary:
+    """The bytes of every token, joined, with each id's offset and length."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = sorted(ranks, key=ranks.get)
+        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
+        self.ids = np.array([ranks[t] for t in tokens])
+        length = np.array([len(t) for t in tokens])
+        self.size, self.place = np.zeros(self.ids[-1] + 1, np.int64), np.zeros(self.ids[-1] + 1, np.int64)
+        self.size[self.ids], self.place[self.ids] = length, np.cumsum(length) - length
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ``ids`` stand for, copied by each id's offset."""
+        return self.joined[ranges(self.place[ids], self.size[ids])].tobytes()
+
+
 class ByteBpe:
-    """Encodes and decodes blocks of texts with one vocabulary."""
+    """Encodes blocks of texts with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.cutter, self.cache = PieceCutter(), PieceCache()
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.uint32)
         pairs = sorted((ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks)
         self.pairs, self.merged = np.array([p for p, _ in pairs], np.int64), np.array([r for _, r in pairs], np.int64)
-        tokens = sorted(ranks, key=ranks.get)
-        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
-        length = np.array([len(t) for t in tokens])
-        self.size, self.place = np.zeros(max(ranks.values()) + 1, np.int64), np.zeros(max(ranks.values()) + 1, np.int64)
-        ids = np.array([ranks[t] for t in tokens])
-        self.size[ids], self.place[ids] = length, np.cumsum(length) - length
-        hashes = byte_slice_hashes(self.joined, self.place[ids], self.place[ids] + length)
+        known = Vocabulary(ranks)
+        start = known.place[known.ids]
+        hashes = byte_slice_hashes(known.joined, start, start + known.size[known.ids])
         order = np.argsort(hashes)
-        self.token_hashes, self.token_ids = hashes[order], ids[order]
+        self.token_hashes, self.token_ids = hashes[order], known.ids[order]
 
     def merge(self, tokens: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge pairs inside each piece, lowest rank first, until none is left; ``piece`` ascends."""
@@ -216,10 +228,6 @@ class ByteBpe:
         total = np.concatenate(([0], np.cumsum(count)))
         return self.cache.ids[ranges(place, count)], total[first]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that ``ids`` stand for, copied from the vocabulary by each id's offset."""
-        return self.joined[ranges(self.place[ids], self.size[ids])].tobytes()
-
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """``name`` in ``folder``, or in the folder that TOKENIZER_DIR names."""
@@ -239,7 +247,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for a, b in text_blocks(texts):
+            for a, b in text_blocks(texts, 500_000):
                 ids, first = bpe.encode(texts[a:b])
                 lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column("others").slice(a, b - a), lists], ["others", "ids"])
@@ -252,11 +260,11 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str =
     """``encoded`` with ``bytes_col``, the UTF-8 bytes of the text that each row's ids stand for."""
     columns = [c for c in encoded.columns if c != bytes_col]
 
-    bpe = ByteBpe(ranks)
+    known = Vocabulary(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [bpe.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in batch.column(ids_col)]
+            texts = [known.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in batch.column(ids_col)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*columns, bytes_col])
 
     return encoded.select(columns).mapInArrow(decode, StructType([*encoded.select(columns).schema, StructField(bytes_col, BinaryType())]))

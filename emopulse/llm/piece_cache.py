@@ -20,7 +20,7 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class PieceCache:
     """Ids by piece hash.  It starts anew when it holds ``limit`` pieces, which costs time, not results."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 200_000):
         self.limit = limit
         self._clear()
 

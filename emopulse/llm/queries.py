@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emopulse.llm.byte_bpe import decode_documents, encode_documents, read_ranks, vocabulary_path
+from emopulse.llm.byte_bpe import Vocabulary, encode_documents, read_ranks, vocabulary_path
 from emopulse.llm.decontamination import benchmark_leaks
 from emopulse.llm.near_duplicates import near_duplicates
 from emopulse.llm.pitman_yor import score_documents
@@ -85,15 +85,17 @@ def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     ranks = read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
     encoded = encode_documents(table(spark, base_dir, "documents").select("doc_id", "text"), ranks)
 
+    known = Vocabulary(ranks)
+
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            sums = [hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.value_lengths().cast("int64"), pa.array(sums, "string"), batch.column("decoded_sha256")],
+            rows = [x.values.to_numpy() for x in ids]
+            sums = [[hashlib.sha256(x).hexdigest() for x in column] for column in ((i.astype("<u4").tobytes() for i in rows), map(known.decode, rows))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.value_lengths().cast("int64"), *(pa.array(x, "string") for x in sums)],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    decoded = decode_documents(encoded, ranks).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return decoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
