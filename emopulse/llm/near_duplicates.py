@@ -11,7 +11,8 @@
    compared, on their full sets.  A bucket whose members are then still in different
    components gives up its hub and elects the next, until nothing is left to compare.
    So no link between members of a bucket is lost, and the pairs of a bucket that
-   belongs together grow with its size, not with its square.
+   belongs together grow with its size, not with its square.  From the second turn on,
+   small bitmaps of the sets rule out pairs that cannot be similar enough.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emopulse.llm.components import connected_components
@@ -30,6 +31,8 @@ from emopulse.runtime import new_workspace, ship_by_value, write_table
 ship_by_value(__name__)
 
 BANDS, ROWS = 48, 8
+MARKS = 16
+"""Longs in the bitmap of a set."""
 
 
 def donor_order(bins: int) -> np.ndarray:
@@ -60,8 +63,25 @@ def signatures(hashes: np.ndarray, first: np.ndarray, bins: int, donors: np.ndar
     return out.reshape(-1, bins)
 
 
+def bitmaps(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row of ``MARKS`` longs for each set, in which every member sets one bit."""
+    bits = np.zeros((len(first) - 1, 64 * MARKS), bool)
+    bits[np.repeat(np.arange(len(first) - 1), np.diff(first)), hashes % np.uint64(64 * MARKS)] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def can_be_similar(percent: int) -> Column:
+    """Whether two sets ``x`` and ``y`` may reach ``percent``: each bit that only one has is a member the other lacks."""
+    def most(a: str, b: str) -> Column:
+        lacking = sum(F.bit_count(F.get(f"{a}.marks", F.lit(k)).bitwiseAND(F.bitwise_not(F.get(f"{b}.marks", F.lit(k))))) for k in range(MARKS))
+        return F.col(f"{a}.n_shingles") - lacking
+
+    needed = percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    return ((100 + percent) * most("x", "y") >= needed) & ((100 + percent) * most("y", "x") >= needed)
+
+
 def sketches(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
-    """Per document: size of its shingle set, a 128-bit key of the set, and one bucket for each band."""
+    """Per document: size of its shingle set, a 128-bit key of the set, one bucket for each band, and the set's bitmap."""
     donors = docs.sparkSession.sparkContext.broadcast(donor_order(bands * rows))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,13 +96,14 @@ def sketches(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> Data
                 keys = [(s[sets.first[1:]] - s[sets.first[:-1]]).view(np.int64) for s in sums]
                 minima = signatures(sets.hashes, sets.first, bands * rows, donors.value).reshape(b - a, bands, rows)
                 buckets = mix((mix(minima) * weights).sum(axis=2, dtype=np.uint64) + salts)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * bands), pa.array(buckets.ravel().view(np.int64)))
+                lists = [pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * width), pa.array(values.ravel().view(np.int64)))
+                         for width, values in ((bands, buckets), (MARKS, bitmaps(sets.hashes, sets.first)))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(n), *map(pa.array, keys), lists],
-                    ["id", "n_shingles", "set_a", "set_b", "buckets"])
+                    [batch.column(0).slice(a, b - a), pa.array(n), *map(pa.array, keys), *lists],
+                    ["id", "n_shingles", "set_a", "set_b", "buckets", "marks"])
 
     kind = docs.schema[0].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, set_a long, set_b long, buckets array<long>")
+    return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, set_a long, set_b long, buckets array<long>, marks array<long>")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -123,8 +144,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketch = write_table(sketches(docs, shingle_words, bands, rows), f"{folder}/sketches")
 
     classes = (sketch.where("n_shingles > 0").groupBy("set_a", "set_b")
-               .agg(F.min("id").alias("member"), F.first("buckets").alias("buckets")))
-    placed = classes.where("member is not null").select("member", F.explode("buckets").alias("bucket"))
+               .agg(F.min("id").alias("member"), F.first(F.struct("n_shingles", "buckets", "marks")).alias("sketch")))
+    placed = classes.where("member is not null").select("member", F.explode("sketch.buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low < high")
     waiting = write_table(placed.join(shared.select("bucket"), "bucket"), f"{folder}/waiting-0")
     texts = write_table(docs.join(waiting.select(F.col("member").alias("id")).distinct(), "id"), f"{folder}/texts")
@@ -134,12 +155,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     while not waiting.isEmpty():
         # 1, 8, 64, ... hubs in each bucket that is still open: the number of turns grows with the logarithm of its size.
         seat = F.pmod(F.xxhash64("member"), F.lit(8 ** min(turn, 20)))
-        hubs = waiting.groupBy("bucket", seat.alias("seat")).agg(F.min("member").alias("hub")).select("bucket", "hub")
-        pairs = waiting.join(hubs, "bucket").where("member != hub")
-        if components is not None:
-            label = components.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-            pairs = pairs.join(label, "hub", "left").where("component != coalesce(hub_component, hub)")
-        pairs = pairs.select(F.least("member", "hub").alias("a"), F.greatest("member", "hub").alias("b")).distinct()
+        hubs = waiting.groupBy("bucket", seat.alias("seat")).agg(F.min("member").alias("member")).select("bucket", "member")
+        if components is None:
+            pairs = waiting.alias("x").join(hubs.alias("y"), F.expr("x.bucket = y.bucket and x.member != y.member"))
+        else:
+            others = F.expr("x.bucket = y.bucket and x.component != y.component")
+            pairs = waiting.alias("x").join(waiting.join(hubs, ["bucket", "member"]).alias("y"), others & can_be_similar(percent))
+        pairs = pairs.select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = write_table(pairs, f"{folder}/pairs-{turn}")
@@ -149,19 +171,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if components is None or not found.isEmpty():
             components = connected_components(links)
 
-        left = waiting.select("bucket", "member").join(hubs.withColumnRenamed("hub", "member"), ["bucket", "member"], "left_anti")
-        # A retired hub has been compared with all others, so only members that never were hubs can still miss a link.
+        left = waiting.select("bucket", "member").join(hubs, ["bucket", "member"], "left_anti")
+        # A retired hub has met all others of its bucket, so only members that never were hubs can still miss a link.
         left = (left.join(components.withColumnRenamed("node", "member"), "member", "left")
                 .select("bucket", "member", F.coalesce("component", "member").alias("component")))
         still = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         turn += 1
-        waiting = write_table(left.join(still.select("bucket"), "bucket"), f"{folder}/waiting-{turn}")
+        sizes = classes.select("member", "sketch.n_shingles", "sketch.marks")
+        waiting = write_table(left.join(still.select("bucket"), "bucket").join(sizes, "member"), f"{folder}/waiting-{turn}")
 
     named = classes.select("set_a", "set_b", "member")
     if components is not None:
         named = named.join(components.withColumnRenamed("node", "member"), "member", "left")
         named = named.withColumn("member", F.coalesce("component", "member")).drop("component")
-    out = sketch.drop("buckets").join(named, ["set_a", "set_b"], "left")
+    out = sketch.drop("buckets", "marks").join(named, ["set_a", "set_b"], "left")
     component = F.coalesce("member", "id")
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
