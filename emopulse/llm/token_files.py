@@ -44,13 +44,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         part = TaskContext.get().partitionId()
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for a, b in text_blocks(texts):
+            for a, b in text_blocks(texts, 500_000):
                 words = split_words(texts[a:b], fold=False)
                 joined = b" ".join((t or "").encode("utf-8", "surrogatepass") for t in texts[a:b])
 
                 def new_words(index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                     distinct = [joined[i:j].decode("utf-8", "replace") for i, j in zip(words.starts[index].tolist(), words.ends[index].tolist())]
-                    ids = [e.ids for e in model.encode_batch_fast(distinct, add_special_tokens=False)]
+                    # The library's results are large, so only a few thousand exist at once.
+                    ids = [e.ids for k in range(0, len(distinct), 5000) for e in model.encode_batch_fast(distinct[k:k + 5000], add_special_tokens=False)]
                     return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
 
                 place, count = cache.find(words.hashes, new_words)
