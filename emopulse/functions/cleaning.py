@@ -16,7 +16,7 @@ NULL_TOKENS = (
 )
 
 # Accepted time layouts: "yyyy-MM-dd HH:mm:ss" or "yyyy-MM-ddTHH:mm:ss".
-_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 _ARTICLE_MARKER = "/article/"
 
@@ -59,6 +59,6 @@ def strict_count(c: Column, name: str) -> Column:
     """A vote count: spaces trimmed, a base-10 integer that fits in a bigint; the job fails otherwise."""
     trimmed = F.trim(c)
     value = trimmed.try_cast("bigint")
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$") & value.isNotNull(), value).otherwise(
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z") & value.isNotNull(), value).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} is not an integer: "), F.coalesce(c, F.lit("null"))))
     ).cast("bigint")

@@ -33,13 +33,13 @@ def split_profile(corpus: DataFrame) -> DataFrame:
 
 
 def label_overview(corpus: DataFrame) -> DataFrame:
-    """Smallest and largest label id, distinct ids and total instances."""
+    """Smallest and largest label id, distinct ids and total instances; a null inside a list is an instance without an id."""
     ids = corpus.select(F.explode("labels").alias("label"))
     return ids.agg(
         F.min("label").cast("int").alias("min_label"),
         F.max("label").cast("int").alias("max_label"),
         F.count_distinct("label").alias("n_distinct"),
-        F.count("label").alias("n_instances"),
+        F.count("*").alias("n_instances"),
     )
 
 
@@ -119,7 +119,7 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int, stage: str |
                     .withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins))))
     keyed = values.select(*by, x.alias("_x"))
     keyed = keyed.join(F.broadcast(ranges), by, "inner")
-    idx = F.least(F.floor((F.col("_x") - F.col("lo")) / F.col("w")) + F.lit(1), F.lit(bins)).cast("int")
+    idx = F.least(F.floor((F.col("_x") - F.col("lo")) * F.lit(bins) / (F.col("hi") - F.col("lo"))) + F.lit(1), F.lit(bins)).cast("int")
     counts = keyed.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = ranges.select(*by, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (grid.join(counts, [*by, "bin"], "left")

@@ -1,67 +1,20 @@
-"""Turning text into model inputs: token ids for an encoder, or hashed word vectors.
+"""Turning text into hashed word vectors.
 
-``encode_text`` runs a user's subword tokenizer (a ``tokenizers`` JSON file)
-over Arrow batches, loading it once per task; ids and masks are truncated and
-padded to a fixed length.  ``embed_texts`` is the built-in encoder: hashed
-Hangul keyword counts, L2-normalised, computed by MLlib's ``HashingTF`` - a
-pluggable stand-in when no encoder vectors are available.
+``embed_texts`` is the built-in encoder: hashed Hangul keyword counts,
+L2-normalised, computed by MLlib's ``HashingTF`` - a pluggable stand-in when no
+encoder vectors are available.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import keyword_tokens
-from ..runtime import ship_by_value
-
-ship_by_value(__name__)
-
-
-def _encoder(tokenizer_path: str, text: str, keep: list[str], max_len: int, pad_id: int):
-    def run(batches):
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(tokenizer_path)
-        tok.enable_truncation(max_len)
-        tok.enable_padding(length=max_len, pad_id=pad_id)
-        for rb in batches:
-            texts = [t if t is not None else "" for t in rb.column(text).to_pylist()]
-            enc = tok.encode_batch(texts) if texts else []
-            n = len(texts)
-            ids = np.array([e.ids for e in enc], dtype=np.int32).reshape(n, max_len)
-            mask = np.array([e.attention_mask for e in enc], dtype=np.int32).reshape(n, max_len)
-            offsets = pa.array(np.arange(0, n * max_len + 1, max_len, dtype=np.int32))
-            cols = [rb.column(k) for k in keep] + [
-                pa.ListArray.from_arrays(offsets, pa.array(ids.ravel(), pa.int32())),
-                pa.ListArray.from_arrays(offsets, pa.array(mask.ravel(), pa.int32())),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, names=[*keep, "input_ids", "attention_mask"])
-
-    return run
-
-
-def encode_text(df: DataFrame, text: str, tokenizer_path: str, keep: Sequence[str], max_len: int = 64,
-                pad_id: int = 0) -> DataFrame:
-    """``keep`` columns plus ``input_ids`` and ``attention_mask`` (``max_len`` ints each).
-
-    ``tokenizer_path`` must be readable from every executor (a shared file
-    system path or a file shipped with ``SparkContext.addFile``).
-    """
-    fields = [df.schema[k] for k in keep] + [
-        T.StructField("input_ids", T.ArrayType(T.IntegerType())),
-        T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
-    ]
-    return df.select(*keep, text).mapInArrow(_encoder(tokenizer_path, text, list(keep), max_len, pad_id),
-                                             T.StructType(fields))
-
 
 def embed_texts(df: DataFrame, text: str, stopwords: Sequence[str] = (), dim: int = 16,
                 out: str = "cls_vec") -> DataFrame:

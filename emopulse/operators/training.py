@@ -37,7 +37,7 @@ def assign_batches(rows: DataFrame, epochs: int = 3, batch_size: int = 16, seed:
                    id_col: str = "ID") -> DataFrame:
     """``ID, epoch, batch``: a seeded random order per epoch, cut into batches of ``batch_size``.
 
-    The random order is the order of ``xxhash64(seed, epoch, id)``.  Exact
+    The random order is that of ``xxhash64(seed, epoch, id)`` read as unsigned.  Exact
     consecutive batches need a global rank per epoch; instead of one window
     over a whole epoch (one task), rows are split into hash-range buckets
     (uniform, since the ids are unique), ranked inside each bucket, and
@@ -45,11 +45,11 @@ def assign_batches(rows: DataFrame, epochs: int = 3, batch_size: int = 16, seed:
     has at most ``epochs * 2**bits`` rows and is broadcast.
     """
     n = rows.select(id_col).count()
-    bits = max(0, min(20, math.ceil(math.log2(max(1, n) / ROWS_PER_RANK_GROUP))))
+    bits = max(1, min(20, math.ceil(math.log2(max(1, n) / ROWS_PER_RANK_GROUP))))
     keyed = (rows.select(id_col)
                  .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
                  .withColumn("_key", F.xxhash64(F.lit(seed), F.col("epoch"), F.col(id_col))))
-    keyed = keyed.withColumn("_bucket", F.shiftrightunsigned(F.col("_key"), 64 - bits) if bits else F.lit(0))
+    keyed = keyed.withColumn("_bucket", F.shiftrightunsigned(F.col("_key"), 64 - bits))
     sizes = keyed.groupBy("epoch", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy("epoch").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("epoch", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

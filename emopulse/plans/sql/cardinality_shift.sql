@@ -25,7 +25,7 @@ r AS (
 ),
 rw AS (SELECT *, (hi - lo) / 20.0 AS w FROM r),
 counts AS (
-    SELECT v.stage, CAST(least(floor((v.x - rw.lo) / rw.w) + 1, 20) AS INTEGER) AS bin, count(*) AS n
+    SELECT v.stage, CAST(least(floor((v.x - rw.lo) * 20 / (rw.hi - rw.lo)) + 1, 20) AS INTEGER) AS bin, count(*) AS n
     FROM v JOIN rw ON rw.stage = v.stage AND TRUE GROUP BY ALL
 ),
 grid AS (SELECT stage, lo, w, CAST(unnest(range(1, 20 + 1)) AS INTEGER) AS bin FROM rw)

@@ -7,7 +7,7 @@ r AS (
 ),
 rw AS (SELECT *, (hi - lo) / 50.0 AS w FROM r),
 counts AS (
-    SELECT CAST(least(floor((v.x - rw.lo) / rw.w) + 1, 50) AS INTEGER) AS bin, count(*) AS n
+    SELECT CAST(least(floor((v.x - rw.lo) * 50 / (rw.hi - rw.lo)) + 1, 50) AS INTEGER) AS bin, count(*) AS n
     FROM v JOIN rw ON TRUE GROUP BY ALL
 ),
 grid AS (SELECT lo, w, CAST(unnest(range(1, 50 + 1)) AS INTEGER) AS bin FROM rw)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,10 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``, below the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/emopulse/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/emopulse/{job}/{uuid.uuid4().hex}"
 
 
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:

@@ -105,25 +105,13 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise ValueError(f"{what}: " + "; ".join(problems))
 
 
-_FILE_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def file_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in the files at ``path``, inferred once per session and path."""
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _FILE_SCHEMAS:
-        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _FILE_SCHEMAS[key]
-
-
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str | None = None) -> DataFrame:
     """Read a parquet table, enforce ``schema`` and return only its columns.
 
-    The stored schema is checked before any data is read; the table is then
-    read with the schema it was checked against, so later reads in the same
-    session skip schema inference.
+    The stored schema is looked up on every call, so a table replaced within a
+    session is checked again; it is then read with the schema that was checked.
     """
-    found = file_schema(spark, path)
+    found = spark.read.parquet(path).schema
     check_schema(found, schema, what or path)
     return spark.read.schema(found).parquet(path).select(*[f.name for f in schema.fields])
 

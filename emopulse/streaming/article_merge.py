@@ -7,11 +7,11 @@ batch is cleaned like the batch job and merged into the stored table keyed by
 
 Storage is append-only with merge on read.  A batch writes, into its own
 folder, only its rows that are new ids or beat the stored row; deciding that
-reads just the stored ``(article_id, article_row)`` columns of the ids in the
-batch.  Readers take the first copy per id over all committed batch
-folders, so a batch costs work in proportion to its size, not to the table.
-A one-row commit record follows each batch folder: a restarted run resumes
-after the last committed batch, an uncommitted folder is ignored and
+scans the stored ``(article_id, article_row)`` columns, not the articles.
+Readers take the first copy per id over all committed batch folders.
+A one-row commit record with the highest merged ``article_row`` follows each
+batch folder: a restarted run resumes above that row, however much the export has
+grown and however it is cut into batches; an uncommitted folder is ignored and
 overwritten, and re-running a committed batch adds nothing new - after the
 last batch the table equals the batch ingest.  Only Spark reads and writes
 are used, so the folder may live on any shared file system.
@@ -47,6 +47,12 @@ def last_commit(spark: SparkSession, root: str) -> int | None:
     return row["b"] if row and row["b"] is not None else None
 
 
+def merged_up_to(spark: SparkSession, root: str) -> int | None:
+    """The highest ``article_row`` that a committed batch covers, if any."""
+    commits = read_if_exists(spark, f"{root}/{_COMMITS}")
+    return None if commits is None else commits.agg(F.max("last_row")).first()[0]
+
+
 def _committed_parts(spark: SparkSession, root: str) -> DataFrame | None:
     last = last_commit(spark, root)
     parts = read_if_exists(spark, f"{root}/{_PARTS}") if last is not None else None
@@ -61,8 +67,8 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     return first_copy_per_article(parts.select(*ARTICLE_COLUMNS)).select(*ARTICLE_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str, batch: int) -> DataFrame:
-    """Merge one raw batch into the stored table and commit it as ``batch``."""
+def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str, batch: int, last_row: int | None = None) -> DataFrame:
+    """Merge one raw batch into the stored table and commit it as ``batch``, covering the export up to ``last_row``."""
     incoming = clean_batch(raw_batch)
     parts = _committed_parts(spark, root)
     if parts is not None:
@@ -76,7 +82,7 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, root: str, batch: int
                             .where(F.col("_stored_row").isNull() | (F.col("article_row") < F.col("_stored_row")))
                             .select(*[incoming[c] for c in ARTICLE_COLUMNS]))
     incoming.write.mode("overwrite").parquet(f"{root}/{_PARTS}/batch={batch:08d}")
-    (spark.createDataFrame([(batch,)], "batch int")
+    (spark.createDataFrame([(last_row,)], "last_row long")
           .write.mode("overwrite").parquet(f"{root}/{_COMMITS}/batch={batch:08d}"))
     return current_table(spark, root)
 
@@ -92,19 +98,15 @@ def batch_bounds(raw: DataFrame, n_batches: int) -> list[tuple[int, int]]:
 
 def merge_in_batches(spark: SparkSession, raw: DataFrame, root: str, n_batches: int = 4,
                      stop_after: int | None = None) -> DataFrame | None:
-    """Merge the export batch by batch, resuming after the last committed batch.
+    """Merge the export in ``n_batches`` ranges of rows, resuming above the last committed row.
 
     ``stop_after`` stops once that many batches were merged in this call (a
     planned stop); calling again continues where it left off.
     """
-    bounds = batch_bounds(raw, n_batches)
-    last = last_commit(spark, root)
-    start = last + 1 if last is not None else 0
-    done = 0
-    for batch in range(start, len(bounds)):
-        if stop_after is not None and done >= stop_after:
-            break
-        lo, hi = bounds[batch]
-        merge_batch(spark, raw.where(F.col("article_row").between(lo, hi)), root, batch)
-        done += 1
+    last, merged = last_commit(spark, root), merged_up_to(spark, root)
+    if merged is not None:
+        raw = raw.where(F.col("article_row") > merged)
+    for done, (lo, hi) in enumerate(batch_bounds(raw, n_batches)[:stop_after]):
+        batch = done if last is None else last + 1 + done
+        merge_batch(spark, raw.where(F.col("article_row").between(lo, hi)), root, batch, hi)
     return current_table(spark, root)

@@ -17,7 +17,7 @@ from ..operators.scoring import Classifier, attach_probabilities_after_join, sco
 from ..functions.scoring import threshold_labels
 from ..sources.tables import COMMENTS_RAW
 from ..operators.series import weekly_aggregates
-from .tables import append_batch, read_latest, replace_groups
+from .tables import append_batch, latest_groups, read_if_exists, read_latest
 
 
 def comment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,8 +93,7 @@ def start_daily_keywords(spark: SparkSession, source: str, articles: DataFrame,
     store; each micro-batch emits the changed pairs with their new totals.
     Counts only grow and first occurrences only move earlier, so a day's new
     top ``k`` lies within its old top ``k`` plus the changed words: only the
-    changed days are re-ranked, and only the month partitions holding them
-    are rewritten.
+    changed days are re-ranked and written, as a new version.
     """
     enriched = _enriched_stream(spark, source, articles, max_files_per_trigger)
     words = explode_tokens(enriched, "title", stopwords, ["comment_day", "comment_row"], with_position=True)
@@ -104,18 +103,19 @@ def start_daily_keywords(spark: SparkSession, source: str, articles: DataFrame,
     def rerank(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _rerank(batch)
+            _rerank(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _rerank(batch: DataFrame) -> None:
+    def _rerank(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("comment_day", "word", "n", "first.comment_row", "first.pos") \
                        .withColumnRenamed("comment_row", "first_row").withColumnRenamed("pos", "first_pos")
         if changed.isEmpty():
             return
-        from .tables import read_if_exists
         old = read_if_exists(batch.sparkSession, table)
         if old is not None:
+            # a replayed batch must not read what it wrote before it failed
+            old = latest_groups(old.where(F.col("batch_id") < batch_id), ["comment_day"])
             days = changed.select("comment_day").distinct()
             previous = old.join(F.broadcast(days), "comment_day", "left_semi") \
                           .select("comment_day", "word", "n", "first_row", "first_pos")
@@ -124,16 +124,14 @@ def start_daily_keywords(spark: SparkSession, source: str, articles: DataFrame,
                        .select("comment_day", "word", "n", "f.first_row", "f.first_pos"))
         w = Window.partitionBy("comment_day").orderBy(F.col("n").desc(), "first_row", "first_pos")
         top = changed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        replace_groups(top.select("comment_day", "rank", "word", "n", "first_row", "first_pos",
-                                  F.date_format("comment_day", "yyyy-MM").alias("month")),
-                       table, ["comment_day"], "month")
+        append_batch(top.select("comment_day", "rank", "word", "n", "first_row", "first_pos"), table, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(rerank)
     return _start(writer, checkpoint, available_now)
 
 
 def read_daily_keywords(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("comment_day", F.col("rank").cast("int"), "word",
+    return latest_groups(spark.read.parquet(table), ["comment_day"]).select("comment_day", F.col("rank").cast("int"), "word",
                                             F.col("n").cast("bigint"))
 
 
@@ -142,8 +140,8 @@ def start_weekly_counts(spark: SparkSession, source: str, articles: DataFrame, v
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep per-section weekly emotion counts current; late comments restate their week.
 
-    State holds one running row per (section, week); each micro-batch
-    rewrites only the weeks whose groups changed.
+    State holds one running row per (section, week); each micro-batch writes
+    a new version of the weeks that changed.
     """
     enriched = _enriched_stream(spark, source, articles, max_files_per_trigger)
     scored = attach_probabilities_after_join(
@@ -154,23 +152,21 @@ def start_weekly_counts(spark: SparkSession, source: str, articles: DataFrame, v
     def restate(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _restate(batch)
+            _restate(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _restate(batch: DataFrame) -> None:
+    def _restate(batch: DataFrame, batch_id: int) -> None:
         per_class = F.array(*[F.struct(F.lit(name).alias("emotion"), F.col(f"n_{i}").cast("bigint").alias("n_emotion"))
                               for i, name in enumerate(clf.names)])
         rows = batch.select("section_code", "week_start", F.col("support").cast("bigint"), F.inline(per_class))
         if rows.isEmpty():
             return
-        replace_groups(rows.select("section_code", "week_start", "emotion", "support", "n_emotion",
-                                   F.date_format("week_start", "yyyy-MM").alias("month")),
-                       table, ["section_code", "week_start"], "month")
+        append_batch(rows, table, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(restate)
     return _start(writer, checkpoint, available_now)
 
 
 def read_weekly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("section_code", "week_start", "emotion", "support", "n_emotion")
+    return latest_groups(spark.read.parquet(table), ["section_code", "week_start"]).select("section_code", "week_start", "emotion", "support", "n_emotion")

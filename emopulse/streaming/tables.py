@@ -1,16 +1,10 @@
 """Idempotent table updates for ``foreachBatch`` sinks.
 
-Spark's file sink only appends.  The two helpers here give the other update
-styles the streaming jobs need, using plain parquet folders:
-
-* ``replace_groups`` rewrites only the partitions touched by a micro-batch
-  (dynamic partition overwrite).  The new partition content is computed
-  from the old one, so it is first materialised with a reliable
-  ``checkpoint()`` in the shared checkpoint folder - Spark refuses to
-  overwrite a path that the same plan reads.
-* ``append_batch`` / ``read_latest`` keep one folder per micro-batch, written
-  with overwrite, and resolve upserts on read by keeping the row of the
-  latest batch per key.  A replayed batch rewrites its own folder.
+Spark's file sink only appends.  Here every micro-batch writes a folder of its
+own, and readers take the latest version: of each row (``read_latest``), or of all
+rows of a group together (``latest_groups``).  Nothing that an earlier batch wrote is
+changed, so a batch that dies halfway loses nothing; its replay overwrites its own
+folder.
 """
 
 from __future__ import annotations
@@ -21,36 +15,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..runtime import checkpoint_root
-
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; any other fault is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def replace_groups(new_rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
-    """Replace the rows of the groups in ``new_rows`` (by ``keys``) in the table at ``path``.
-
-    Only partitions (``partition`` column) that hold a changed group are
-    rewritten, each by a single task, so a partition gets one file.
-    """
-    spark = new_rows.sparkSession
-    checkpoint_root(spark)
-    old = read_if_exists(spark, path)
-    if old is not None:
-        touched = new_rows.select(partition).distinct()
-        kept = (old.join(F.broadcast(touched), partition, "left_semi")
-                   .join(new_rows.select(*keys).distinct(), list(keys), "left_anti"))
-        new_rows = kept.select(*new_rows.columns).unionByName(new_rows)
-    new_rows = new_rows.repartition(partition)
-    if old is not None:
-        # the new content is computed from the files about to be replaced
-        new_rows = new_rows.checkpoint(eager=True)
-    (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(partition).parquet(path))
+def latest_groups(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the last batch that wrote each group (by ``keys``); a batch writes a group as a whole."""
+    newest = F.max("batch_id").over(Window.partitionBy(*keys))
+    return versions.withColumn("_newest", newest).where("batch_id = _newest").drop("batch_id", "_newest")
 
 
 def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -65,5 +44,3 @@ def read_latest(spark: SparkSession, path: str, key: str) -> DataFrame:
     latest = df.groupBy(key).agg(F.max_by(F.struct(*[c for c in cols if c != key]), "batch_id").alias("r"))
     return latest.select(key, "r.*")
 
-
-__all__ = ["replace_groups", "append_batch", "read_latest", "read_if_exists", "Window"]

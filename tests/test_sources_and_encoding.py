@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from emopulse.operators.encoding import embed_texts, encode_text
+from emopulse.operators.encoding import embed_texts
 from emopulse.operators.keywords import days_in_weeks
 from emopulse.sources.files import scan_csv_strings, scan_labeled_splits
 from emopulse.sources.tables import ARTICLES_RAW
@@ -44,22 +44,6 @@ def test_split_files_become_one_corpus(spark, tmp_path):
     assert sorted((r.ID, r.split) for r in df.collect()) == [("1", "train"), ("2", "test")]
 
 
-def test_encode_text_pads_and_truncates(spark, tmp_path):
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    # a made-up five-word vocabulary for the test
-    vocab = {"[PAD]": 0, "[UNK]": 1, "국회": 2, "예산": 3, "표결": 4}
-    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
-    tok.pre_tokenizer = pre_tokenizers.Whitespace()
-    path = str(tmp_path / "tokenizer.json")
-    tok.save(path)
-    df = spark.createDataFrame([(1, "국회 예산"), (2, "국회 예산 표결 모름 국회"), (3, None)], "k int, t string")
-    out = {r.k: r for r in encode_text(df, "t", path, ["k"], max_len=4).collect()}
-    assert out[1].input_ids == [2, 3, 0, 0] and out[1].attention_mask == [1, 1, 0, 0]
-    assert out[2].input_ids == [2, 3, 4, 1] and out[2].attention_mask == [1, 1, 1, 1]
-    assert out[3].attention_mask == [0, 0, 0, 0]
-
-
 def test_embed_texts_shape_norm_and_repeatability(spark):
     df = spark.createDataFrame([("국회 예산 표결",), ("국회 국회",), ("",)], "t string")
     rows = embed_texts(df, "t", dim=16).collect()

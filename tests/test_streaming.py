@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from emopulse.functions.scoring import Head
@@ -151,3 +152,45 @@ def test_export_as_single_file_or_folder(spark, tmp_path):
         out = str(tmp_path / f"out{i}")
         comments.start_ingest(spark, src, f"{out}/t", f"{out}/ck").awaitTermination()
         assert sorted(spark.read.parquet(f"{out}/t").collect()) == want
+
+
+def test_article_merge_keeps_all_rows_when_the_export_grows(spark, tmp_path):
+    rows = [(k, f"h/article/001/{k % 7}", f"제목{k}", "100", "2024-01-01 00:00:00", "p") for k in range(1, 21)]
+    root = str(tmp_path / "articles")
+    article_merge.merge_in_batches(spark, spark.createDataFrame(rows[:5], ARTICLES_RAW), root, n_batches=4, stop_after=2)
+    merged = article_merge.merge_in_batches(spark, spark.createDataFrame(rows, ARTICLES_RAW), root, n_batches=3)
+    assert sorted(merged.collect()) == sorted(ingest.clean_articles(spark.createDataFrame(rows, ARTICLES_RAW)).collect())
+
+
+def test_streams_survive_a_batch_that_fails_while_it_writes(spark, tmp_path, monkeypatch):
+    land_dir, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    arts, vecs = ingest.clean_articles(spark.createDataFrame(ARTICLES, ARTICLES_RAW)), vectors(spark)
+
+    def run():
+        comments.start_daily_keywords(spark, f"{land_dir}/*", arts, ["관련"], f"{out}/daily", f"{out}/ck1", k=2).awaitTermination()
+        comments.start_weekly_counts(spark, f"{land_dir}/*", arts, vecs, CLF, f"{out}/weekly", f"{out}/ck2").awaitTermination()
+
+    land(spark, land_dir, export_rows(1, 3, 20), "part=0")
+    run()
+    land(spark, land_dir, export_rows(100, 10, 20), "part=1")
+    land(spark, land_dir, export_rows(200, 17, 20, late_day=4), "part=2")
+    write = comments.append_batch
+
+    def half_written(batch, path, batch_id):
+        write(batch.limit(1), path, batch_id)
+        raise RuntimeError("stopped while writing")
+
+    monkeypatch.setattr(comments, "append_batch", half_written)
+    for start in (lambda: comments.start_daily_keywords(spark, f"{land_dir}/*", arts, ["관련"], f"{out}/daily", f"{out}/ck1", k=2),
+                  lambda: comments.start_weekly_counts(spark, f"{land_dir}/*", arts, vecs, CLF, f"{out}/weekly", f"{out}/ck2")):
+        with pytest.raises(Exception, match="stopped while writing"):
+            start().awaitTermination()
+    monkeypatch.undo()
+    run()
+
+    enriched = enrich_comments(ingest.clean_comments(spark.createDataFrame(all_rows(), COMMENTS_RAW)), arts)
+    want = keywords.daily_headline_keywords(enriched, ["관련"], k=2)
+    assert sorted(comments.read_daily_keywords(spark, f"{out}/daily").collect()) == sorted(want.collect())
+    weekly = series.weekly_aggregates(scoring.score_enriched(enriched, vecs, CLF), CLF, by=["section_code"])
+    want = sorted((r.section_code, r.week_start, name, r.support, r[f"n_{i}"]) for r in weekly.collect() for i, name in enumerate(NAMES))
+    assert sorted(tuple(r) for r in comments.read_weekly_counts(spark, f"{out}/weekly").collect()) == want
