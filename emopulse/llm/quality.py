@@ -99,9 +99,12 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
     windows), ``broken`` (names of the broken rules) and ``kept``.  A column of that
     name is replaced.  Null, empty and blank texts have no words and fail.
     """
-    m = measures(F.col(text_col))
-    counted = docs.withColumn("quality", F.struct(*[c.alias(n) for n, c in m.items()]))
-    q = F.col("quality")
+    counts = F.struct(*[c.alias(n) for n, c in measures(F.col(text_col)).items()])
+    # One expression that counts once, so that a filter on the verdict does not repeat the counts.
+    return docs.withColumn("quality", _let(counts, lambda q: _verdict(q, rules, min_words, max_repeat_percent)))
+
+
+def _verdict(q: Column, rules: tuple[Rule, ...], min_words: int, max_repeat_percent: int) -> Column:
     n_words, n_lines = q["words"]["n_words"], q["lines"]["n_lines"]
     ratios = {
         "word_length": q["word_chars"] / F.nullif(n_words, F.lit(0)),
@@ -113,8 +116,8 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", rules: tuple[Rule,
         F.when(((ratios[r.measure] < r.low) if r.low is not None else F.lit(False)) | ((ratios[r.measure] > r.high) if r.high is not None else F.lit(False)), F.lit(r.measure))
         for r in rules]))
     base_failed = (n_words < min_words) | (100 * q["words"]["n_repeat_words"] > max_repeat_percent * n_words)
-    return counted.withColumn("quality", F.struct(
+    return F.struct(
         n_words.alias("n_words"), q["word_chars"].alias("word_chars"), q["n_symbols"].alias("n_symbols"),
         q["words"]["n_stop_words"].alias("n_stop_words"), n_lines.alias("n_lines"), q["lines"]["n_dup_lines"].alias("n_dup_lines"),
         q["words"]["n_repeat_words"].alias("n_repeat_words"), base_failed.alias("base_failed"), broken.alias("broken"),
-        (~base_failed & (F.size(broken) == 0)).alias("kept")))
+        (~base_failed & (F.size(broken) == 0)).alias("kept"))
