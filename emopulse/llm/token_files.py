@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from emopulse.llm.piece_cache import PieceCache, ranges
+from emopulse.llm.plain_words import WordEncoder
 from emopulse.llm.simple8b import pack, unpack
 from emopulse.llm.wordhash import split_words, text_blocks
 from emopulse.runtime import ship_by_value
@@ -38,9 +39,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model, cache, block = Tokenizer.from_str(tokenizer), PieceCache(), 0
+        model, cache, block = WordEncoder(tokenizer), PieceCache(limit=500_000), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
             texts = batch.column("text").to_pylist()
@@ -50,9 +49,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
                 def new_words(index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                     distinct = [joined[i:j].decode("utf-8", "replace") for i, j in zip(words.starts[index].tolist(), words.ends[index].tolist())]
-                    # The library's results are large, so only a few thousand exist at once.
-                    ids = [e.ids for k in range(0, len(distinct), 5000) for e in model.encode_batch_fast(distinct[k:k + 5000], add_special_tokens=False)]
-                    return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
+                    return model.encode(distinct)
 
                 place, count = cache.find(words.hashes, new_words)
                 first = np.concatenate(([0], np.cumsum(count)))[words.first]
