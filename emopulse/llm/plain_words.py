@@ -27,10 +27,12 @@ WORD_END = "</w>"
 
 # Every ASCII sign but the apostrophe, which begins pieces of its own, and the letters that lower case keeps in Latin-1.
 PLAIN = r"[!-&(-~ß-öø-ÿ]+"
-PIECES = r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+"
+PIECES = r"\n|[a-zß-öø-ÿ]+|[0-9]|[^\na-z0-9ß-öø-ÿ]+"
 
 AT_ONCE = 5000
 """Words given to the library in one call: its results are large."""
+KNOWN_PIECES = 300_000
+"""Pieces held at most; then they are forgotten, which costs time, not results."""
 
 
 class WordEncoder:
@@ -52,10 +54,19 @@ class WordEncoder:
             bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
             settings |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}}
             self.merge = Tokenizer.from_str(json.dumps(settings))
+            self._forget()
+
+    def _forget(self) -> None:
+        # Words are joined by line breaks, which count as a piece without ids.
+        self.known, self.size, self.ids = {"\n": 0}, np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one word after the other, and the number of each."""
-        short = np.array([bool(self.merge and self.plain.fullmatch(w) and not self.special.search(w)) for w in words], bool)
+        short = np.zeros(len(words), bool)
+        if self.merge:
+            short[:] = [m is not None for m in map(self.plain.fullmatch, words)]
+            if self.special.search("\n".join(words)):
+                short &= np.array([m is None for m in map(self.special.search, words)], bool)
         parts = [self._encode_plain([w for w, s in zip(words, short) if s]), self._encode_full([w for w, s in zip(words, short) if not s])]
         ids, count = (np.concatenate(x) for x in zip(*parts))
         # Back to the order of ``words``.
@@ -70,14 +81,18 @@ class WordEncoder:
     def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not words:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        split = [self.pieces.findall(w.lower()) for w in words]
-        pieces = {piece: k for k, piece in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        distinct = list(pieces)
-        ids = np.concatenate([np.array(self.merge.encode(" ".join(distinct[k:k + AT_ONCE]), add_special_tokens=False).ids, np.uint32) for k in range(0, len(distinct), AT_ONCE)])
-        # The last id of a piece, and no other, ends a word of the vocabulary.
-        end = np.flatnonzero(self.ends_piece[ids]) + 1
-        size = np.diff(end, prepend=0)
-        mine = np.array([pieces[piece] for piece in chain.from_iterable(split)], np.int64)
-        before = np.concatenate(([0], np.cumsum(size[mine])))
-        last = np.cumsum(list(map(len, split)))
-        return ids[ranges((end - size)[mine], size[mine])], np.diff(before[last], prepend=0)
+        if len(self.known) > KNOWN_PIECES:
+            self._forget()
+        pieces = self.pieces.findall("\n".join(words).lower() + "\n")
+        new = [piece for piece in dict.fromkeys(pieces) if piece not in self.known]
+        if new:
+            lines = [" ".join(new[k:k + 100]) for k in range(0, len(new), 100)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for k in range(0, len(lines), 50) for e in self.merge.encode_batch_fast(lines[k:k + 50], add_special_tokens=False)])
+            # The last id of a piece, and no other, ends a word of the vocabulary.
+            sizes = np.diff(np.flatnonzero(self.ends_piece[ids]) + 1, prepend=0)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.size, self.ids = np.concatenate((self.size, sizes)), np.concatenate((self.ids, ids))
+        row = np.array([self.known[piece] for piece in pieces], np.int64)
+        start = np.cumsum(self.size) - self.size
+        sizes = self.size[row]
+        return self.ids[ranges(start[row], sizes)], np.diff(np.cumsum(sizes)[row == 0], prepend=0)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -70,14 +69,9 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_workspace(spark, 'token-files')}/tokens"
     write_token_files(table(spark, base_dir, "documents"), vocabulary_path("word_bpe_49k.json"), path, end_id=2)
 
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("token_ids")
-            sums = [zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), ids.value_lengths().cast("int64"), pa.array(sums, "int64")],
-                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_token_files(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    ids = F.col("token_ids")
+    return read_token_files(spark, path, as_bytes=True).select(
+        "doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32"))
 
 
 def byte_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

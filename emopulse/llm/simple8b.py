@@ -26,10 +26,13 @@ def pack(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     end = np.repeat(first[1:], np.diff(first))
     selector, held = np.full(len(codes), len(COUNTS) - 1), np.minimum(COUNTS[-1], end - place)
     for s in range(len(COUNTS) - 2, -1, -1):
-        # The next code that is too wide for this selector.
-        wide = np.minimum.accumulate(np.where(codes >> WIDTHS[s] > 0, place, len(codes))[::-1])[::-1]
-        fits = wide >= np.minimum(place + COUNTS[s], end)
-        selector[fits], held[fits] = s, np.minimum(COUNTS[s], end[fits] - place[fits])
+        # A place where narrower codes fit is one where wider codes, of which a word holds fewer, fit too.
+        wide = np.append(np.flatnonzero(codes >> WIDTHS[s]), len(codes))
+        stop = np.minimum(place + COUNTS[s], end[place])
+        place = place[wide[np.searchsorted(wide, place)] >= stop]
+        if not len(place):
+            break
+        selector[place], held[place] = s, np.minimum(COUNTS[s], end[place] - place)
     starts, steps, at = [], held.tolist(), 0
     while at < len(steps):
         starts.append(at)
@@ -61,5 +64,3 @@ def unpack(words: np.ndarray, first_word: np.ndarray, n_ids: np.ndarray, escaped
             out[place[mine] + k] = (words[mine] >> np.uint64(k * WIDTHS[s])) & np.uint64(2**int(WIDTHS[s]) - 1)
     out[out == ESCAPE] = escaped
     return out
-
-

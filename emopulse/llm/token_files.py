@@ -74,8 +74,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     docs.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, schema).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
-    """The documents in the files at ``path``: ``id_col``, ``start`` (ids of all documents before it) and ``token_ids``."""
+def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", as_bytes: bool = False) -> DataFrame:
+    """The documents in the files at ``path``: ``id_col``, ``start`` (ids of all documents before it) and ``token_ids``.
+
+    ``token_ids`` is an array, or with ``as_bytes`` the ids as little-endian unsigned
+    32-bit integers, which take half the room.
+    """
     files = spark.read.parquet(path)
     sizes = files.select("part", "block", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n).alias("size"))
     # Parts are as few as the partitions that wrote them; blocks are summed inside their part.
@@ -93,9 +97,12 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                 ids = unpack(np.frombuffer(batch.column("words")[row].as_py(), "<u8"), np.array(batch.column("first_word")[row].as_py(), np.int64), n,
                              np.frombuffer(batch.column("escapes")[row].as_py(), "<u4"))
                 first = np.concatenate(([0], np.cumsum(n)))
-                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int64)))
+                if as_bytes:
+                    lists = pa.BinaryArray.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int64)))
                 start = batch.column("start")[row].as_py() + first[:-1]
                 yield pa.RecordBatch.from_arrays([batch.column("ids")[row].values, pa.array(start), lists], [id_col, "start", "token_ids"])
 
-    schema = StructType([StructField(id_col, files.schema["ids"].dataType.elementType), StructField("start", LongType()), StructField("token_ids", ArrayType(LongType(), False))])
+    schema = StructType([StructField(id_col, files.schema["ids"].dataType.elementType), StructField("start", LongType()), StructField("token_ids", BinaryType() if as_bytes else ArrayType(LongType(), False))])
     return files.join(starts, ["part", "block"]).mapInArrow(decode, schema)

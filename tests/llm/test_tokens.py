@@ -80,6 +80,8 @@ def test_token_files_keep_order_and_ids(spark, docs, tmp_path):
         ids = library.encode(text, add_special_tokens=False).ids + [2]
         assert (got[doc_id].start, got[doc_id].token_ids) == (start, ids)
         start += len(ids)
+    packed = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in read_token_files(spark, str(tmp_path / "tokens"), as_bytes=True).collect()}
+    assert packed == {k: r.token_ids for k, r in got.items()}
 
 
 def test_words_equal_the_library_on_both_ways():
