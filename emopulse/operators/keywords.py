@@ -17,7 +17,6 @@ from ..functions.text import clean_hangul, keep_token, keyword_tokens, token_par
 from ..runtime import bounded_rows
 
 MAX_STOPWORDS = 100_000
-MAX_TREND_WORDS = 10_000
 
 
 def stopword_list(stopwords: DataFrame) -> list[str]:
@@ -119,17 +118,24 @@ def corpus_word_frequency(enriched: DataFrame, stopwords: Sequence[str], k: int
     return top.select(rank.cast("int").alias("rank"), "word", F.col("n").cast("bigint"))
 
 
-def monthly_keyword_trend(enriched: DataFrame, top_words: DataFrame, stopwords: Sequence[str]) -> DataFrame:
-    """Monthly counts of the given top words, zero where a word is absent.
+def monthly_word_counts(enriched: DataFrame, stopwords: Sequence[str]) -> DataFrame:
+    """Counts of comment words per month; each month also has one row with a null word, even if it has no words."""
+    parts = F.coalesce(token_parts(F.col("content")), F.array().cast("array<string>"))
+    words = enriched.select("comment_month", F.explode(F.concat(parts, F.array(F.lit(None).cast("string")))).alias("word"))
+    return (words.where(F.col("word").isNull() | keep_token(F.col("word"), stopwords, 2))
+                 .groupBy("comment_month", "word").agg(F.count(F.lit(1)).alias("n")))
 
-    The word list is a top-k result (bounded by k); it is inlined so that only
-    tokens of those words are counted, and each month gets every word.
+
+def monthly_keyword_trend(counts: DataFrame, k: int = 100) -> DataFrame:
+    """Monthly counts of the ``k`` most frequent words of ``monthly_word_counts``, zero where a word is absent.
+
+    The months are listed on the driver; their number is bounded by the calendar.
     """
-    words = [r.word for r in bounded_rows(top_words.select("word"), MAX_TREND_WORDS, "top words")]
-    word_set = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    tokens = explode_tokens(enriched, "content", stopwords, ["comment_month"]).where(F.col("word").isin(*words))
-    counts = tokens.groupBy("comment_month", "word").agg(F.count(F.lit(1)).alias("n"))
-    grid = enriched.select("comment_month").distinct().select("comment_month", F.explode(word_set).alias("word"))
+    months = [r.comment_month for r in counts.where("word is null").select("comment_month").distinct().collect()]
+    month_list = F.array(*[F.lit(m) for m in months]).cast(f"array<{counts.schema['comment_month'].dataType.simpleString()}>")
+    counts = counts.where("word is not null")
+    top = counts.groupBy("word").agg(F.sum("n").alias("total")).orderBy(F.col("total").desc(), "word").limit(k)
+    grid = top.select(F.explode(month_list).alias("comment_month"), "word")
     return (grid.join(counts, ["comment_month", "word"], "left")
                 .select("comment_month", "word", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 

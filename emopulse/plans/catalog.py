@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     # anomalies
     "disgust_zscore_anomalies": news.disgust_zscore_anomalies,
     "section_zscore_anomalies": news.section_zscore_anomalies,
+    "section_anomaly_weeks": news.section_anomaly_weeks,
     "disgust_iforest_anomalies": news.disgust_iforest_anomalies,
     "multi_emotion_iforest": news.multi_emotion_iforest,
     "annotated_disgust_series": news.annotated_disgust_series,

@@ -150,10 +150,9 @@ def corpus_word_frequency(spark: SparkSession, base: str, k: int = 100) -> DataF
 
 
 def monthly_keyword_trend(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
-    enriched = enriched_comments(spark, base)
-    stop = stopwords(spark, base)
-    top = keywords.corpus_word_frequency(enriched, stop, k)
-    return keywords.monthly_keyword_trend(enriched, top, stop)
+    """Monthly counts of the most frequent comment words; comments are tokenized once and the counts written."""
+    counts = keywords.monthly_word_counts(enriched_comments(spark, base), stopwords(spark, base))
+    return keywords.monthly_keyword_trend(write_table(counts, f"{new_workspace(spark, 'monthly_keyword_trend')}/counts"), k)
 
 
 def approx_top_keywords(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
@@ -220,19 +219,20 @@ def weekly_emotion_counts(spark: SparkSession, base: str, min_support: int = ser
     return series.weekly_emotion_counts(section_scored(spark, base), classifier(spark, base), min_support)
 
 
-def politics_ratios(spark: SparkSession, base: str, min_support: int = series.MIN_SUPPORT) -> DataFrame:
-    return series.weekly_emotion_ratios(section_scored(spark, base), classifier(spark, base), min_support)
+def section_ratios(spark: SparkSession, base: str, min_support: int = series.MIN_SUPPORT,
+                   section: str = POLITICS) -> DataFrame:
+    return series.weekly_emotion_ratios(section_scored(spark, base, section=section), classifier(spark, base), min_support)
 
 
 def weekly_emotion_ratios(spark: SparkSession, base: str, min_support: int = series.MIN_SUPPORT) -> DataFrame:
     """Weekly politics emotion ratios, written and read back."""
     out = new_workspace(spark, "weekly_emotion_ratios")
-    return write_table(politics_ratios(spark, base, min_support), f"{out}/ratios")
+    return write_table(section_ratios(spark, base, min_support), f"{out}/ratios")
 
 
 def composite_emotion_series(spark: SparkSession, base: str,
                              emotions: tuple[str, ...] = ("Anger", "Disgust")) -> DataFrame:
-    return series.composite_series(politics_ratios(spark, base), emotions)
+    return series.composite_series(section_ratios(spark, base), emotions)
 
 
 def section_weekly_ratios(spark: SparkSession, base: str, min_support: int = series.MIN_SUPPORT) -> DataFrame:
@@ -247,21 +247,21 @@ def section_zscore_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return flagged.select("section_code", "emotion", "week_start", "ratio", "z", "is_anomaly")
 
 
-def disgust_zscore_anomalies(spark: SparkSession, base: str, ratios: DataFrame | None = None) -> DataFrame:
-    ratios = ratios if ratios is not None else politics_ratios(spark, base)
-    return anomaly.zscore_anomalies(series.emotion_series(ratios, DISGUST)) \
+def disgust_zscore_anomalies(spark: SparkSession, base: str, section: str = POLITICS, emotion: str = DISGUST) -> DataFrame:
+    ratios = section_ratios(spark, base, section=section)
+    return anomaly.zscore_anomalies(series.emotion_series(ratios, emotion)) \
                   .select("week_start", "ratio", "z", "is_anomaly")
 
 
-def disgust_iforest_anomalies(spark: SparkSession, base: str, ratios: DataFrame | None = None) -> DataFrame:
-    ratios = ratios if ratios is not None else politics_ratios(spark, base)
-    return anomaly.iforest_anomalies(series.emotion_series(ratios, DISGUST), ["ratio"]) \
+def disgust_iforest_anomalies(spark: SparkSession, base: str, section: str = POLITICS, emotion: str = DISGUST) -> DataFrame:
+    ratios = section_ratios(spark, base, section=section)
+    return anomaly.iforest_anomalies(series.emotion_series(ratios, emotion), ["ratio"]) \
                   .select("week_start", "ratio", "score", "is_anomaly")
 
 
 def multi_emotion_iforest(spark: SparkSession, base: str,
                           emotions: tuple[str, ...] = ("Anger", DISGUST)) -> DataFrame:
-    feats = series.emotion_features(politics_ratios(spark, base), emotions)
+    feats = series.emotion_features(section_ratios(spark, base), emotions)
     names = [e.lower() for e in emotions]
     return anomaly.iforest_anomalies(feats, names).select("week_start", *names, "score", "is_anomaly")
 
@@ -271,15 +271,20 @@ def comment_outlier_scores(spark: SparkSession, base: str, contamination: float
     return outliers.comment_outlier_scores(vectors(spark, base), contamination=contamination)
 
 
-def annotated_disgust_series(spark: SparkSession, base: str, ratios: DataFrame | None = None) -> DataFrame:
-    ratios = ratios if ratios is not None else politics_ratios(spark, base)
-    z = disgust_zscore_anomalies(spark, base, ratios)
-    forest = disgust_iforest_anomalies(spark, base, ratios)
-    return anomaly.annotated_series(series.emotion_series(ratios, DISGUST), z, forest)
+def annotated_disgust_series(spark: SparkSession, base: str, section: str = POLITICS, emotion: str = DISGUST) -> DataFrame:
+    ratios = write_table(section_ratios(spark, base, section=section), f"{new_workspace(spark, 'annotated_series')}/ratios")
+    return anomaly.detect_anomalies(ratios, emotion)
+
+
+def section_anomaly_weeks(spark: SparkSession, base: str, emotion: str = DISGUST) -> DataFrame:
+    """The weeks in which either detector finds ``emotion`` unusual, for every section judged on its own."""
+    ratios = write_table(section_weekly_ratios(spark, base), f"{new_workspace(spark, 'section_anomaly_weeks')}/ratios")
+    return anomaly.detect_anomalies(ratios, emotion, by=["section_code"]).where("z_anomaly or if_anomaly")
 
 
-def anomaly_week_report(spark: SparkSession, base: str, min_support: int = series.MIN_SUPPORT) -> DataFrame:
-    """Raw exports -> anomalous Disgust weeks in politics with that week's headline keywords.
+def anomaly_week_report(spark: SparkSession, base: str, min_support: int = series.MIN_SUPPORT,
+                        section: str = POLITICS, emotion: str = DISGUST) -> DataFrame:
+    """Raw exports -> weeks with an unusual share of ``emotion`` in ``section``, with their headline keywords.
 
     Each stage is written as a table and the next stage reads it back, so a
     lost executor costs at most one stage, and the cleaned, scored and ratio
@@ -291,14 +296,14 @@ def anomaly_week_report(spark: SparkSession, base: str, min_support: int = serie
     enriched = write_table(enrich.enrich_comments(comments, articles, hot_articles(spark, base)), f"{out}/enriched")
     clf = classifier(spark, base)
     scored = write_table(
-        scoring.score_enriched(enriched, vectors(spark, base), clf, section=POLITICS)
+        scoring.score_enriched(enriched, vectors(spark, base), clf, section=section)
                .select(*scoring.SECTION_SCORED_COLUMNS),
         f"{out}/scored")
     ratios = write_table(series.weekly_emotion_ratios(scored, clf, min_support), f"{out}/ratios")
-    annotated = write_table(annotated_disgust_series(spark, base, ratios), f"{out}/annotated")
-    daily = keywords.daily_headline_keywords(enriched, stopwords(spark, base))
-    flagged = anomaly.anomalous_weeks(annotated)
-    weekly = keywords.weekly_top_keywords(keywords.days_in_weeks(daily, flagged))
+    annotated = write_table(anomaly.detect_anomalies(ratios, emotion), f"{out}/annotated")
+    # Only the flagged weeks' comments need keywords.
+    unusual = keywords.days_in_weeks(enriched, anomaly.anomalous_weeks(annotated))
+    weekly = keywords.weekly_top_keywords(keywords.daily_headline_keywords(unusual, stopwords(spark, base)))
     report = anomaly.anomaly_report(annotated, weekly)
     return write_table(report, f"{out}/report").orderBy("week_start")
 
