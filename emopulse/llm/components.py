@@ -16,17 +16,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours to the smallest of them, first the larger neighbours, then the smaller
     ones, so that every component shrinks to a star in a logarithmic number of passes.
     A node's neighbours are never gathered in one place: their minimum is an aggregate
-    and goes back to them by a join.  Passes are written to the checkpoint folder.
+    and goes back to them by a join.  Passes are written to the checkpoint folder and end
+    as soon as every component is a star.
     """
     a, b = edges.columns
     folder = new_workspace(edges.sparkSession, "components")
     links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct()
-    links, step, before = write_table(links, f"{folder}/0"), 0, None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.hash("node", "component").cast("decimal(20,0)"))).first()
-        if state == before or not state[0]:
-            return links
-        before, step = state, step + 1
+    links, step = write_table(links, f"{folder}/0"), 0
+    while not _are_stars(links):
+        step += 1
         both = links.union(links.select("component", "node"))
         smallest = both.groupBy("node").agg(F.min("component").alias("least")).select("node", F.least("node", "least").alias("least"))
         larger = (both.where("component > node").join(smallest, "node")
@@ -36,3 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smaller = links.join(smallest, "node").select(F.col("component").alias("node"), F.col("least").alias("component"))
         smaller = smaller.union(smallest.select("node", F.col("least").alias("component"))).where("node != component")
         links = write_table(smaller.distinct(), f"{folder}/{step}")
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one component, which is no node itself."""
+    ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("component", F.lit(0), F.lit(1)))
+    unsettled = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1")
+    return unsettled.agg(F.count("*")).first()[0] == 0

@@ -106,8 +106,8 @@ def sketches(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> Data
     return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, set_a long, set_b long, buckets array<long>, marks array<long>")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose full shingle sets share at least ``percent`` of their union."""
+def compare_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``pairs (a, b)`` with ``alike``: whether their full shingle sets share at least ``percent`` of their union."""
     texts = [docs.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,16 +115,16 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent
             left, right = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
             for a, b in text_blocks(left):
                 x, y = shingle_sets(left[a:b], shingle_words), shingle_sets(right[a:b], shingle_words)
-                alike = np.zeros(len(batch), bool)
+                alike = np.zeros(b - a, bool)
                 for i in range(b - a):
                     one, two = x.hashes[x.first[i]:x.first[i + 1]], y.hashes[y.first[i]:y.first[i + 1]]
                     both = np.sort(np.concatenate((one, two)), kind="stable")
                     shared = np.count_nonzero(both[1:] == both[:-1])
-                    alike[a + i] = shared > 0 and 100 * shared >= percent * (len(both) - shared)
-                yield batch.select(["a", "b"]).filter(pa.array(alike))
+                    alike[i] = shared > 0 and 100 * shared >= percent * (len(both) - shared)
+                yield batch.select(["a", "b"]).slice(a, b - a).append_column("alike", pa.array(alike))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
+    return pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, alike boolean")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     waiting = write_table(placed.join(shared.select("bucket"), "bucket"), f"{folder}/waiting-0")
     texts = write_table(docs.join(waiting.select(F.col("member").alias("id")).distinct(), "id"), f"{folder}/texts")
 
-    compared = links = components = None
+    compared = components = None
     turn = 0
     while not waiting.isEmpty():
         # 1, 8, 64, ... hubs in each bucket that is still open: the number of turns grows with the logarithm of its size.
@@ -164,12 +164,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = pairs.select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = write_table(pairs, f"{folder}/pairs-{turn}")
-        found = write_table(similar_pairs(pairs, texts, shingle_words, percent), f"{folder}/links-{turn}")
-        compared = pairs if compared is None else compared.union(pairs)
-        links = found if links is None else links.union(found)
-        if components is None or not found.isEmpty():
-            components = connected_components(links)
+        pairs = write_table(compare_pairs(pairs, texts, shingle_words, percent), f"{folder}/pairs-{turn}")
+        compared = pairs.select("a", "b") if compared is None else compared.union(pairs.select("a", "b"))
+        found = pairs.where("alike").select("a", "b")
+        if components is None:
+            components = connected_components(found)
+        elif not found.isEmpty():
+            components = connected_components(found.union(components))
 
         left = waiting.select("bucket", "member").join(hubs, ["bucket", "member"], "left_anti")
         # A retired hub has met all others of its bucket, so only members that never were hubs can still miss a link.
