@@ -1,11 +1,15 @@
-"""Training passages that copy benchmark items: rare word n-grams as seeds, then local alignment.
+"""Training passages that copy benchmark items: shared word pairs count as seeds, then local alignment.
 
-1. Count in how many documents each item's n-grams occur.
-2. Keep each item's rarest half as seeds.  Rarity is relative to the item, so an item
-   copied into every document still has seeds, while stock phrases start no comparison.
-3. Where a document has a seed, align the item with the words around it
-   (Smith-Waterman: equal words 2, other pairs -1, gaps -1).  The score is the share
-   of what the item scores against itself, so edited copies still score high.
+An item is aligned with a passage by Smith-Waterman (equal words 2, other pairs -1, gaps
+-1).  The score is the share of what the item scores against itself, so edited copies
+still score high.
+
+Only places that can reach the least score ``s`` are aligned, and all of them are.  An
+alignment of an item of ``L`` words with ``m`` equal words and ``e`` edits reaches it if
+``2m - e >= 2sL``.  So at most ``m - sL`` of the ``m - 1`` steps from one equal word to the next
+hold two edits or more, and ``sL - 1`` steps or more hold one at most: there both words stand
+at most two places apart, in the item and in the text.  The alignment covers at most
+``(3 - 2s)L`` words of the text, so these pairs lie close together.
 
 Items are the query set: they are sent to the tasks in blocks of bounded size, each
 block meets all documents, and more items mean more blocks.
@@ -21,49 +25,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from emopulse.llm.wordhash import Words, run_hashes, split_words, text_blocks
+from emopulse.llm.wordhash import Words, mix, split_words, text_blocks
 from emopulse.runtime import ship_by_value
 
 ship_by_value(__name__)
 
-SEED_WORDS = 3
+MIN_WORDS = 3
 MIN_SCORE = 0.5
 BLOCK_CHARS = 8_000_000
 """Characters of benchmark text that are sent to the tasks at once."""
 _FILTER_BITS = 22
+_MAX_HITS = 4_000_000
+"""Hits that are held at once, unless one text alone has more."""
+
+
+def word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of every two words of one text that stand one or two places apart."""
+    end = np.repeat(words.first[1:], np.diff(words.first))
+    at = [np.flatnonzero(np.arange(len(end)) + apart < end) for apart in (1, 2)]
+    hashes = [mix(words.hashes[a] * np.uint64(3) + words.hashes[a + apart]) for apart, a in enumerate(at, 1)]
+    return np.concatenate(hashes), np.concatenate(at)
 
 
 class Seeds:
-    """Word n-grams of the items, sorted by hash, with the item and the word where each stands."""
-
-    def __init__(self, items: Words, n: int):
-        runs = run_hashes(items.hashes, n)
-        owner = np.repeat(np.arange(len(items.first) - 1), np.diff(items.first))[:len(runs)]
-        inside = np.flatnonzero(np.arange(len(runs)) + n <= items.first[owner + 1])
-        order = inside[np.argsort(runs[inside], kind="stable")]
-        self.n, self.hashes, self.item = n, runs[order], owner[order]
-        self.word = order - items.first[self.item]
-        self._index()
-
-    def _index(self) -> None:
+    """Word pairs of the items, sorted by hash, with the word of all items' words where each starts."""
+
+    def __init__(self, items: Words):
+        hashes, word = word_pairs(items)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.word = hashes[order], word[order]
+        self.item = np.repeat(np.arange(len(items.first) - 1), np.diff(items.first))
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def keep(self, chosen: np.ndarray) -> None:
-        self.hashes, self.item, self.word = self.hashes[chosen], self.item[chosen], self.word[chosen]
-        self._index()
-
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, word in the text, and seed of every place where a seed stands."""
-        runs = run_hashes(words.hashes, self.n)
-        at = np.flatnonzero(self.seen[runs >> np.uint64(64 - _FILTER_BITS)])
-        text = np.searchsorted(words.first, at, side="right") - 1
-        whole = at + self.n <= words.first[text + 1]
-        at, text = at[whole], text[whole]
-        low, high = (np.searchsorted(self.hashes, runs[at], side=s) for s in ("left", "right"))
-        count = high - low
-        seed = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-        return np.repeat(text, count), np.repeat(at - words.first[text], count), seed
+    def hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Text, word in the text, and word of the items of every shared pair, for some texts at a time."""
+        pairs, at = word_pairs(words)
+        maybe = np.flatnonzero(self.seen[pairs >> np.uint64(64 - _FILTER_BITS)])
+        maybe = maybe[np.argsort(at[maybe], kind="stable")]
+        pairs, at = pairs[maybe], at[maybe]
+        low, high = (np.searchsorted(self.hashes, pairs, side=s) for s in ("left", "right"))
+        found = np.flatnonzero(high > low)
+        at, low, count = at[found], low[found], (high - low)[found]
+        until = np.concatenate(([0], np.cumsum(count)))
+        bounds = np.searchsorted(at, words.first)
+        start = 0
+        while start < len(bounds) - 1:
+            fits = np.searchsorted(until[bounds], until[bounds[start]] + _MAX_HITS, side="right") - 1
+            stop = max(start + 1, int(fits))
+            part = slice(bounds[start], bounds[stop])
+            n = count[part]
+            seed = np.arange(n.sum()) + np.repeat(low[part] - np.cumsum(n) + n, n)
+            place = np.repeat(at[part], n)
+            text = np.searchsorted(words.first, place, side="right") - 1
+            yield text, place - words.first[text], self.word[seed]
+            start = stop
+
+
+def likely_places(words: Words, items: Words, seeds: Seeds, min_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, item, and first and last word but one of every passage that shares enough pairs with the item."""
+    size = np.diff(items.first)
+    reach = np.ceil((3 - 2 * min_score) * size).astype(np.int64)
+    need = np.maximum(1, np.ceil(min_score * size - 1 - 1e-9))
+    places = [np.empty((0, 3), np.int64)]
+    for text, at, word in seeds.hits(words):
+        # Text and stretch, then the item's word: each word of an item counts once in a stretch.
+        stretches = int(at.max(initial=0)) + 1
+        found = np.unique((text * stretches + at // reach[seeds.item[word]]) * len(seeds.item) + word)
+        where, item = found // len(seeds.item), seeds.item[found % len(seeds.item)]
+        first = np.flatnonzero(np.concatenate(([True], (where[1:] != where[:-1]) | (item[1:] != item[:-1])))[:len(found)])
+        n, where, item = np.diff(np.append(first, len(found))), where[first], item[first]
+        order = np.lexsort((where, item))
+        n, where, item = n[order], where[order], item[order]
+        # An alignment lies in two neighbouring stretches at most.
+        follows = (item[1:] == item[:-1]) & (where[1:] == where[:-1] + 1) & (where[1:] % stretches > 0)
+        both = n + np.append(n[1:] * follows, 0)[:len(n)]
+        enough = both >= need[item]
+        places.append(np.stack([where // stretches, item, where % stretches], axis=1)[enough])
+    text, item, stretch = np.concatenate(places).T
+    low = np.maximum(words.first[text], words.first[text] + (stretch - 1) * reach[item])
+    high = np.minimum(words.first[text + 1], words.first[text] + (stretch + 2) * reach[item])
+    return text, item, low, high
 
 
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -83,22 +125,15 @@ def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.
     return best / (2 * lengths)
 
 
-def score_hits(words: Words, items: Words, seeds: Seeds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, item and best score of each pair of a text and an item that share a seed."""
-    text, at, seed = seeds.hits(words)
-    item = seeds.item[seed]
+def score_places(words: Words, items: Words, seeds: Seeds, min_score: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, item and best score of each pair of a text and an item that may reach ``min_score``."""
+    text, item, low, high = likely_places(words, items, seeds, min_score)
     size = np.diff(items.first)[item]
-    begin = at - seeds.word[seed]  # where the item would start
-    place = np.unique(np.stack([text, item, begin // size], axis=1), axis=0)
-    text, item = place[:, 0], place[:, 1]
-    size = np.diff(items.first)[item]
-    low = np.maximum(words.first[text], words.first[text] + place[:, 2] * size - size // 2)
-    high = np.minimum(words.first[text + 1], words.first[text] + (place[:, 2] + 2) * size + size // 2)
-    scores = np.zeros(len(place))
+    scores = np.zeros(len(text))
     order = np.argsort(size, kind="stable")
     start = 0
     while start < len(order):
-        stop = start + max(1, min(512, 4_000_000 // int(3 * size[order[start]] + 1)))
+        stop = start + max(1, min(512, 4_000_000 // int(6 * size[order[start]] + 1)))
         part = order[start:stop]
         part = part[size[part] <= 2 * size[part[0]]]
         scores[part] = alignment_scores([items.hashes[items.first[i]:items.first[i + 1]] for i in item[part]],
@@ -110,36 +145,16 @@ def score_hits(words: Words, items: Words, seeds: Seeds) -> tuple[np.ndarray, np
     return pairs[:, 0], pairs[:, 1], best
 
 
-def _leaks_of_block(docs: DataFrame, rows: list, schema: StructType, seed_words: int, min_score: float) -> DataFrame:
+def _leaks_of_block(docs: DataFrame, rows: list, schema: StructType, min_score: float) -> DataFrame:
     items = split_words([row.text for row in rows])
-    seeds = Seeds(items, seed_words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds.hashes), np.int64)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for a, b in text_blocks(texts):
-                text, _, seed = seeds.hits(split_words(texts[a:b]))
-                found = np.unique(np.stack([text, seed], axis=1), axis=0)[:, 1]
-                total += np.bincount(found, minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["seed", "n"])
-
-    documents = np.zeros(len(seeds.hashes), np.int64)
-    for seed, n in docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
-        documents[seed] = n
-    rank = np.empty(len(documents), np.int64)
-    order = np.lexsort((seeds.word, documents, seeds.item))
-    first = np.searchsorted(seeds.item[order], np.arange(len(rows) + 1))
-    rank[order] = np.arange(len(order)) - first[seeds.item[order]]
-    seeds.keep(rank < (np.diff(first)[seeds.item] + 1) // 2)
+    seeds = Seeds(items)
     item_ids = pa.array([row.id for row in rows])  # sent with the task, as the seeds are
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in text_blocks(texts):
-                text, item, score = score_hits(split_words(texts[a:b]), items, seeds)
+                text, item, score = score_places(split_words(texts[a:b]), items, seeds, min_score)
                 leaked = score >= min_score
                 if leaked.any():
                     yield pa.RecordBatch.from_arrays(
@@ -150,18 +165,18 @@ def _leaks_of_block(docs: DataFrame, rows: list, schema: StructType, seed_words:
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
-                    item_text_col: str = "text", seed_words: int = SEED_WORDS, min_score: float = MIN_SCORE,
+                    item_text_col: str = "text", min_words: int = MIN_WORDS, min_score: float = MIN_SCORE,
                     block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Documents that hold a copy of a benchmark item: ``id_col``, ``item_id_col`` and the best ``score`` (``min_score`` to 1).
 
     A document has one row for each item that it leaks, and none if it is clean.  Null
-    and blank texts leak nothing.  Items with fewer words than a seed cannot be told
-    from ordinary phrases and are left out.  Repeated rows on either side give
+    and blank texts leak nothing.  Items with fewer than ``min_words`` words cannot
+    be told from ordinary phrases and are left out.  Repeated rows on either side give
     repeated rows; null ids are passed on.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"))
-    items = items.where(F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")) >= seed_words)
+    items = items.where(F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")) >= min_words)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // block_chars)
     schema = StructType([StructField(id_col, docs.schema["id"].dataType), StructField(item_id_col, items.schema["id"].dataType),
@@ -170,5 +185,5 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
         if rows:
-            out = out.union(_leaks_of_block(docs, rows, schema, seed_words, min_score))
+            out = out.union(_leaks_of_block(docs, rows, schema, min_score))
     return out

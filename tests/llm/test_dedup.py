@@ -6,9 +6,10 @@ from itertools import combinations
 import pytest
 
 from emopulse.llm.components import connected_components
-from emopulse.llm.decontamination import benchmark_leaks
+from emopulse.llm.decontamination import alignment_scores, benchmark_leaks
 from emopulse.llm.near_duplicates import near_duplicates
 from emopulse.llm.repeated_spans import remove_repeated_spans
+from emopulse.llm.wordhash import split_words
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -88,3 +89,21 @@ def test_leaks_found_when_edited_and_in_every_document(spark, block_chars):
     assert sorted((r.doc_id, r.item_id) for r in got) == [*((k, 0) for k in range(6)), (10, 1)]
     assert all(r.score == 1 for r in got if r.item_id == 0) and all(0.5 < r.score < 1 for r in got if r.item_id == 1)
     assert benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string, score string"), bench.limit(0)).count() == 0
+
+
+def test_leaks_equal_the_alignment_of_every_item_with_every_document(spark):
+    """Copies with words replaced, dropped and added, made up for the test; every sixth, every third, and one after each word too."""
+    rng = random.Random(9)
+    items = [" ".join(sentences(rng, n)) for n in (1, 2, 4, 4)] + ["of the sea", "he said that it was the end of the day and of the week"]
+    copies = [[w for k, w in enumerate(items[2].split()) for w in edit(k, w)] for edit in (
+        lambda k, w: ["new" if k % 6 == 5 else w], lambda k, w: ["new" if k % 3 == 2 else w], lambda k, w: [w, "new"], lambda k, w: [w] * (k % 4 > 0))]
+    for _ in range(150):
+        share = rng.uniform(0.1, 0.4)
+        copies.append([w for old in rng.choice(items).split() for w in (rng.choice([[], ["new"], [old, "the"]]) if rng.random() < share else [old])])
+    texts = [" ".join([*sentences(rng, rng.randint(0, 9)), *copy, *sentences(rng, rng.randint(0, 9))]) for copy in copies]
+    texts += [f"{t} {items[2]}" for t in texts[:3]]
+    hashes = [[words.hashes[a:b] for a, b in zip(words.first, words.first[1:])] for words in (split_words(items), split_words(texts))]
+    wanted = {(d, i): s for i, item in enumerate(hashes[0]) for d, s in enumerate(alignment_scores([item] * len(texts), hashes[1])) if s >= 0.5}
+    got = benchmark_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in got} == wanted and len(got) == len(wanted)
+    assert {(k, 2) for k in range(4)} <= wanted.keys()
