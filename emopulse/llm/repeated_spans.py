@@ -2,9 +2,11 @@
 
 Sentences end after ``.``, ``!`` or ``?`` before white space, and at line breaks.  From
 every sentence one run starts that takes as many following sentences as it needs for
-``min_words`` words, two at least unless the first alone has twice that many.  A run's hash is that of its words, so layout and
-the case of A-Z do not matter.  Where a run occurs more than once, its first place
-(smallest id, then smallest position) stays and the sentences of every other place go.
+``min_words`` words, two at least unless the first alone has twice that many.  Likewise one
+run ends with every sentence, so that both ends of a repeated passage are covered.  A run's
+hash is that of its words, so layout and the case of A-Z do not matter.  Where a run occurs
+more than once, its first place (smallest id, then smallest position) stays and the
+sentences of every other place go.
 """
 
 from __future__ import annotations
@@ -61,10 +63,15 @@ def sentence_runs(found: Sentences, min_words: int) -> tuple[np.ndarray, np.ndar
     k = np.arange(n)
     after = np.maximum(np.searchsorted(begin, begin[:-1] + min_words), k + 2)
     after = np.where(np.diff(begin) >= 2 * min_words, k + 1, after)
-    run = np.flatnonzero(after <= found.first[owner + 1])
-    hashes = slice_hashes(found.words, begin[run], begin[after[run]])
+    fits = after <= found.first[owner + 1]
+    before = np.minimum(np.searchsorted(begin, begin[1:] - min_words, side="right") - 1, k - 1)
+    before = np.where(np.diff(begin) >= 2 * min_words, k, before)
+    reaches = before >= found.first[owner]
+    # Many runs are the shortest from either end, and count once.
+    run, after = np.divmod(np.unique(np.concatenate([k[fits] * (n + 1) + after[fits], before[reaches] * (n + 1) + k[reaches] + 1])), n + 1)
+    hashes = slice_hashes(found.words, begin[run], begin[after])
     base = found.first[owner[run]]
-    return owner[run], run - base, after[run] - base, hashes.view(np.int64)
+    return owner[run], run - base, after - base, hashes.view(np.int64)
 
 
 def find_runs(docs: DataFrame, min_words: int) -> DataFrame:

@@ -75,6 +75,16 @@ def test_a_passage_repeated_inside_one_text_is_cut_there(spark):
     assert [r.text for r in remove_repeated_spans(docs).collect()] == [passage, passage]
 
 
+@pytest.mark.parametrize("lengths", [(30, 2, 20), (20, 2, 30), (60, 3), (3, 60), (10, 10, 10), (12, 14, 1, 24, 24, 7, 30, 5, 5)])
+def test_both_ends_of_a_repeated_passage_are_cut(spark, lengths):
+    rng = random.Random(10)
+    passage, own = " ".join(sentences(rng, 1, n)[0] for n in lengths), sentences(rng, 4)
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", passage]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_spans(docs).collect()}
+    assert got == {0: texts[0], 1: f"{own[2]} {own[3]}", 2: ""}
+
+
 @pytest.mark.parametrize("block_chars", [8_000_000, 100])
 def test_leaks_found_when_edited_and_in_every_document(spark, block_chars):
     rng = random.Random(7)
