@@ -19,9 +19,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles have four fifths in common."""
-    dropped = near_duplicates(docs, shingle_words=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group whose five-word shingles have four fifths in common: that with the smallest id.
+
+    Rows are numbered first, so those that repeat an id or have none are told apart.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    numbered = write_table(numbered, f"{new_workspace(spark, 'numbered-documents')}/rows")
+    groups = near_duplicates(numbered.select("row", "doc.text"), id_col="row", shingle_words=5, percent=80)
+    ranked = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc.doc_id", "row")
+    kept = (groups.select("row", "component_id").join(numbered.select("row", ranked.alias("rank")), "row")
+            .groupBy("component_id").agg(F.min("rank").alias("first")).select("first.row"))
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Near copies, repeated passages and benchmark leaks, against brute force on small invented rows."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from corpus_pipeline import keep_one_of_near_copies
 from emopulse.llm.components import connected_components
 from emopulse.llm.decontamination import alignment_scores, benchmark_leaks
 from emopulse.llm.near_duplicates import near_duplicates
@@ -57,6 +59,15 @@ def test_near_duplicates_without_rows_or_ids(spark):
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in got) == [(-1, -1, True), (-1, 4, True), (4, 4, True), (4, 4, True)]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(sentences(random.Random(seed), 6)) for seed in (11, 12, 13))
+    rows = [(None, a), (5, f"{a} more"), (1, a), (1, a), (None, b), (None, b), (5, c), (7, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in rows], "doc_id long, text string, row string")
+    got = keep_one_of_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter(map(tuple, got.collect())) == Counter((i, t, "kept") for i, t in [(1, a), (None, b), (5, c), (7, None), (8, "")])
+
+
 def test_repeated_passage_stays_only_in_its_first_place(spark):
     rng = random.Random(5)
     passage, own = " ".join(sentences(rng, 6)), [" ".join(sentences(rng, 4)) for _ in range(3)]
