@@ -7,6 +7,7 @@ so that a task's memory does not depend on how many rows Spark hands it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -22,8 +23,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_SYMBOLS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_POWERS: dict[str, np.ndarray] = {}
+_PRIME = np.uint64(2**31 - 1)
+_BITS = np.uint64(31)
+_POINTS = (1_389_796_501, 736_338_717)
+"""Where the polynomials are evaluated: two points of a prime field, since modulo a power of two some unequal texts always agree."""
+_KEEP = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+"""Masks for the first bytes of a 64-bit word."""
+_LONG = 256
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 class Words(NamedTuple):
@@ -43,30 +50,60 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2**64, kept for later blocks."""
-    if len(_POWERS.get("up", ())) < n:
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.multiply.accumulate(steps)
-    return _POWERS["up"], _POWERS["down"]
+def _fold(x: np.ndarray) -> np.ndarray:
+    """A smaller number with the same remainder by the prime; below twice the prime if ``x`` is below its square."""
+    return (x & _PRIME) + (x >> _BITS)
+
+
+def _powers(point: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of a point and of its inverse in the prime field, kept for later blocks."""
+    known = _POWERS.get(point)
+    if known is None or len(known[0]) < n:
+        known = tuple(np.ones(1, np.uint64) for _ in range(2))
+        for _ in range(max(n - 1, 1).bit_length()):
+            step = len(known[0])
+            known = tuple(np.concatenate((x, x * np.uint64(pow(b, step, int(_PRIME))) % _PRIME)) for x, b in zip(known, (point, pow(point, -1, int(_PRIME)))))
+        _POWERS[point] = known
+    return known
 
 
 def slice_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``symbols[start:end]`` for every slice, from one running sum over all symbols.
+    """Hash of ``symbols[start:end]`` for every slice, from running sums of polynomials over all symbols.
 
-    ``symbols`` are 64-bit values; equal slices have equal hashes wherever they stand.
+    ``symbols`` are 64-bit values, of which 62 bits count; equal slices have equal hashes wherever they stand.
     """
-    up, down = _powers(len(symbols) + 1)
-    sums = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum(symbols * up[:len(symbols)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    out = np.zeros(len(starts), np.uint64)
+    for point, shift in zip(_POINTS, (np.uint64(0), _BITS)):
+        up, down = _powers(point, len(symbols) + 1)
+        sums = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum(_fold(((symbols >> shift) & _PRIME) * up[:len(symbols)]), out=sums[1:])
+        value = _fold(_fold(sums[ends] - sums[starts])) * down[starts]
+        value = _fold(_fold(_fold(value)))
+        out |= np.where(value >= _PRIME, value - _PRIME, value) << shift
+    return mix(out ^ ((ends - starts).astype(np.uint64) << np.uint64(40)))
 
 
 def byte_slice_hashes(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte slice; equal to that of the same bytes anywhere else."""
-    return slice_hashes(_SYMBOLS[joined], starts, ends)
+    """Hash of each byte slice; equal to that of the same bytes anywhere else.
+
+    Slices are mixed in eight bytes at a time, all slices at once, since most are short; the
+    few of over ``_LONG`` bytes are hashed one by one.
+    """
+    data = np.concatenate((joined, np.zeros(8, np.uint8)))
+    words = np.ndarray(len(joined) + 1, "<u8", data, strides=(1,))
+    size = ends - starts
+    hashes = mix(size.astype(np.uint64) + np.uint64(_BASE))
+    left = np.minimum(size, 8)
+    hashes = mix(hashes ^ (words[starts] & _KEEP[left]))
+    more = np.flatnonzero((size > 8) & (size <= _LONG))
+    place, left = starts[more] + 8, size[more] - 8
+    while len(more):
+        hashes[more] = mix(hashes[more] * np.uint64(_BASE) ^ (words[place] & _KEEP[np.minimum(left, 8)]))
+        on = left > 8
+        more, place, left = more[on], place[on] + 8, left[on] - 8
+    for i in np.flatnonzero(size > _LONG).tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(joined[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 def text_blocks(texts: Sequence[str | None], max_chars: int = 1_000_000, max_texts: int = 2_000) -> Iterator[tuple[int, int]]:
@@ -89,7 +126,7 @@ def split_words(texts: Sequence[str | None], fold: bool = True) -> Words:
     space = SPACE[joined]
     before = np.concatenate(([True], space[:-1]))
     starts, ends = np.flatnonzero(before & ~space), np.flatnonzero(space & ~before)
-    hashes = slice_hashes(_SYMBOLS[LOWER[joined] if fold else joined], starts, ends) if len(starts) else np.empty(0, np.uint64)
+    hashes = byte_slice_hashes(LOWER[joined] if fold else joined, starts, ends)
     offsets = np.cumsum([0, *(len(r) + 1 for r in raw)])
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
