@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from emopulse.llm.byte_bpe import Vocabulary, encode_documents, read_ranks, vocabulary_path
 from emopulse.llm.decontamination import benchmark_leaks
 from emopulse.llm.near_duplicates import near_duplicates
+from emopulse.llm.phrases import collocations
 from emopulse.llm.pitman_yor import score_documents
 from emopulse.llm.quality import quality_verdicts
 from emopulse.llm.repeated_spans import remove_repeated_spans
@@ -108,3 +109,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of every document by a language model that learns from nine tenths of them."""
     return score_documents(table(spark, base_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words whose parts attract each other most."""
+    return collocations(table(spark, base_dir, "documents"))
