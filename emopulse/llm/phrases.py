@@ -1,7 +1,7 @@
 """Phrases whose words stand together more often than their parts would suggest, per language.
 
 Texts are split into pieces at punctuation and line breaks, and pieces into words.  They
-are written as blocks of one language with plain separators, a few megabytes each.  In each
+are written as blocks of one language with plain separators, a megabyte or two each.  In each
 block every run of up to ``longest`` words gets a Rabin-Karp fingerprint from running
 polynomial sums; a block sends each distinct fingerprint once, with its count and a pointer
 to one of its places, so a phrase costs the same however common it is.  Fingerprints are
@@ -26,7 +26,7 @@ from emopulse.runtime import new_workspace, ship_by_value, write_table
 
 ship_by_value(__name__)
 
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_500_000
 """Text whose phrases are counted together; it bounds a task's memory."""
 BUCKET_ENTRIES = 500_000
 """Fingerprints of all blocks that are compared at once, on average."""
