@@ -1,7 +1,7 @@
 """Phrases whose words stand together more often than their parts would suggest, per language.
 
 Texts are split into pieces at punctuation and line breaks, and pieces into words.  They
-are written as blocks of one language with plain separators, a megabyte or two each.  In each
+are written as blocks of one language with plain separators, about a megabyte each.  In each
 block every run of up to ``longest`` words gets a Rabin-Karp fingerprint from running
 polynomial sums; a block sends each distinct fingerprint once, with its count and a pointer
 to one of its places, so a phrase costs the same however common it is.  Fingerprints are
@@ -26,7 +26,7 @@ from emopulse.runtime import new_workspace, ship_by_value, write_table
 
 ship_by_value(__name__)
 
-BLOCK_BYTES = 1_500_000
+BLOCK_BYTES = 1_000_000
 """Text whose phrases are counted together; it bounds a task's memory."""
 BUCKET_ENTRIES = 500_000
 """Fingerprints of all blocks that are compared at once, on average."""
@@ -107,7 +107,7 @@ def block_phrases(words: np.ndarray, seed: np.uint64, longest: int) -> tuple[np.
     for n in range(1, longest + 1):
         count = max(0, len(ends) - n + 1)
         # Only the last word of a phrase may end its piece.
-        first.append(np.flatnonzero(pieces[n - 1:n - 1 + count] == pieces[:count]))
+        first.append(np.flatnonzero(pieces[n - 1:n - 1 + count] == pieces[:count]).astype(np.int32))
         last.append(first[-1] + n - 1)
     first, last = np.concatenate(first), np.concatenate(last)
     if not len(first):
@@ -128,7 +128,7 @@ def block_phrases(words: np.ndarray, seed: np.uint64, longest: int) -> tuple[np.
     entry = np.flatnonzero(opens | alone)
     count = np.where(alone[entry], 1, 0)
     count[~alone[entry]] = np.add.reduceat(~alone, np.flatnonzero(opens), dtype=np.int64)
-    return hashes[entry], count, (first * (longest + 1) + last - first + 1)[order[entry]]
+    return hashes[entry], count, first[order[entry]].astype(np.int64) * (longest + 1) + (last - first)[order[entry]] + 1
 
 
 def pack_planes(*columns: np.ndarray) -> bytes:
