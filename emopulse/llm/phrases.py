@@ -33,7 +33,9 @@ BUCKET_ENTRIES = 500_000
 BITS_AT_ONCE = 10
 """Most bits by which one shuffle deals out fingerprints, so that what a block sends to one bucket stays worth a row."""
 
-_FINGERPRINT_BITS = 48
+SPARE_BITS = 12
+"""Bits of a fingerprint beyond those that would number all entries, so that few phrases share one."""
+
 _WORD_END, _PIECE_END = ord(" "), ord("\n")
 _GAP = np.zeros(256, np.uint8)
 _GAP[[0x20, 0x09]] = 1
@@ -54,8 +56,16 @@ def plain_pieces(text: bytes) -> np.ndarray:
     return joined[keep]
 
 
+def squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def write_blocks(docs: DataFrame, path: str) -> DataFrame:
-    """The words of ``docs (lang, text)`` as a table of blocks ``(block, lang, words)``."""
+    """The words of ``docs (lang, text)`` as a table of blocks ``(block, lang, size, words)``, with compressed words of ``size`` bytes."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -65,7 +75,7 @@ def write_blocks(docs: DataFrame, path: str) -> DataFrame:
             for lang in langs:
                 words = plain_pieces(b"\n".join(waiting.pop(lang))).tobytes()
                 del size[lang]
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([words], pa.binary())], ["lang", "words"])
+                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([len(words)]), pa.array([squeeze(words)], pa.binary())], ["lang", "size", "words"])
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -78,8 +88,8 @@ def write_blocks(docs: DataFrame, path: str) -> DataFrame:
                     yield from flush(list(size))
         yield from flush(list(size))
 
-    found = docs.mapInArrow(blocks, "lang string, words binary")
-    return write_table(found.select(F.monotonically_increasing_id().alias("block"), "lang", "words"), path)
+    found = docs.mapInArrow(blocks, "lang string, size long, words binary")
+    return write_table(found.select(F.monotonically_increasing_id().alias("block"), "lang", "size", "words"), path)
 
 
 def equal_slices(joined: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -95,7 +105,7 @@ def equal_slices(joined: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndar
     return same
 
 
-def block_phrases(words: np.ndarray, seed: np.uint64, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def block_phrases(words: np.ndarray, seed: np.uint64, longest: int, print_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprint, count and place of each distinct phrase of a block, by ascending fingerprint.
 
     A place is ``first word * (longest + 1) + number of words``.  All places that one entry counts hold the same text.
@@ -113,7 +123,7 @@ def block_phrases(words: np.ndarray, seed: np.uint64, longest: int) -> tuple[np.
     if not len(first):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     begin, size = starts[first], ends[last] - starts[first]
-    hashes = mix(slice_hashes(words, begin, ends[last]) ^ seed) >> np.uint64(64 - _FINGERPRINT_BITS)
+    hashes = mix(slice_hashes(words, begin, ends[last]) ^ seed) >> np.uint64(64 - print_bits)
     order = np.argsort(hashes, kind="stable")
     hashes = hashes[order]
     opens = np.concatenate(([True], hashes[1:] != hashes[:-1]))
@@ -132,19 +142,19 @@ def block_phrases(words: np.ndarray, seed: np.uint64, longest: int) -> tuple[np.
 
 
 def pack_planes(*columns: np.ndarray) -> bytes:
-    """Numbers as bytes, all first bytes before all second ones: bytes that hardly change then compress away."""
-    return np.ascontiguousarray(np.stack([np.asarray(c).astype("<u8") for c in columns]).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)).tobytes()
+    """Numbers as compressed bytes, all first bytes before all second ones: bytes that hardly change then take no room."""
+    return squeeze(np.ascontiguousarray(np.stack([np.asarray(c).astype("<u8") for c in columns]).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)).tobytes())
 
 
 def unpack_planes(packed: bytes, columns: int) -> np.ndarray:
     """The columns packed by ``pack_planes``."""
-    planes = np.frombuffer(packed, np.uint8).reshape(columns, 8, -1)
+    planes = np.frombuffer(unsqueeze(packed), np.uint8).reshape(columns, 8, -1)
     return planes.transpose(0, 2, 1).copy().view("<u8").reshape(columns, -1)
 
 
-def _deal(prints: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
-    """Buckets by the first ``bits`` bits of ascending fingerprints, with the entries of each."""
-    bucket = (prints >> np.uint64(_FINGERPRINT_BITS - bits)).astype(np.int64)
+def _deal(prints: np.ndarray, shift: int) -> Iterator[tuple[int, slice]]:
+    """Buckets by all but the last ``shift`` bits of ascending fingerprints, with the entries of each."""
+    bucket = (prints >> np.uint64(shift)).astype(np.int64)
     cuts = np.concatenate(([0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)])) if len(bucket) else [0]
     for a, b in zip(cuts[:-1], cuts[1:]):
         yield int(bucket[a]), slice(a, b)
@@ -153,10 +163,10 @@ def _deal(prints: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
 _ENTRIES = "bucket long, block long, body binary"
 
 
-def _entry_rows(block: int, columns: np.ndarray, bits: int) -> pa.RecordBatch:
+def _entry_rows(block: int, columns: np.ndarray, shift: int) -> pa.RecordBatch:
     """Rows of ``_ENTRIES`` for the entries (fingerprint, count, place) of a block."""
     rows = []
-    for bucket, part in _deal(columns[0], bits):
+    for bucket, part in _deal(columns[0], shift):
         prints, counts, places = columns[:, part]
         rows.append((bucket, pack_planes(np.concatenate((prints[:1], np.diff(prints))), counts, places)))
     return pa.RecordBatch.from_arrays(
@@ -173,17 +183,19 @@ def _read_entries(body: bytes) -> np.ndarray:
 def fingerprint_entries(blocks: DataFrame, longest: int, bits: int) -> DataFrame:
     """All blocks' phrases as packed rows ``(bucket, block, body)``, with ``2 ** bits`` buckets."""
 
+    print_bits = min(bits + (BUCKET_ENTRIES - 1).bit_length() + SPARE_BITS, 62)
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, seed, words in zip(batch.column("block").to_pylist(), batch.column("seed").to_pylist(), batch.column("words")):
-                found = block_phrases(np.frombuffer(words.as_buffer(), np.uint8), np.uint64(seed & (2**64 - 1)), longest)
-                yield _entry_rows(block, np.stack([c.astype(np.uint64) for c in found]), min(bits, BITS_AT_ONCE))
+                found = block_phrases(np.frombuffer(unsqueeze(words.as_py()), np.uint8), np.uint64(seed & (2**64 - 1)), longest, print_bits)
+                yield _entry_rows(block, np.stack([c.astype(np.uint64) for c in found]), print_bits - min(bits, BITS_AT_ONCE))
 
     def finer(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, body in zip(batch.column("block").to_pylist(), batch.column("body").to_pylist()):
-                    yield _entry_rows(block, _read_entries(body), width)
+                    yield _entry_rows(block, _read_entries(body), print_bits - width)
 
         return split
 
@@ -213,13 +225,13 @@ def frequent_places(entries: DataFrame, min_count: int) -> DataFrame:
 
 
 def phrase_counts(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
-    """Exact counts ``(lang, phrase, words, count)`` of all phrases that occur ``min_count`` times in their language.
+    """Exact counts ``(lang, phrase, count)`` of all phrases that occur ``min_count`` times in their language.
 
     ``docs`` has the columns ``lang`` and ``text``.  The row of each language without a phrase counts all its words.
     """
     folder = new_workspace(docs.sparkSession, "phrases")
     blocks = write_blocks(docs, f"{folder}/blocks")
-    size = blocks.agg(F.sum(F.length("words"))).first()[0] or 0
+    size = blocks.agg(F.sum("size")).first()[0] or 0
     bits = max(1, math.ceil(math.log2(max(size * longest / 12 / BUCKET_ENTRIES, 1))))
     places = frequent_places(fingerprint_entries(blocks, longest, bits), min_count)
     # What a block gets back is never more than it sent.
@@ -228,7 +240,7 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words, bodies in zip(batch.column("lang").to_pylist(), batch.column("words"), batch.column("bodies").to_pylist()):
-                text = words.as_py()
+                text = unsqueeze(words.as_py())
                 ends = np.flatnonzero(np.isin(np.frombuffer(text, np.uint8), (_WORD_END, _PIECE_END)))
                 place, count = np.concatenate([unpack_planes(b, 2) for b in bodies or []] or [np.zeros((2, 0), np.uint64)], axis=1).astype(np.int64)
                 first, n = np.divmod(place, longest + 1)
@@ -238,12 +250,12 @@ def phrase_counts(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
                     part = [*phrases[k:k + 50_000], *([None] if k + 50_000 > len(phrases) else [])]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(part), pa.string()), pa.array(part, pa.binary()).cast(pa.string(), safe=False),
-                         pa.array(np.append(n, 0)[k:k + len(part)].astype(np.int32)), pa.array(np.append(count, len(ends))[k:k + len(part)])],
-                        ["lang", "phrase", "words", "count"])
+                         pa.array(np.append(count, len(ends))[k:k + len(part)])],
+                        ["lang", "phrase", "count"])
 
     spelled = (blocks.join(places, "block", "left").select("lang", "words", "bodies")
-               .mapInArrow(spell, "lang string, phrase string, words int, count long"))
-    counts = spelled.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(f"phrase is null or count >= {min_count}")
+               .mapInArrow(spell, "lang string, phrase string, count long"))
+    counts = spelled.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(f"phrase is null or count >= {min_count}")
     return write_table(counts, f"{folder}/counts")
 
 
@@ -261,16 +273,15 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     counts = phrase_counts(docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text")), min_count, longest)
     total = counts.where("phrase is null").select("lang", F.col("count").alias("n"))
     known = counts.where("phrase is not null")
-    parts = known.select("lang", "phrase", "count")
-    found = known.where("words > 1").withColumn("word", F.split("phrase", " "))
+    found = known.where("contains(phrase, ' ')").withColumn("word", F.split("phrase", " ")).withColumn("words", F.size("word"))
 
     def joined(begin, size):
         return F.array_join(F.slice("word", begin, size), " ")
 
     cuts = found.select("lang", "phrase", "words", F.col("count").alias("a"), "word", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
     cuts = cuts.select("lang", "phrase", "a", "k", joined(F.lit(1), F.col("k")).alias("left"), joined(F.col("k") + 1, F.col("words") - F.col("k")).alias("right"))
-    cuts = (cuts.join(parts.select("lang", F.col("phrase").alias("left"), F.col("count").alias("l")), ["lang", "left"])
-            .join(parts.select("lang", F.col("phrase").alias("right"), F.col("count").alias("r")), ["lang", "right"]))
+    cuts = (cuts.join(known.select("lang", F.col("phrase").alias("left"), F.col("count").alias("l")), ["lang", "left"])
+            .join(known.select("lang", F.col("phrase").alias("right"), F.col("count").alias("r")), ["lang", "right"]))
     big = {c: f"cast({c} as decimal(16, 0))" for c in "alr"}
     score = F.expr(f"({big['a']} * {big['a']} * 1000000BD) div ({big['l']} * {big['r']})")
     scored = (cuts.withColumn("score", score).groupBy("lang", "phrase", "a")

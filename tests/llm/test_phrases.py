@@ -62,8 +62,8 @@ def test_longer_phrases_and_short_lists(spark, rows):
 
 
 def test_unlike_phrases_with_one_fingerprint_and_many_buckets(spark, rows, monkeypatch):
-    # Eight-bit fingerprints, which every phrase shares with others, dealt out one bit at a time.
-    monkeypatch.setattr(phrases, "_FINGERPRINT_BITS", 8)
+    # Fingerprints of a few bits, which every phrase shares with others, dealt out one bit at a time.
+    monkeypatch.setattr(phrases, "SPARE_BITS", -8)
     monkeypatch.setattr(phrases, "BITS_AT_ONCE", 1)
     monkeypatch.setattr(phrases, "BUCKET_ENTRIES", 5_000)
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 2_000)
