@@ -19,6 +19,7 @@ from emopulse.llm.repeated_spans import remove_repeated_spans
 from emopulse.llm.shards import shard_documents
 from emopulse.llm.token_counts import count_tokens, read_byte_level_tokenizer
 from emopulse.llm.token_files import read_token_files, write_token_files
+from emopulse.llm.toxicity import score_toxicity
 from emopulse.llm.url_rules import judge_urls
 from emopulse.runtime import new_workspace, ship_by_value
 
@@ -114,3 +115,10 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each language's 2000 phrases of two or three words whose parts attract each other most."""
     return collocations(table(spark, base_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that learns from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = score_toxicity(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
