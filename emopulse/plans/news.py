@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import anomaly, enrich, ingest, joins, keywords, outliers, scoring, series
 from ..runtime import checkpoint_root, new_workspace, write_table
-from ..sources.tables import read_table
+from ..sources.files import scan_csv_strings
+from ..sources.tables import ARTICLES_RAW, COMMENTS_RAW, read_table
 
 POLITICS = "100"
 DISGUST = "Disgust"
@@ -89,6 +90,23 @@ def enrich_comments(spark: SparkSession, base: str) -> DataFrame:
     return write_table(enriched_comments(spark, base), f"{out}/enriched")
 
 
+def enrich_csv_exports(spark: SparkSession, articles_path: str, comments_path: str) -> DataFrame:
+    """Enriched comment table from the portal's CSV exports, written and read back.
+
+    Each path names one or many CSV files.  Row numbers are compared as numbers, and ``crawled_at`` keeps the
+    instant that its text and zone offset name.
+    """
+    out = new_workspace(spark, "enrich_csv_exports")
+    raw = []
+    for path, schema in ((articles_path, ARTICLES_RAW), (comments_path, COMMENTS_RAW)):
+        text = scan_csv_strings(spark, path, schema)
+        raw.append(text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    articles, comments = raw
+    hot = joins.hot_keys(comments.select("article_id"), "article_id")
+    enriched = enrich.enrich_comments(ingest.clean_comments(comments), ingest.clean_articles(articles), hot)
+    return write_table(enriched, f"{out}/enriched")
+
+
 def unmatched_comments(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine of cleaned comments that enrichment drops, written and read back."""
     out = new_workspace(spark, "unmatched_comments")

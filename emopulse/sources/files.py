@@ -9,24 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.cleaning import nullify_tokens
+from .csv_export import read_csv_export
 from .tables import LABELED_CORPUS, check_schema
 
 
-def scan_csv_strings(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     multiline: bool = True) -> DataFrame:
+def scan_csv_strings(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV export with a header, every column as text, null tokens as nulls.
 
-    Quoted fields may hold newlines (``multiLine``; such files cannot be split,
-    so parallelism is one task per file - repartition before heavy work).
-    With ``schema`` - all string columns - the header must provide its columns.
+    Large files are split although quoted values may hold line breaks (see ``csv_export``).
+    With ``schema`` the header must provide its columns, in any order.
     """
-    reader = (spark.read.option("header", True).option("multiLine", multiline)
-                   .option("escape", '"').option("inferSchema", False).option("mode", "FAILFAST"))
-    df = reader.csv(path)
-    if schema is not None:
-        check_schema(df.schema, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]), path)
-        df = df.select(*[f.name for f in schema.fields])
-    return nullify_tokens(df)
+    return nullify_tokens(read_csv_export(spark, path, None if schema is None else schema.fieldNames()))
 
 
 def scan_labeled_splits(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
