@@ -23,8 +23,7 @@ WEIGHT_UNIT = 840
 MIN_SUPPORT = 50
 
 
-def weekly_aggregates(scored: DataFrame, clf: Classifier, by: Sequence[str] = (),
-                      week: str = "comment_week") -> DataFrame:
+def emotion_aggregates(scored: DataFrame, clf: Classifier, by: Sequence[str]) -> DataFrame:
     """Support, per-class counts ``n_<i>`` and integer weights ``w_<i>`` per group.
 
     Emotional comments are counted with conditional sums rather than a filter:
@@ -34,14 +33,20 @@ def weekly_aggregates(scored: DataFrame, clf: Classifier, by: Sequence[str] = ()
     """
     flags = [F.array_contains(F.col("pred_labels"), ko) for ko in clf.names_ko]
     k = sum((F.when(f, 1).otherwise(0) for f in flags[1:]), F.when(flags[0], 1).otherwise(0))
-    rows = scored.select(*by, F.col(week).alias("week_start"), k.alias("_k"),
+    rows = scored.select(*by, k.alias("_k"),
                          *[f.alias(f"_has_{i}") for i, f in enumerate(flags)])
     aggs = [F.sum(F.when(F.col("_k") > 0, 1).otherwise(0)).alias("support")]
     for i in range(len(flags)):
         has = F.col(f"_has_{i}")
         aggs.append(F.sum(F.when(has, 1).otherwise(0)).alias(f"n_{i}"))
         aggs.append(F.sum(F.when(has, F.lit(WEIGHT_UNIT) / F.col("_k")).otherwise(0).cast("bigint")).alias(f"w_{i}"))
-    return rows.groupBy(*by, "week_start").agg(*aggs).where(F.col("support") > 0)
+    return rows.groupBy(*by).agg(*aggs).where(F.col("support") > 0)
+
+
+def weekly_aggregates(scored: DataFrame, clf: Classifier, by: Sequence[str] = (),
+                      week: str = "comment_week") -> DataFrame:
+    """The aggregates of each week, per ``by`` group."""
+    return emotion_aggregates(scored.withColumn("week_start", F.col(week)), clf, [*by, "week_start"])
 
 
 def weekly_emotion_counts(scored: DataFrame, clf: Classifier, min_support: int = MIN_SUPPORT) -> DataFrame:

@@ -3,9 +3,8 @@
 The model is a linear layer with eight independent sigmoids over a vector of
 ``dim`` values.  Each optimisation step is one Spark job: every partition of
 the step's batch computes its partial sums of the binary cross-entropy
-gradient with one Arrow-batched matrix product, and the driver adds the
-per-partition rows (one small row per partition) and applies the AdamW
-update to the few hundred weights.  The weights change every step, so they
+gradient with one Arrow-batched matrix product, Spark adds them up, and the
+driver gets one row and applies the AdamW update to the few hundred weights.  The weights change every step, so they
 travel in the task closure rather than as literals in generated code, which
 would force a fresh compilation per step.
 
@@ -118,15 +117,22 @@ def _partial_sums(w: np.ndarray, b: np.ndarray, with_grad: bool, t: float):
 
 
 def _sum_partials(rows: DataFrame, w: np.ndarray, b: np.ndarray, with_grad: bool, t: float) -> dict:
-    """Sum the per-partition partials; there is one small row per partition."""
+    """Sum the per-partition partials in one task, batch by batch; the driver gets one row."""
     n_classes, dim = w.shape
-    parts = rows.mapInPandas(_partial_sums(w, b, with_grad, t), _PARTIAL_SCHEMA).collect()
-    grad = np.zeros((n_classes, dim + 1))
-    out = {"n": 0, "loss": 0.0, "tp": 0, "fp": 0, "fn": 0}
-    for r in parts:
-        for k in out:
-            out[k] += r[k]
-        grad += np.asarray(r["grad"]).reshape(n_classes, dim + 1)
+    names = ("n", "loss", "tp", "fp", "fn")
+
+    def add(batches):
+        total, grad = dict.fromkeys(names, 0), np.zeros(n_classes * (dim + 1))
+        for pdf in batches:
+            for k in names:
+                total[k] += pdf[k].sum()
+            grad += np.sum(pdf["grad"].to_list(), axis=0) if len(pdf) else 0.0
+        yield pd.DataFrame({**{k: [v] for k, v in total.items()}, "grad": [grad.tolist()]})
+
+    parts = rows.mapInPandas(_partial_sums(w, b, with_grad, t), _PARTIAL_SCHEMA)
+    row, = parts.repartition(1).mapInPandas(add, _PARTIAL_SCHEMA).collect()
+    out = {k: row[k] for k in names}
+    grad = np.array(row.grad).reshape(n_classes, dim + 1)
     out["grad_w"], out["grad_b"] = grad[:, :dim], grad[:, dim]
     return out
 

@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "approx_top_keywords": news.approx_top_keywords,
     # scoring and weekly series
     "score_emotions": news.score_emotions,
+    "score_comment_texts": news.score_comment_texts,
     "score_section_comments": news.score_section_comments,
     "binarize_predictions": news.binarize_predictions,
     "predict_emotions": news.predict_emotions,
@@ -41,6 +42,7 @@ JOBS: dict[str, Job] = {
     "weekly_emotion_ratios": news.weekly_emotion_ratios,
     "composite_emotion_series": news.composite_emotion_series,
     "section_weekly_ratios": news.section_weekly_ratios,
+    "headline_word_emotions": news.headline_word_emotions,
     "emotion_vote_profile": news.emotion_vote_profile,
     # anomalies
     "disgust_zscore_anomalies": news.disgust_zscore_anomalies,
@@ -50,6 +52,7 @@ JOBS: dict[str, Job] = {
     "multi_emotion_iforest": news.multi_emotion_iforest,
     "annotated_disgust_series": news.annotated_disgust_series,
     "comment_outlier_scores": news.comment_outlier_scores,
+    "section_anomaly_report": news.section_anomaly_report,
     "anomaly_week_report": news.anomaly_week_report,
     # labelled corpus
     "load_labeled_corpus": corpus.load_labeled_corpus,
@@ -79,6 +82,8 @@ JOBS: dict[str, Job] = {
     "evaluate_test_split": corpus.evaluate_test_split,
     "assign_training_batches": corpus.assign_training_batches,
     "train_coarse_emotion_head": corpus.train_coarse_emotion_head,
+    "retrain_and_compare_head": corpus.retrain_and_compare_head,
+    "tune_class_thresholds": corpus.tune_class_thresholds,
     # streaming and incremental
     "merge_article_dimension": streams.merge_article_dimension,
     "stream_ingest_comments": streams.stream_ingest_comments,

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
-from ..functions.scoring import read_head
+from ..functions.scoring import read_head, score_frame
 from ..operators import corpus as C
 from ..operators import evaluation as E
 from ..operators import taxonomy as X
+from ..operators import thresholds as TH
 from ..operators import training as TR
 from ..runtime import new_workspace, write_table
-from ..sources.model_store import load_head, save_head
+from ..sources.model_store import load_head, publish_head, save_head
 from ..sources.tables import read_table
 
 
@@ -172,10 +173,9 @@ def assign_training_batches(spark: SparkSession, base: str, epochs: int = 3, bat
     return TR.assign_batches(train, epochs, batch_size, seed)
 
 
-def train_coarse_emotion_head(spark: SparkSession, base: str, epochs: int = 3, lr: float = 0.05,
-                              batches_per_epoch: int = 8, seed: int = 42) -> DataFrame:
-    """Per-epoch history of training the head; the best epoch's weights are written as a model table."""
-    out = new_workspace(spark, "train_coarse_emotion_head")
+def _train(spark: SparkSession, base: str, out: str, epochs: int = 3, lr: float = 0.05,
+           batches_per_epoch: int = 8, seed: int = 42) -> tuple[list[dict], DataFrame]:
+    """History of each epoch, and the best epoch's head."""
     rows = X.multi_hot_targets(coarse_corpus(spark, base)).join(_vectors(spark, base), "ID", "inner")
     n_classes = len(L.class_names(read_table(spark, base, "emotion_classes")))
     result = TR.train_head(rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation"),
@@ -184,8 +184,56 @@ def train_coarse_emotion_head(spark: SparkSession, base: str, epochs: int = 3, l
     model = spark.createDataFrame(
         [(c, [float(x) for x in result.weights[c]], float(result.bias[c])) for c in range(n_classes)],
         "class_id int, weights array<double>, bias double")
+    return result.history, model
+
+
+def train_coarse_emotion_head(spark: SparkSession, base: str, epochs: int = 3, lr: float = 0.05,
+                              batches_per_epoch: int = 8, seed: int = 42) -> DataFrame:
+    """Per-epoch history of training the head; the best epoch's weights are written as a model table."""
+    out = new_workspace(spark, "train_coarse_emotion_head")
+    history, model = _train(spark, base, out, epochs, lr, batches_per_epoch, seed)
     save_head(model, f"{out}/model")
     return spark.createDataFrame(
         [(h["epoch"], float(h["train_loss"]), float(h["val_loss"]), float(h["val_micro_f1"]), h["is_best"])
-         for h in result.history],
+         for h in history],
         "epoch int, train_loss double, val_loss double, val_micro_f1 double, is_best boolean")
+
+
+def retrain_and_compare_head(spark: SparkSession, base: str, models: str | None = None) -> DataFrame:
+    """Train a new head, compare it with the released one, and make the better one the current model.
+
+    The lower loss on the validation split decides, the released head winning a tie; the other metrics come from the test
+    split, which nothing is learned from.  The model is published in the folder ``models``, by default one of this run
+    (see ``sources.model_store``).
+    """
+    out = new_workspace(spark, "retrain_and_compare_head")
+    released = read_table(spark, base, "emotion_head")
+    heads = {"released": released, "retrained": _train(spark, base, out)[1]}
+    rows = write_table(coarse_corpus(spark, base).join(_vectors(spark, base), "ID").where("split != 'train'"), f"{out}/held_out")
+    results = []
+    for name, table in heads.items():
+        head = read_head(table)
+        scored = score_frame(rows, head, ["split", "coarse_labels"], with_logits=True)
+        loss = E.bce_per_split(scored.where("split = 'validation'"), head).first()
+        metrics = E.headline_metrics(E.classification_sums(scored.where("split = 'test'"), head), len(head.class_ids)).first()
+        results.append((name, loss.bce if loss else 0.0, *metrics[:5]))
+    best = min(results, key=lambda r: r[1])[0]
+    publish_head(heads[best], models or f"{out}/models")
+    return spark.createDataFrame([(*r, r[0] == best) for r in results], "model string, val_loss double, n_test bigint, hamming double, "
+                                 "jaccard double, micro_f1 double, macro_f1 double, is_best boolean")
+
+
+def tune_class_thresholds(spark: SparkSession, base: str, default: float = 0.5) -> DataFrame:
+    """Each class's best threshold on the validation split, and its F1 on the test split there and at ``default``."""
+    out = new_workspace(spark, "tune_class_thresholds")
+    head = read_head(read_table(spark, base, "emotion_head"))
+    names = L.class_names(read_table(spark, base, "emotion_classes"))
+    rows = write_table(E.with_vectors(coarse_corpus(spark, base), _vectors(spark, base), head).select("split", "coarse_labels", "pred_probs"), f"{out}/scored")
+    tuned = {r.class_id: r for r in TH.best_thresholds(rows.where("split = 'validation'"), head, out).collect()}
+    test = rows.where("split = 'test'")
+    at_default = {r.class_id: r.f1 for r in TH.f1_at(test, head, dict.fromkeys(head.class_ids, default)).collect()}
+    chosen = {c: tuned[c].threshold if c in tuned else default for c in head.class_ids}
+    at_chosen = {r.class_id: r.f1 for r in TH.f1_at(test, head, chosen).collect()}
+    return spark.createDataFrame(
+        [(c, names[c], chosen[c], tuned[c].val_f1 if c in tuned else 0.0, at_chosen[c], at_default[c]) for c in head.class_ids],
+        "class_id int, class_name string, threshold float, val_f1 double, test_f1 double, test_f1_default double")

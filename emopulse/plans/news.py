@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomaly, enrich, ingest, joins, keywords, outliers, scoring, series
+from ..operators import anomaly, enrich, ingest, joins, keywords, outliers, scoring, series, word_emotions, word_vectors
+from ..functions.scoring import score_frame, threshold_labels
 from ..runtime import checkpoint_root, new_workspace, write_table
 from ..sources.files import scan_csv_strings
 from ..sources.tables import ARTICLES_RAW, COMMENTS_RAW, read_table
@@ -183,6 +186,28 @@ def score_emotions(spark: SparkSession, base: str) -> DataFrame:
     return scoring.score_emotions(raw_comments(spark, base), vectors(spark, base), classifier(spark, base))
 
 
+def score_comment_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Emotions of every cleaned comment from its text alone: word vectors, their mean, the released head.
+
+    The vectors and the scored comments are written as tables; the latter is returned.
+    """
+    out = new_workspace(spark, "score_comment_texts")
+    clf = classifier(spark, base)
+    texts = cleaned_comments(spark, base).select("comment_row", "content")
+    encoded = write_table(word_vectors.mean_word_vectors(texts, read_table(spark, base, "word_vectors"), clf.head.dim), f"{out}/vectors")
+    scored = score_frame(encoded.withColumn("vec", F.col("cls_vec")), clf.head, ["comment_row", "cls_vec"], vec="vec")
+    labels = threshold_labels(F.col("pred_probs"), clf.names_ko, scoring.BULK_THRESHOLD)
+    scored = scored.select("comment_row", F.col("cls_vec").cast("array<float>"), "pred_probs", labels.alias("pred_labels"))
+    return write_table(scored, f"{out}/scored")
+
+
+def headline_word_emotions(spark: SparkSession, base: str, min_comments: int = 50) -> DataFrame:
+    """For every headline word with enough emotional comments, the share of each emotion and its lift over the average."""
+    clf = classifier(spark, base)
+    scored = scoring.score_enriched(enriched_comments(spark, base), vectors(spark, base), clf)
+    return word_emotions.headline_word_emotions(scored, clf, read_table(spark, base, "keyword_stopwords"), min_comments)
+
+
 def score_section_comments(spark: SparkSession, base: str, section: str = POLITICS) -> DataFrame:
     """Scored comments of one section, written and read back."""
     out = new_workspace(spark, "score_section_comments")
@@ -326,6 +351,35 @@ def anomaly_week_report(spark: SparkSession, base: str, min_support: int = serie
     return write_table(report, f"{out}/report").orderBy("week_start")
 
 
+def section_anomaly_report(spark: SparkSession, base: str, sections: Sequence[str] | None = None,
+                           emotions: Sequence[str] = ("Anger", DISGUST)) -> DataFrame:
+    """Raw exports -> the weeks in which the chosen emotions are unusual in a section, with that week's headline keywords.
+
+    ``sections`` are all by default.  The z-score test judges the sum of the emotions' ratios, the isolation forest each
+    ratio as a feature; either sees one section's weeks alone.  Enriched comments, ratios and the report are written as tables.
+    """
+    out = new_workspace(spark, "section_anomaly_report")
+    enriched = write_table(enriched_comments(spark, base), f"{out}/enriched")
+    clf = classifier(spark, base)
+    chosen = enriched if sections is None else enriched.where(F.col("section_code").isin(*sections))
+    scored = scoring.score_enriched(chosen, vectors(spark, base), clf)
+    by = ["section_code"]
+    ratios = write_table(series.weekly_emotion_ratios(scored, clf, by=by), f"{out}/ratios")
+    total = series.composite_series(ratios, emotions, by)
+    features = series.emotion_features(ratios, emotions, by)
+    flags = anomaly.annotated_series(total, anomaly.zscore_anomalies(total, "value", by),
+                                     anomaly.iforest_anomalies(features, [e.lower() for e in emotions], by), "value", by)
+    flagged = write_table(flags.where("z_anomaly or if_anomaly"), f"{out}/flagged")
+    # Only the flagged weeks' comments need keywords.
+    daily = keywords.daily_headline_keywords(keywords.days_in_weeks(enriched, flagged), stopwords(spark, base))
+    words = (keywords.weekly_top_keywords(daily).groupBy("week_start")
+             .agg(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("keywords")))
+    report = flagged.join(words, "week_start", "left").select(
+        "section_code", "week_start", F.col("ratio").alias("value"), "z_anomaly", "if_anomaly",
+        F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"))
+    return write_table(report, f"{out}/report")
+
+
 def emotion_vote_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per section and emotion: labelled comments and their mean up- and down-votes.
 

@@ -68,6 +68,11 @@ EMOTION_HEAD = T.StructType([
 
 KEYWORD_STOPWORDS = T.StructType([T.StructField("word", T.StringType())])
 
+WORD_VECTORS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("vec", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "news_articles": ARTICLES_RAW,
     "news_comments": COMMENTS_RAW,
@@ -78,6 +83,7 @@ SCHEMAS = {
     "emotion_classes": EMOTION_CLASSES,
     "emotion_head": EMOTION_HEAD,
     "keyword_stopwords": KEYWORD_STOPWORDS,
+    "word_vectors": WORD_VECTORS,
 }
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "news_articles", "news_comments", "comment_vectors", "labeled_comments", "labeled_vectors",
-    "fine_labels", "emotion_classes", "emotion_head", "keyword_stopwords",
+    "fine_labels", "emotion_classes", "emotion_head", "keyword_stopwords", "word_vectors",
 ]
 
 

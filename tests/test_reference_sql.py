@@ -28,7 +28,7 @@ ODD_JOBS = [
     "score_section_comments", "article_daily_emotion_counts", "emotion_vote_profile", "section_weekly_ratios",
     "keyword_digest", "monthly_keyword_trend", "taxonomy_summary", "cardinality_shift", "remap_preview",
     "merge_article_dimension", "stream_ingest_comments", "stream_score_comments", "stream_daily_keywords",
-    "weekly_keyword_shift",
+    "weekly_keyword_shift", "score_comment_texts", "headline_word_emotions", "tune_class_thresholds",
 ]
 
 
