@@ -7,12 +7,11 @@
 2. Texts with equal sets are one class, which goes on as a single member.
 3. Each band of ``rows`` bins names a bucket.  Two sets of similarity ``s`` share at
    least one bucket with probability ``1 - (1 - s**rows)**bands``.
-4. A bucket's smallest member is its hub; only pairs of a member and a hub are
-   compared, on their full sets.  A bucket whose members are then still in different
-   components gives up its hub and elects the next, until nothing is left to compare.
-   So no link between members of a bucket is lost, and the pairs of a bucket that
-   belongs together grow with its size, not with its square.  From the second turn on,
-   small bitmaps of the sets rule out pairs that cannot be similar enough.
+4. A bucket's smallest member is its hub; each other member is compared with the hub alone,
+   on their full sets, so candidates form stars and grow with a bucket's size, not with its square.
+5. Most buckets then lie in one component.  Members of those that do not may still miss a link to
+   each other.  Two sets that are similar enough share one of the rarest shingles of either, and a text has
+   few that others of these members share; only members that meet in one are compared.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emopulse.llm.components import connected_components
@@ -81,14 +80,14 @@ def can_be_similar(percent: int) -> Column:
 
 
 def sketches(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
-    """Per document: size of its shingle set, a 128-bit key of the set, one bucket for each band, and the set's bitmap."""
+    """Per row of ``docs (id, text_key, text)``: size of its shingle set, a 128-bit key of the set, one bucket for each band, and the set's bitmap."""
     donors = docs.sparkSession.sparkContext.broadcast(donor_order(bands * rows))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
         salts = mix(np.arange(1, bands + 1, dtype=np.uint64) << np.uint64(32))
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column("text").to_pylist()
             for a, b in text_blocks(texts):
                 sets = shingle_sets(texts[a:b], shingle_words)
                 n = np.diff(sets.first)
@@ -99,16 +98,16 @@ def sketches(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> Data
                 lists = [pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * width), pa.array(values.ravel().view(np.int64)))
                          for width, values in ((bands, buckets), (MARKS, bitmaps(sets.hashes, sets.first)))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(n), *map(pa.array, keys), *lists],
-                    ["id", "n_shingles", "set_a", "set_b", "buckets", "marks"])
+                    [*batch.select(["id", "text_key"]).slice(a, b - a).columns, pa.array(n), *map(pa.array, keys), *lists],
+                    ["id", "text_key", "n_shingles", "set_a", "set_b", "buckets", "marks"])
 
-    kind = docs.schema[0].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, set_a long, set_b long, buckets array<long>, marks array<long>")
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(sketch, f"id {kind}, text_key long, n_shingles long, set_a long, set_b long, buckets array<long>, marks array<long>")
 
 
-def compare_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def compare_pairs(pairs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``pairs (a, b)`` with ``alike``: whether their full shingle sets share at least ``percent`` of their union."""
-    texts = [docs.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
+    texts = [members.select(F.col("member").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +122,34 @@ def compare_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent
                     alike[i] = shared > 0 and 100 * shared >= percent * (len(both) - shared)
                 yield batch.select(["a", "b"]).slice(a, b - a).append_column("alike", pa.array(alike))
 
-    kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, alike boolean")
+    return pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, alike boolean")
+
+
+def rare_shingle_pairs(members: DataFrame, folder: str, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``members (member, component, n_shingles, marks, text)`` in different components that may reach ``percent``.
+
+    A set that shares ``percent`` of the union with another holds at least that share of its own shingles in common with it, so one of
+    its rarest ones, as many as the rest and one more, is common to both.  Shingles that no other member has cannot be it, though they are the rarest.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for a, b in text_blocks(texts):
+                sets = shingle_sets(texts[a:b], shingle_words)
+                member = np.repeat(batch.column("member").to_numpy()[a:b], np.diff(sets.first))
+                yield pa.RecordBatch.from_arrays([pa.array(member), pa.array(sets.hashes.view(np.int64))], ["member", "shingle"])
+
+    found = write_table(members.select("member", "text").mapInArrow(shingles, "member long, shingle long"), f"{folder}/shingles")
+    common = found.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    of_member = Window.partitionBy("member")
+    ranked = found.join(common, "shingle").select(
+        "member", "shingle", F.count("*").over(of_member).alias("n_common"), F.row_number().over(of_member.orderBy("holders", "shingle")).alias("place"))
+    telling = ranked.join(members.drop("text"), "member").where(f"place <= n_common - ceil(n_shingles * {percent} / 100) + 1")
+    telling = write_table(telling.drop("n_common", "place"), f"{folder}/telling")
+    meet = F.expr("x.shingle = y.shingle and x.member < y.member and x.component != y.component")
+    pairs = telling.alias("x").join(telling.alias("y"), meet & can_be_similar(percent))
+    return pairs.select(F.col("x.member").alias("a"), F.col("y.member").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -135,57 +160,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` (smallest id of the group) and ``kept`` (true for the row that
     has that id).  A null, empty or blank text has an empty set and is linked with
     nothing.  A text shorter than a shingle has its whole sequence as its only one.
-    Rows that repeat an id count as one document with several texts.  A null id can
+    Each row is judged by its own text, also if it repeats an id.  A null id can
     belong to a group but never names it; a group of null ids alone has a null name
     and each of its rows is kept.  Other columns are not looked at.
     """
     folder = new_workspace(docs.sparkSession, "near-duplicates")
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     sketch = write_table(sketches(docs, shingle_words, bands, rows), f"{folder}/sketches")
 
     classes = (sketch.where("n_shingles > 0").groupBy("set_a", "set_b")
-               .agg(F.min("id").alias("member"), F.first(F.struct("n_shingles", "buckets", "marks")).alias("sketch")))
-    placed = classes.where("member is not null").select("member", F.explode("sketch.buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low < high")
-    waiting = write_table(placed.join(shared.select("bucket"), "bucket"), f"{folder}/waiting-0")
-    texts = write_table(docs.join(waiting.select(F.col("member").alias("id")).distinct(), "id"), f"{folder}/texts")
-
-    compared = components = None
-    turn = 0
-    while not waiting.isEmpty():
-        # 1, 8, 64, ... hubs in each bucket that is still open: the number of turns grows with the logarithm of its size.
-        seat = F.pmod(F.xxhash64("member"), F.lit(8 ** min(turn, 20)))
-        hubs = waiting.groupBy("bucket", seat.alias("seat")).agg(F.min("member").alias("member")).select("bucket", "member")
-        if components is None:
-            pairs = waiting.alias("x").join(hubs.alias("y"), F.expr("x.bucket = y.bucket and x.member != y.member"))
-        else:
-            others = F.expr("x.bucket = y.bucket and x.component != y.component")
-            pairs = waiting.alias("x").join(waiting.join(hubs, ["bucket", "member"]).alias("y"), others & can_be_similar(percent))
-        pairs = pairs.select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = write_table(compare_pairs(pairs, texts, shingle_words, percent), f"{folder}/pairs-{turn}")
-        compared = pairs.select("a", "b") if compared is None else compared.union(pairs.select("a", "b"))
-        found = pairs.where("alike").select("a", "b")
-        if components is None:
-            components = connected_components(found)
-        elif not found.isEmpty():
-            components = connected_components(found.union(components))
-
-        left = waiting.select("bucket", "member").join(hubs, ["bucket", "member"], "left_anti")
-        # A retired hub has met all others of its bucket, so only members that never were hubs can still miss a link.
-        left = (left.join(components.withColumnRenamed("node", "member"), "member", "left")
-                .select("bucket", "member", F.coalesce("component", "member").alias("component")))
-        still = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        turn += 1
-        sizes = classes.select("member", "sketch.n_shingles", "sketch.marks")
-        waiting = write_table(left.join(still.select("bucket"), "bucket").join(sizes, "member"), f"{folder}/waiting-{turn}")
-
-    named = classes.select("set_a", "set_b", "member")
-    if components is not None:
-        named = named.join(components.withColumnRenamed("node", "member"), "member", "left")
-        named = named.withColumn("member", F.coalesce("component", "member")).drop("component")
-    out = sketch.drop("buckets", "marks").join(named, ["set_a", "set_b"], "left")
-    component = F.coalesce("member", "id")
+               .agg(F.min(F.struct("id", "text_key")).alias("first"), F.min("id").alias("name"), F.first(F.struct("n_shingles", "buckets", "marks")).alias("sketch")))
+    classes = write_table(classes.select(F.monotonically_increasing_id().alias("member"), "set_a", "set_b", "first", "name", "sketch.*"), f"{folder}/classes")
+    placed = classes.select("member", F.explode("buckets").alias("bucket"))
+    hubs = placed.groupBy("bucket").agg(F.min("member").alias("hub"), F.max("member").alias("last")).where("hub < last").drop("last")
+    stars = write_table(placed.join(hubs, "bucket").where("member != hub"), f"{folder}/stars")
+    pairs = stars.select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct()
+
+    used = stars.select("member").union(stars.select("hub")).distinct().join(classes.select("member", "first"), "member")
+    used = used.select("member", F.col("first.id").alias("known_id"), F.col("first.text_key").alias("text_key"))
+    texts = docs.join(used, (docs["text_key"] == used["text_key"]) & docs["id"].eqNullSafe(used["known_id"])).select("member", "text").dropDuplicates(["member"])
+    texts = write_table(texts, f"{folder}/texts")
+    compared = write_table(compare_pairs(pairs, texts, shingle_words, percent), f"{folder}/compared")
+    components = connected_components(compared.where("alike").select("a", "b")).withColumnRenamed("node", "member")
+
+    # Each member but the hub has met the hub alone, so those in different components can still miss a link.
+    left = stars.join(components, "member", "left").select("bucket", "member", F.coalesce("component", "member").alias("component"))
+    still = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ = left.join(still.select("bucket"), "bucket").select("member", "component").distinct()
+    open_ = write_table(open_.join(classes.select("member", "n_shingles", "marks"), "member").join(texts, "member"), f"{folder}/open")
+    missed = compare_pairs(rare_shingle_pairs(open_, folder, shingle_words, percent), texts, shingle_words, percent).where("alike")
+    ends = [open_.select(F.col("member").alias(side), F.col("component").alias(f"{side}_component")) for side in "ab"]
+    missed = missed.join(ends[0], "a").join(ends[1], "b").select("a_component", "b_component")
+    merged = connected_components(missed).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+
+    grouped = (classes.select("set_a", "set_b", "member", "name").join(components, "member", "left").withColumn("component", F.coalesce("component", "member"))
+               .join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component")))
+    names = grouped.groupBy("component").agg(F.min("name").alias("name"))
+    named = grouped.select("set_a", "set_b", "component").join(names, "component").drop("component")
+    out = sketch.select("id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
+    component = F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

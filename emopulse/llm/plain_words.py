@@ -29,9 +29,9 @@ WORD_END = "</w>"
 PLAIN = r"[!-&(-~ß-öø-ÿ]+"
 PIECES = r"\n|[a-zß-öø-ÿ]+|[0-9]|[^\na-z0-9ß-öø-ÿ]+"
 
-AT_ONCE = 5000
+AT_ONCE = 2000
 """Words given to the library in one call: its results are large."""
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 150_000
 """Pieces held at most; then they are forgotten, which costs time, not results."""
 
 

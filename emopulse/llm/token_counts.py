@@ -26,6 +26,9 @@ from emopulse.runtime import ship_by_value
 
 ship_by_value(__name__)
 
+AT_ONCE = 2_000
+"""Pieces given to the library in one call: its results are large."""
+
 
 def read_byte_level_tokenizer(path: str) -> str:
     """The text of a tokenizer file, if its counts are the sums of its pieces' counts."""
@@ -78,7 +81,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", count_
                 def new_pieces(index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                     joined = raw.tobytes()
                     pieces = [joined[i:j].decode("utf-8", "replace") for i, j in zip(start[index].tolist(), end[index].tolist())]
-                    return np.zeros(0, np.uint32), np.array([len(e.ids) for e in model.encode_batch_fast(pieces, add_special_tokens=False)], np.int64)
+                    counts = [len(e.ids) for k in range(0, len(pieces), AT_ONCE) for e in model.encode_batch_fast(pieces[k:k + AT_ONCE], add_special_tokens=False)]
+                    return np.zeros(0, np.uint32), np.array(counts, np.int64)
 
                 _, tokens = cache.find(byte_slice_hashes(raw, start, end), new_pieces)
                 sums = np.concatenate(([0], np.cumsum(tokens)))

@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, cache, block = WordEncoder(tokenizer), PieceCache(limit=500_000), 0
+        model, cache, block = WordEncoder(tokenizer), PieceCache(limit=200_000), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
             texts = batch.column("text").to_pylist()

@@ -53,6 +53,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {(i, len(s), top(i), top(i) == i) for i, s in sets.items()}
 
 
+def test_texts_from_one_template_are_told_apart(spark):
+    # Alike enough to share buckets, but linked only where two of them share most of their own words too.
+    rng = random.Random(9)
+    template = " ".join(sentences(rng, 12)).split()
+    rows = []
+    for i in range(300):
+        own = [f"own{i}x{k}" for k in range(26)] if i % 10 else [*(f"own{i - 10}x{k}" for k in range(24)), "a", "b"]
+        rows.append((i, " ".join(template + own)))
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1).where("not kept").collect()
+    sets = [set(t.lower().split()) for _, t in rows]
+    linked = {b for a, b in combinations(range(300), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert {r.doc_id for r in groups} == linked
+
+
+def test_rows_with_one_id_are_judged_by_their_texts(spark):
+    long_, other = (" ".join(sentences(random.Random(seed), 8)) for seed in (1, 2))
+    rows = [(5, long_), (5, other), (3, f"{long_} end"), (9, other)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (5, 3), (5, 5), (9, 5)]
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     got = near_duplicates(spark.createDataFrame([(None, "a b", "x"), (4, "a b", "x"), (4, "a b", "x"), (None, None, "x")], SCHEMA)).collect()
