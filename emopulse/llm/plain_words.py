@@ -31,7 +31,7 @@ PIECES = r"\n|[a-zß-öø-ÿ]+|[0-9]|[^\na-z0-9ß-öø-ÿ]+"
 
 AT_ONCE = 2000
 """Words given to the library in one call: its results are large."""
-KNOWN_PIECES = 150_000
+KNOWN_PIECES = 60_000
 """Pieces held at most; then they are forgotten, which costs time, not results."""
 
 
