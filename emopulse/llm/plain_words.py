@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
@@ -35,26 +36,43 @@ KNOWN_PIECES = 60_000
 """Pieces held at most; then they are forgotten, which costs time, not results."""
 
 
+class Settings(NamedTuple):
+    """A tokenizer file made ready once, so that tasks need not take it apart."""
+
+    full: str
+    merge: str | None
+    """The tokenizer without its normalizer and splitter; null if the short way does not hold."""
+    special: str
+    ends_piece: np.ndarray
+    """Whether an id ends a word."""
+
+
+def read_settings(tokenizer: str) -> Settings:
+    settings = json.loads(tokenizer)
+    special = "|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)"
+    vocabulary = settings["model"]["vocab"]
+    ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+    split = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+    if (settings["normalizer"] != {"type": "Sequence", "normalizers": NORMALIZERS} or split.get("pattern") != {"Regex": SPLIT}
+            or settings["model"].get("end_of_word_suffix") != WORD_END):
+        return Settings(tokenizer, None, special, ends_piece)
+    ends_piece[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+    bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
+    settings |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}}
+    return Settings(tokenizer, json.dumps(settings), special, ends_piece)
+
+
 class WordEncoder:
     """Encodes words, each as if it stood alone in a text."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, settings: Settings):
         from tokenizers import Tokenizer
 
-        self.full, self.merge = Tokenizer.from_str(tokenizer), None
-        settings = json.loads(tokenizer)
-        split = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
-        if (settings["normalizer"] == {"type": "Sequence", "normalizers": NORMALIZERS} and split.get("pattern") == {"Regex": SPLIT}
-                and settings["model"].get("end_of_word_suffix") == WORD_END):
-            self.special = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or "(?!)")
-            self.plain, self.pieces = re.compile(PLAIN), re.compile(PIECES)
-            vocabulary = settings["model"]["vocab"]
-            self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
-            self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-            bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
-            settings |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}}
-            self.merge = Tokenizer.from_str(json.dumps(settings))
-            self._forget()
+        self.full = Tokenizer.from_str(settings.full)
+        self.merge = settings.merge and Tokenizer.from_str(settings.merge)
+        self.special, self.ends_piece = re.compile(settings.special), settings.ends_piece
+        self.plain, self.pieces = re.compile(PLAIN), re.compile(PIECES)
+        self._forget()
 
     def _forget(self) -> None:
         # Words are joined by line breaks, which count as a piece without ids.

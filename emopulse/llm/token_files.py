@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from emopulse.llm.piece_cache import PieceCache, ranges
-from emopulse.llm.plain_words import WordEncoder
+from emopulse.llm.plain_words import WordEncoder, read_settings
 from emopulse.llm.simple8b import pack, unpack
 from emopulse.llm.wordhash import split_words, text_blocks
 from emopulse.runtime import ship_by_value
@@ -35,11 +35,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     document.  Null and blank texts have no other ids.  Null ids come first, rows with
     equal ids stand in any order.
     """
-    tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
+    settings = read_settings(Path(tokenizer_path).read_text(encoding="utf-8"))
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, cache, block = WordEncoder(tokenizer), PieceCache(limit=100_000), 0
+        model, cache, block = WordEncoder(settings), PieceCache(limit=100_000), 0
         part = TaskContext.get().partitionId()
         # A few hundred rows at a time: a batch's texts as Python strings would take as much room again.
         for batch in (whole.slice(k, 500) for whole in batches for k in range(0, len(whole), 500)):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from emopulse.llm.byte_bpe import ByteBpe, Vocabulary, decode_documents, encode_documents, read_ranks, vocabulary_path
-from emopulse.llm.plain_words import WordEncoder
+from emopulse.llm.plain_words import WordEncoder, read_settings
 from emopulse.llm.simple8b import pack, unpack
 from emopulse.llm.token_counts import count_tokens, read_byte_level_tokenizer
 from emopulse.llm.token_files import read_token_files, write_token_files
@@ -92,7 +92,7 @@ def test_words_equal_the_library_on_both_ways():
     words = ["".join(rng.choices("abcdeSTRinß'éÉñ12½.,!#<|>&~日J̌ǅİ×÷ªº\x7f", k=rng.randint(1, 12))) for _ in range(5000)]
     words += ["a<|endoftext|>b", "<|startoftext|>", "don't", "THE", "word" * 3000]
     library = Tokenizer.from_file(path)
-    ids, count = WordEncoder(open(path, encoding="utf-8").read()).encode(words)
+    ids, count = WordEncoder(read_settings(open(path, encoding="utf-8").read())).encode(words)
     ends = np.cumsum(count)
     for word, a, b in zip(words, ends - count, ends):
         assert ids[a:b].tolist() == library.encode(word, add_special_tokens=False).ids, repr(word)
