@@ -61,31 +61,15 @@ def attach_probabilities(rows: DataFrame, vectors: DataFrame, clf: Classifier, k
     return rows.join(score_vectors(vectors, clf, key), key, "inner")
 
 
-def attach_probabilities_after_join(rows: DataFrame, vectors: DataFrame, clf: Classifier,
-                                    key: str = "comment_row") -> DataFrame:
-    """Join first, then score the joined rows (all their columns pass through).
-
-    For a stream joined to a static vector table: scoring the static side
-    would repeat the whole table's scoring in every micro-batch.
-    """
-    joined = rows.join(vectors.select(key, "cls_vec"), key, "inner")
-    return score_frame(joined, clf.head, [c for c in joined.columns if c != "cls_vec"])
-
-
 def score_emotions(comments: DataFrame, vectors: DataFrame, clf: Classifier, t: float = BULK_THRESHOLD) -> DataFrame:
     """``comment_row, pred_probs, pred_labels`` for every comment that has a vector.
 
     ``comment_row`` is unique in the export, so the inner join emits each
-    comment at most once.  A comment stream is joined to the static vectors
-    first and scored after the join.
+    comment at most once.
 
     ``pred_labels`` are the Korean class names at or above ``t``, or ``["other"]``.
     """
-    keys = comments.select("comment_row")
-    if comments.isStreaming:
-        scored = attach_probabilities_after_join(keys, vectors, clf)
-    else:
-        scored = attach_probabilities(keys, vectors, clf)
+    scored = attach_probabilities(comments.select("comment_row"), vectors, clf)
     return scored.withColumn("pred_labels", threshold_labels(F.col("pred_probs"), clf.names_ko, t))
 
 

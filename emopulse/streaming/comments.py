@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.keywords import explode_tokens
-from ..operators.enrich import calendar_buckets
+from ..operators.enrich import calendar_buckets, enrich_comments
 from ..operators.ingest import clean_comments
-from ..operators.scoring import Classifier, attach_probabilities_after_join, score_emotions
-from ..functions.scoring import threshold_labels
+from ..operators.joins import hot_keys
+from ..operators.scoring import Classifier, score_emotions, score_enriched
 from ..sources.tables import COMMENTS_RAW
 from ..operators.series import weekly_aggregates
 from .tables import append_batch, latest_groups, read_if_exists, read_latest
@@ -62,13 +62,23 @@ def start_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
 def start_scoring(spark: SparkSession, source: str, vectors: DataFrame, clf: Classifier, table: str,
                   checkpoint: str, max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Score arriving comments (stream-static join to their vectors) and upsert by ``comment_row``."""
-    scored = score_emotions(comment_stream(spark, source, max_files_per_trigger), vectors, clf)
+    """Score arriving comments by their vectors and upsert by ``comment_row``."""
+    arriving = comment_stream(spark, source, max_files_per_trigger).select("comment_row")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table, batch_id)
+        append_batch(score_emotions(batch, vectors_in_range(vectors, batch), clf), table, batch_id)
 
-    return _start(scored.writeStream.foreachBatch(upsert), checkpoint, available_now)
+    return _start(arriving.writeStream.foreachBatch(upsert), checkpoint, available_now)
+
+
+def vectors_in_range(vectors: DataFrame, comments: DataFrame) -> DataFrame:
+    """The vectors between the first and the last row of ``comments``.
+
+    Comments arrive roughly in row order, so the scan of a vector table sorted by ``comment_row`` skips nearly all
+    of it, however large it has grown.
+    """
+    first, last = comments.agg(F.min("comment_row"), F.max("comment_row")).first()
+    return vectors.where(F.col("comment_row").between(F.lit(first), F.lit(last)))
 
 
 def read_scored(spark: SparkSession, table: str) -> DataFrame:
@@ -138,35 +148,29 @@ def read_daily_keywords(spark: SparkSession, table: str) -> DataFrame:
 def start_weekly_counts(spark: SparkSession, source: str, articles: DataFrame, vectors: DataFrame,
                         clf: Classifier, table: str, checkpoint: str, t: float = 0.8,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep per-section weekly emotion counts current; late comments restate their week.
+    """Keep per-section weekly emotion counts current; late comments add to their week.
 
-    State holds one running row per (section, week); each micro-batch writes
-    a new version of the weeks that changed.
+    Each micro-batch is enriched and scored by the batch operators, so the comments of a viral article are spread over
+    several tasks, and writes what it adds to every week as rows of its own; readers sum them up.  A replayed batch
+    overwrites its rows, so nothing counts twice.
     """
-    enriched = _enriched_stream(spark, source, articles, max_files_per_trigger)
-    scored = attach_probabilities_after_join(
-        enriched.select("comment_row", "section_code", "comment_week"), vectors, clf)
-    labelled = scored.withColumn("pred_labels", threshold_labels(F.col("pred_probs"), clf.names_ko, t))
-    counts = weekly_aggregates(labelled, clf, by=["section_code"])
 
-    def restate(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _restate(batch, batch_id)
+            cleaned = clean_comments(batch)
+            enriched = enrich_comments(cleaned, articles, hot_keys(cleaned.select("article_id"), "article_id"))
+            counts = weekly_aggregates(score_enriched(enriched, vectors_in_range(vectors, batch), clf, t), clf, by=["section_code"])
+            per_class = F.array(*[F.struct(F.lit(name).alias("emotion"), F.col(f"n_{i}").cast("bigint").alias("n_emotion"))
+                                  for i, name in enumerate(clf.names)])
+            append_batch(counts.select("section_code", "week_start", F.col("support").cast("bigint"), F.inline(per_class)), table, batch_id)
         finally:
             batch.unpersist()
 
-    def _restate(batch: DataFrame, batch_id: int) -> None:
-        per_class = F.array(*[F.struct(F.lit(name).alias("emotion"), F.col(f"n_{i}").cast("bigint").alias("n_emotion"))
-                              for i, name in enumerate(clf.names)])
-        rows = batch.select("section_code", "week_start", F.col("support").cast("bigint"), F.inline(per_class))
-        if rows.isEmpty():
-            return
-        append_batch(rows, table, batch_id)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(restate)
+    writer = comment_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(add)
     return _start(writer, checkpoint, available_now)
 
 
 def read_weekly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return latest_groups(spark.read.parquet(table), ["section_code", "week_start"]).select("section_code", "week_start", "emotion", "support", "n_emotion")
+    sums = [F.sum(c).alias(c) for c in ("support", "n_emotion")]
+    return spark.read.parquet(table).groupBy("section_code", "week_start", "emotion").agg(*sums).select("section_code", "week_start", "emotion", "support", "n_emotion")

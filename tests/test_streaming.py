@@ -194,3 +194,14 @@ def test_streams_survive_a_batch_that_fails_while_it_writes(spark, tmp_path, mon
     weekly = series.weekly_aggregates(scoring.score_enriched(enriched, vecs, CLF), CLF, by=["section_code"])
     want = sorted((r.section_code, r.week_start, name, r.support, r[f"n_{i}"]) for r in weekly.collect() for i, name in enumerate(NAMES))
     assert sorted(tuple(r) for r in comments.read_weekly_counts(spark, f"{out}/weekly").collect()) == want
+
+
+def test_a_batch_reads_only_the_vectors_in_its_range(spark, tmp_path, capsys):
+    from emopulse.streaming.comments import vectors_in_range
+
+    spark.range(100).selectExpr("id as comment_row", "array(0f) as cls_vec").write.parquet(str(tmp_path / "vectors"))
+    found = vectors_in_range(spark.read.parquet(str(tmp_path / "vectors")).repartition(3), spark.createDataFrame([(7,), (5,)], "comment_row long"))
+    assert sorted(r.comment_row for r in found.collect()) == [5, 6, 7]
+    found.explain()
+    assert "GreaterThanOrEqual(comment_row,5), LessThanOrEqual(comment_row,7)" in capsys.readouterr().out
+    assert vectors_in_range(found, spark.createDataFrame([], "comment_row long")).count() == 0
