@@ -22,6 +22,7 @@ STOP_WORDS = (
     "der die das und ist von den mit zu auf für nicht ein eine im dem sich auch als es an "
     "el los las del y que se por con una para su al lo como más o pero"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 
 
 class Rule(NamedTuple):
@@ -38,7 +39,7 @@ RULES = (
 )
 """Lowest and highest value of each measure in a document that is kept.
 
-``stop_word_ratio`` counts one stop word more than there are, so that a short text without any passes.
+``stop_word_ratio`` counts one stop word more than there are, so that a short text without any passes.  It is not judged in languages that have no stop words here.
 """
 
 
@@ -90,26 +91,29 @@ def measures(text: Column) -> dict[str, Column]:
     }
 
 
-def quality_verdicts(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES, min_words: int = 10,
+def quality_verdicts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rules: tuple[Rule, ...] = RULES, min_words: int = 10,
                      max_repeat_percent: int = 20) -> DataFrame:
     """``docs`` with its quality measures and ``kept``, false for a document that breaks a rule.
 
     Adds the struct column ``quality``: counts, ``base_failed`` (fewer than
     ``min_words`` words, or more than ``max_repeat_percent`` of them inside repeated
     windows), ``broken`` (names of the broken rules) and ``kept``.  A column of that
-    name is replaced.  Null, empty and blank texts have no words and fail.
+    name is replaced.  ``lang_col`` holds the language's two-letter code; where it is null or missing,
+    a text is taken to be in one of the languages with stop words.  Null, empty and blank texts have no words and fail.
     """
     counts = F.struct(*[c.alias(n) for n, c in measures(F.col(text_col)).items()])
+    lang = F.lower(F.col(lang_col)) if lang_col in docs.columns else F.lit(None).cast("string")
+    has_stop_words = lang.isNull() | lang.isin(*STOP_WORD_LANGUAGES)
     # One expression that counts once, so that a filter on the verdict does not repeat the counts.
-    return docs.withColumn("quality", _let(counts, lambda q: _verdict(q, rules, min_words, max_repeat_percent)))
+    return docs.withColumn("quality", _let(counts, lambda q: _verdict(q, has_stop_words, rules, min_words, max_repeat_percent)))
 
 
-def _verdict(q: Column, rules: tuple[Rule, ...], min_words: int, max_repeat_percent: int) -> Column:
+def _verdict(q: Column, has_stop_words: Column, rules: tuple[Rule, ...], min_words: int, max_repeat_percent: int) -> Column:
     n_words, n_lines = q["words"]["n_words"], q["lines"]["n_lines"]
     ratios = {
         "word_length": q["word_chars"] / F.nullif(n_words, F.lit(0)),
         "symbol_ratio": q["n_symbols"] / F.nullif(n_words, F.lit(0)),
-        "stop_word_ratio": (q["words"]["n_stop_words"] + 1) / F.nullif(n_words, F.lit(0)),
+        "stop_word_ratio": F.when(has_stop_words, (q["words"]["n_stop_words"] + 1) / F.nullif(n_words, F.lit(0))),
         "dup_line_ratio": q["lines"]["n_dup_lines"] / F.nullif(n_lines, F.lit(0)),
     }
     broken = F.array_compact(F.array(*[

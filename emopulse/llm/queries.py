@@ -61,7 +61,7 @@ def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    judged = quality_verdicts(table(spark, base_dir, "documents").select("doc_id", "text"))
+    judged = quality_verdicts(table(spark, base_dir, "documents").select("doc_id", "lang", "text"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
     return judged.select("doc_id", *[F.col(f"quality.{n}") for n in names])
 
