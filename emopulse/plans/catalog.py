@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "corpus_word_frequency": news.corpus_word_frequency,
     "monthly_keyword_trend": news.monthly_keyword_trend,
     "approx_top_keywords": news.approx_top_keywords,
+    "noun_monthly_trend": news.noun_monthly_trend,
     # scoring and weekly series
     "score_emotions": news.score_emotions,
     "score_comment_texts": news.score_comment_texts,
@@ -44,6 +45,8 @@ JOBS: dict[str, Job] = {
     "section_weekly_ratios": news.section_weekly_ratios,
     "headline_word_emotions": news.headline_word_emotions,
     "emotion_vote_profile": news.emotion_vote_profile,
+    "corrected_emotion_prevalence": news.corrected_emotion_prevalence,
+    "weekly_typical_comments": news.weekly_typical_comments,
     # anomalies
     "disgust_zscore_anomalies": news.disgust_zscore_anomalies,
     "section_zscore_anomalies": news.section_zscore_anomalies,
@@ -52,6 +55,8 @@ JOBS: dict[str, Job] = {
     "multi_emotion_iforest": news.multi_emotion_iforest,
     "annotated_disgust_series": news.annotated_disgust_series,
     "comment_outlier_scores": news.comment_outlier_scores,
+    "weekly_article_influence": news.weekly_article_influence,
+    "anomaly_alarm_backtest": news.anomaly_alarm_backtest,
     "section_anomaly_report": news.section_anomaly_report,
     "anomaly_week_report": news.anomaly_week_report,
     # labelled corpus

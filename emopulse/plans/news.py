@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import anomaly, enrich, ingest, joins, keywords, outliers, scoring, series, word_emotions, word_vectors
+from ..operators import (anomaly, backtest, enrich, evaluation, influence, ingest, joins, keywords, nouns, outliers, prevalence,
+                         scoring, series, taxonomy, typical, word_emotions, word_vectors)
+from ..functions.labels import fine_to_coarse
 from ..functions.scoring import score_frame, threshold_labels
 from ..runtime import checkpoint_root, new_workspace, write_table
 from ..sources.files import scan_csv_strings
@@ -180,6 +183,24 @@ def approx_top_keywords(spark: SparkSession, base: str, k: int = 100) -> DataFra
     return keywords.top_headline_words(enriched_comments(spark, base), stopwords(spark, base), k)
 
 
+def noun_trend(spark: SparkSession, articles: DataFrame, enriched: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """Monthly noun counts in the titles of ``articles`` and in ``enriched`` comments with their article's title.
+
+    A title is split once a month, weighted by its comments.  The word counts are written and read back.
+    """
+    titles = articles.where("pub_datetime is not null").select(F.date_format("pub_datetime", "yyyy-MM").alias("month"), F.col("title").alias("text"), F.lit(1).alias("n"))
+    contents = enriched.select(F.col("comment_month").alias("month"), F.col("content").alias("text"), F.lit(1).alias("n"))
+    under = enriched.groupBy("comment_month", "article_id", "title").agg(F.count(F.lit(1)).alias("n"))
+    comments = contents.unionByName(under.select(F.col("comment_month").alias("month"), F.col("title").alias("text"), "n"))
+    counts = nouns.monthly_words(titles, "n_headlines").join(nouns.monthly_words(comments, "n_comments"), ["month", "word"], "full")
+    return nouns.noun_monthly_trend(write_table(counts, f"{new_workspace(spark, 'noun_monthly_trend')}/counts"), stopwords)
+
+
+def noun_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly counts of nouns in headlines and comments, whatever particle follows them."""
+    return noun_trend(spark, cleaned_articles(spark, base), enriched_comments(spark, base), read_table(spark, base, "keyword_stopwords"))
+
+
 # ------------------------------------------------------------------ scoring
 
 def score_emotions(spark: SparkSession, base: str) -> DataFrame:
@@ -380,6 +401,45 @@ def section_anomaly_report(spark: SparkSession, base: str, sections: Sequence[st
     return write_table(report, f"{out}/report")
 
 
+def weekly_article_influence(spark: SparkSession, base: str) -> DataFrame:
+    """For each section, emotion and week: the article that moves the ratio most, and the verdict without its comments."""
+    clf = classifier(spark, base)
+    scored = scoring.score_enriched(enriched_comments(spark, base), vectors(spark, base), clf)
+    articles = write_table(influence.article_sums(scored, clf), f"{new_workspace(spark, 'weekly_article_influence')}/articles")
+    return influence.weekly_article_influence(articles, clf)
+
+
+def anomaly_alarm_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Which weeks' alarms came in time, came late or were withdrawn, had the report been made every Monday."""
+    clf = classifier(spark, base)
+    scored = scoring.score_enriched(enriched_comments(spark, base), vectors(spark, base), clf)
+    arrived = write_table(backtest.arrivals(scored, clf), f"{new_workspace(spark, 'anomaly_alarm_backtest')}/arrivals")
+    last = arrived.agg(F.max("report")).first()[0]
+    replayed = backtest.replay_alarms(arrived, last or dt.date.min, clf)
+    return replayed.select("section_code", "emotion", "week_start", "first_ratio", "first_alarm", "alarm_at", "final_ratio", "final_alarm")
+
+
+def corrected_emotion_prevalence(spark: SparkSession, base: str) -> DataFrame:
+    """What share of each section's weekly comments truly carries each emotion, by the errors made on labelled texts."""
+    clf = classifier(spark, base)
+    labelled = taxonomy.build_coarse_corpus(read_table(spark, base, "labeled_comments"), fine_to_coarse(read_table(spark, base, "fine_labels")))
+    tested = evaluation.with_vectors(labelled, read_table(spark, base, "labeled_vectors"), clf.head, "test")
+    rates = prevalence.error_rates(evaluation.classification_sums(tested, clf.head, scoring.BULK_THRESHOLD), clf)
+    scored = scoring.score_enriched(enriched_comments(spark, base), vectors(spark, base), clf)
+    return prevalence.corrected_prevalence(scored, rates, clf)
+
+
+def weekly_typical_comments(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The most typical comments of every emotion per section and week; scored comments are written first."""
+    clf = classifier(spark, base)
+    probs = score_frame(vectors(spark, base).withColumn("vec", F.col("cls_vec")), clf.head, ["comment_row", "cls_vec"], vec="vec")
+    labels = threshold_labels(F.col("pred_probs"), clf.names_ko, scoring.BULK_THRESHOLD)
+    scored = (enriched_comments(spark, base).select("comment_row", "section_code", "comment_week", "content")
+              .join(probs.select("comment_row", "cls_vec", labels.alias("pred_labels")), "comment_row"))
+    scored = write_table(scored, f"{new_workspace(spark, 'weekly_typical_comments')}/scored")
+    return typical.weekly_typical_comments(scored, clf, k)
+
+
 def emotion_vote_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per section and emotion: labelled comments and their mean up- and down-votes.
 

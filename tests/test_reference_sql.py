@@ -29,6 +29,7 @@ ODD_JOBS = [
     "keyword_digest", "monthly_keyword_trend", "taxonomy_summary", "cardinality_shift", "remap_preview",
     "merge_article_dimension", "stream_ingest_comments", "stream_score_comments", "stream_daily_keywords",
     "weekly_keyword_shift", "score_comment_texts", "headline_word_emotions", "tune_class_thresholds",
+    "weekly_article_influence", "anomaly_alarm_backtest", "corrected_emotion_prevalence", "weekly_typical_comments",
 ]
 
 
