@@ -10,6 +10,7 @@ full way.
 from __future__ import annotations
 
 import json
+import os
 import re
 from itertools import chain
 from typing import NamedTuple
@@ -68,6 +69,8 @@ class WordEncoder:
     def __init__(self, settings: Settings):
         from tokenizers import Tokenizer
 
+        # Spark gives a task one core; threads of the library's own would each hold buffers beyond it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.full = Tokenizer.from_str(settings.full)
         self.merge = settings.merge and Tokenizer.from_str(settings.merge)
         self.special, self.ends_piece = re.compile(settings.special), settings.ends_piece
