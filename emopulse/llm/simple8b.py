@@ -1,7 +1,7 @@
 """Simple-8b: token ids packed into 64-bit words.
 
 The top four bits of a word select how many codes it holds and how wide they are; the
-other 60 bits hold the codes, the first one lowest.  Codes have 15 bits at most.  An id
+other 60 bits hold the codes, the first one lowest.  Codes have 20 bits at most.  An id
 that does not fit is coded as ``ESCAPE`` and stands in a separate list.  Every text
 begins with a new word, so it can be decoded alone.
 """
@@ -14,9 +14,9 @@ from emopulse.runtime import ship_by_value
 
 ship_by_value(__name__)
 
-COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4])
-WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15])
-ESCAPE = 2**15 - 1
+COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3])
+WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20])
+ESCAPE = 2**20 - 1
 
 
 def pack(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -27,9 +27,10 @@ def pack(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     selector, held = np.full(len(codes), len(COUNTS) - 1), np.minimum(COUNTS[-1], end - place)
     for s in range(len(COUNTS) - 2, -1, -1):
         # A place where narrower codes fit is one where wider codes, of which a word holds fewer, fit too.
-        wide = np.append(np.flatnonzero(codes >> WIDTHS[s]), len(codes))
+        too_wide = np.zeros(len(codes) + 1, np.int64)
+        np.cumsum(codes >= 1 << WIDTHS[s], out=too_wide[1:])
         stop = np.minimum(place + COUNTS[s], end[place])
-        place = place[wide[np.searchsorted(wide, place)] >= stop]
+        place = place[too_wide[stop] == too_wide[place]]
         if not len(place):
             break
         selector[place], held[place] = s, np.minimum(COUNTS[s], end[place] - place)

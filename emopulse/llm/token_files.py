@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, cache, block = WordEncoder(settings), PieceCache(limit=100_000), 0
+        model, cache, block = WordEncoder(settings), PieceCache(limit=300_000), 0
         part = TaskContext.get().partitionId()
         # A few hundred rows at a time: a batch's texts as Python strings would take as much room again.
         for batch in (whole.slice(k, 500) for whole in batches for k in range(0, len(whole), 500)):

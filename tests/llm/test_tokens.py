@@ -60,7 +60,7 @@ def test_counts_equal_the_library(docs):
 def test_packed_ids_round_trip():
     rng = np.random.default_rng(2)
     sizes = np.array([0, 1, 3, 4, 5, 0, 700, 61, 1])
-    for high in (1, 2, 9, 300, 32766, 32768, 2**32 - 1):
+    for high in (1, 2, 9, 300, 32766, 32768, 2**20 - 1, 2**20, 2**32 - 1):
         ids = rng.integers(0, high, sizes.sum(), dtype=np.uint32, endpoint=True)
         first = np.concatenate(([0], np.cumsum(sizes)))
         words, first_word, escaped = pack(ids, first)
