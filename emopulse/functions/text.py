@@ -38,12 +38,9 @@ def token_parts(text: Column) -> Column:
     return F.split(F.coalesce(clean_hangul(text), F.lit("")), " ")
 
 
-def keep_token(word: Column, stopwords: Sequence[str], min_len: int = 2) -> Column:
-    """Row condition for a token: long enough and not a stop word (a hash-set lookup)."""
-    cond = F.length(word) >= min_len
-    if stopwords:
-        cond = cond & ~word.isin(*sorted(set(stopwords)))
-    return cond
+def keep_token(word: Column, min_len: int = 2) -> Column:
+    """Row condition for a token: long enough.  Stop words are left out by a join."""
+    return F.length(word) >= min_len
 
 
 def strip_unicode_space(text: Column) -> Column:

@@ -20,7 +20,7 @@ MAX_STOPWORDS = 100_000
 
 
 def stopword_list(stopwords: DataFrame) -> list[str]:
-    """The stop-word table as a list; it is a small fixed reference table."""
+    """The stop-word table as a list, for filters inside an array; other jobs join the table."""
     return [r.word for r in bounded_rows(stopwords.select("word"), MAX_STOPWORDS, "keyword_stopwords")]
 
 
@@ -33,17 +33,18 @@ def title_keyword_tokens(articles: DataFrame, stopwords: Sequence[str]) -> DataF
     )
 
 
-def explode_tokens(df: DataFrame, text: str, stopwords: Sequence[str], keep: Sequence[str],
+def explode_tokens(df: DataFrame, text: str, stopwords: DataFrame, keep: Sequence[str],
                    with_position: bool = False, min_len: int = 2) -> DataFrame:
     """One row per kept keyword token of ``text`` (with its position in the text if asked).
 
     Exploding first and filtering rows keeps the whole step in generated
-    code; positions count from the start of the text, so their order is the
+    code.  Spark broadcasts the stop words only while they are few.  Positions count from the start of the text, so their order is the
     text order.
     """
     parts = token_parts(F.col(text))
     gen = F.posexplode(parts).alias("pos", "word") if with_position else F.explode(parts).alias("word")
-    return df.select(*keep, gen).where(keep_token(F.col("word"), stopwords, min_len))
+    words = df.select(*keep, gen).where(keep_token(F.col("word"), min_len))
+    return words.join(stopwords.select("word"), "word", "left_anti")
 
 
 def _top_k_per(df: DataFrame, group: str, score: str, tiebreak: str, k: int | None) -> DataFrame:
@@ -52,7 +53,7 @@ def _top_k_per(df: DataFrame, group: str, score: str, tiebreak: str, k: int | No
     return ranked.where(F.col("rank") <= k) if k is not None else ranked
 
 
-def daily_headline_keywords(enriched: DataFrame, stopwords: Sequence[str], k: int | None = 20) -> DataFrame:
+def daily_headline_keywords(enriched: DataFrame, stopwords: DataFrame, k: int | None = 20) -> DataFrame:
     """Top ``k`` headline words per comment day, ties to the earliest occurrence.
 
     ``n`` is the number of (comment, title position) occurrences that day; the
@@ -104,13 +105,13 @@ def keyword_digest(daily: DataFrame, n_days: int = 3) -> DataFrame:
     )
 
 
-def content_word_counts(enriched: DataFrame, stopwords: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def content_word_counts(enriched: DataFrame, stopwords: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts of Hangul keyword tokens in comment texts, optionally per ``by``."""
     words = explode_tokens(enriched, "content", stopwords, list(by))
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def corpus_word_frequency(enriched: DataFrame, stopwords: Sequence[str], k: int = 100) -> DataFrame:
+def corpus_word_frequency(enriched: DataFrame, stopwords: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent comment words; ties to the word first by code points."""
     counts = content_word_counts(enriched, stopwords)
     top = counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
@@ -118,11 +119,12 @@ def corpus_word_frequency(enriched: DataFrame, stopwords: Sequence[str], k: int
     return top.select(rank.cast("int").alias("rank"), "word", F.col("n").cast("bigint"))
 
 
-def monthly_word_counts(enriched: DataFrame, stopwords: Sequence[str]) -> DataFrame:
+def monthly_word_counts(enriched: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Counts of comment words per month; each month also has one row with a null word, even if it has no words."""
     parts = F.coalesce(token_parts(F.col("content")), F.array().cast("array<string>"))
     words = enriched.select("comment_month", F.explode(F.concat(parts, F.array(F.lit(None).cast("string")))).alias("word"))
-    return (words.where(F.col("word").isNull() | keep_token(F.col("word"), stopwords, 2))
+    return (words.where(F.col("word").isNull() | keep_token(F.col("word"), 2))
+                 .join(stopwords.select("word"), "word", "left_anti")
                  .groupBy("comment_month", "word").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -140,7 +142,7 @@ def monthly_keyword_trend(counts: DataFrame, k: int = 100) -> DataFrame:
                 .select("comment_month", "word", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-def headline_word_totals(enriched: DataFrame, stopwords: Sequence[str]) -> DataFrame:
+def headline_word_totals(enriched: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Headline word counts over the whole span, one occurrence per comment.
 
     Comments are first counted per article, so each title is tokenized once.
@@ -150,7 +152,7 @@ def headline_word_totals(enriched: DataFrame, stopwords: Sequence[str]) -> DataF
     return words.groupBy("word").agg(F.sum("n_comments").alias("n"))
 
 
-def top_headline_words(enriched: DataFrame, stopwords: Sequence[str], k: int = 100) -> DataFrame:
+def top_headline_words(enriched: DataFrame, stopwords: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent headline words over the whole span.
 
     The counts are exact, which is within any error bound; the per-article
@@ -162,7 +164,7 @@ def top_headline_words(enriched: DataFrame, stopwords: Sequence[str], k: int = 1
                   .select("word", F.col("n").cast("bigint").alias("n_est")))
 
 
-def weekly_keyword_shift(enriched: DataFrame, stopwords: Sequence[str], k: int = 10,
+def weekly_keyword_shift(enriched: DataFrame, stopwords: DataFrame, k: int = 10,
                          lookback_weeks: int = 4) -> DataFrame:
     """Headline words whose share of a week's headline tokens rose most against the weeks before.
 

@@ -23,7 +23,7 @@ def headline_word_emotions(scored: DataFrame, clf: Classifier, stopwords: DataFr
     sums = [F.sum(c).alias(c) for c in ("support", *weights)]
     overall = per_article.agg(*sums).first()
     words = per_article.select(F.explode(F.array_distinct(token_parts(F.col("title")))).alias("word"), "support", *weights)
-    kept = words.where(keep_token(F.col("word"), [])).join(stopwords.select("word"), "word", "left_anti")
+    kept = words.where(keep_token(F.col("word"))).join(stopwords.select("word"), "word", "left_anti")
     per_word = kept.groupBy("word").agg(*sums).where(F.col("support") >= min_comments)
 
     def share(weight, support):

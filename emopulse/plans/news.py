@@ -48,8 +48,8 @@ def enriched_comments(spark: SparkSession, base: str) -> DataFrame:
                                   hot_articles(spark, base))
 
 
-def stopwords(spark: SparkSession, base: str) -> list[str]:
-    return keywords.stopword_list(read_table(spark, base, "keyword_stopwords"))
+def stopwords(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "keyword_stopwords")
 
 
 def classifier(spark: SparkSession, base: str) -> scoring.Classifier:
@@ -142,7 +142,7 @@ def approx_comment_length_quantiles(spark: SparkSession, base: str,
 # ------------------------------------------------------------------ keywords
 
 def title_keyword_tokens(spark: SparkSession, base: str) -> DataFrame:
-    return keywords.title_keyword_tokens(cleaned_articles(spark, base), stopwords(spark, base))
+    return keywords.title_keyword_tokens(cleaned_articles(spark, base), keywords.stopword_list(stopwords(spark, base)))
 
 
 def daily_headline_keywords(spark: SparkSession, base: str) -> DataFrame:
@@ -198,7 +198,7 @@ def noun_trend(spark: SparkSession, articles: DataFrame, enriched: DataFrame, st
 
 def noun_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
     """Monthly counts of nouns in headlines and comments, whatever particle follows them."""
-    return noun_trend(spark, cleaned_articles(spark, base), enriched_comments(spark, base), read_table(spark, base, "keyword_stopwords"))
+    return noun_trend(spark, cleaned_articles(spark, base), enriched_comments(spark, base), stopwords(spark, base))
 
 
 # ------------------------------------------------------------------ scoring
@@ -226,7 +226,7 @@ def headline_word_emotions(spark: SparkSession, base: str, min_comments: int = 5
     """For every headline word with enough emotional comments, the share of each emotion and its lift over the average."""
     clf = classifier(spark, base)
     scored = scoring.score_enriched(enriched_comments(spark, base), vectors(spark, base), clf)
-    return word_emotions.headline_word_emotions(scored, clf, read_table(spark, base, "keyword_stopwords"), min_comments)
+    return word_emotions.headline_word_emotions(scored, clf, stopwords(spark, base), min_comments)
 
 
 def score_section_comments(spark: SparkSession, base: str, section: str = POLITICS) -> DataFrame:

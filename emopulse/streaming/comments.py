@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,7 +93,7 @@ def _enriched_stream(spark: SparkSession, source: str, articles: DataFrame,
     return calendar_buckets(joined)
 
 
-def start_daily_keywords(spark: SparkSession, source: str, articles: DataFrame, stopwords: Sequence[str],
+def start_daily_keywords(spark: SparkSession, source: str, articles: DataFrame, stopwords: DataFrame,
                          table: str, checkpoint: str, k: int = 20, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Keep the daily top-``k`` headline words of ``table`` current as comments arrive.

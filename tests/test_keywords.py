@@ -10,6 +10,10 @@ from emopulse.operators import keywords
 STOP = ["속보", "관련"]
 
 
+def stop_table(spark):
+    return spark.createDataFrame([(w,) for w in STOP], "word string")
+
+
 def test_clean_and_tokens(spark):
     df = spark.createDataFrame([("[속보] AI규제 ㅋㅋ 3대 법안!",), (None,), ("😀😀",)], "t string")
     got = df.select(clean_hangul(F.col("t")).alias("c"), keyword_tokens(F.col("t"), STOP).alias("k")).collect()
@@ -25,10 +29,10 @@ def enriched(spark, rows):
 def test_daily_counts_title_once_per_comment_and_ties_by_first_occurrence(spark):
     d = dt.date(2024, 1, 8)
     rows = [(1, "a", "예산 국회", d), (2, "a", "예산 국회", d), (3, "a", "예산 국회", d), (4, "b", "국회 표결", d)]
-    got = [(r.rank, r.word, r.n) for r in keywords.daily_headline_keywords(enriched(spark, rows), STOP).orderBy("rank").collect()]
+    got = [(r.rank, r.word, r.n) for r in keywords.daily_headline_keywords(enriched(spark, rows), stop_table(spark)).orderBy("rank").collect()]
     assert got == [(1, "국회", 4), (2, "예산", 3), (3, "표결", 1)]
     tie = [(1, "x", "나중 먼저", d), (2, "y", "먼저 나중", d)]
-    got = [r.word for r in keywords.daily_headline_keywords(enriched(spark, tie), STOP).orderBy("rank").collect()]
+    got = [r.word for r in keywords.daily_headline_keywords(enriched(spark, tie), stop_table(spark)).orderBy("rank").collect()]
     assert got == ["나중", "먼저"]
 
 
@@ -43,7 +47,7 @@ def test_weekly_sums_truncated_daily_lists(spark):
             rows.append((row, f"a{day}", top, d))
         row += 1
         rows.append((row, f"b{day}", "외톨이", d))
-    daily = keywords.daily_headline_keywords(enriched(spark, rows), STOP)
+    daily = keywords.daily_headline_keywords(enriched(spark, rows), stop_table(spark))
     assert daily.where(F.col("word") == "외톨이").count() == 0
     weekly = keywords.weekly_top_keywords(daily).collect()
     assert len(weekly) == 10 and all(r.score == 14 for r in weekly) and "외톨이" not in {r.word for r in weekly}
@@ -68,7 +72,7 @@ def test_weekly_keyword_shift_against_previous_weeks(spark):
     ]
     df = spark.createDataFrame(rows, "comment_row long, article_id string, title string, comment_week date")
     got = [(r.week_start, r.rank, r.word, r.n, round(r.share, 6), round(r.prev_share, 6), round(r.rise, 6))
-           for r in keywords.weekly_keyword_shift(df, STOP).orderBy("week_start", "rank").collect()]
+           for r in keywords.weekly_keyword_shift(df, stop_table(spark)).orderBy("week_start", "rank").collect()]
     assert got == [
         (w1, 1, "표결", 2, 0.5, 0.0, 0.5),
         (w1, 2, "여당", 1, 0.25, 0.0, 0.25),

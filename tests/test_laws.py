@@ -37,7 +37,7 @@ def test_length_quantiles_are_observed_lengths_within_rank_error(spark, sf001):
 
 
 def test_top_headline_words_error_bounds(spark, sf001, enriched):
-    stop = news.stopwords(spark, sf001)
+    stop = keywords.stopword_list(news.stopwords(spark, sf001))
     words = enriched.select(F.explode(keywords.keyword_tokens(F.col("title"), stop)).alias("w"))
     exact = {r.w: r.n for r in words.groupBy("w").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(exact.values())

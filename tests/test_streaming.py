@@ -75,7 +75,7 @@ def test_keyword_and_weekly_streams_equal_batch_after_restart(spark, tmp_path):
     land(spark, land_dir, export_rows(100, 10, 20), "part=1")
 
     def run():
-        comments.start_daily_keywords(spark, f"{land_dir}/*", arts, ["관련"], f"{out}/daily", f"{out}/ck1",
+        comments.start_daily_keywords(spark, f"{land_dir}/*", arts, spark.createDataFrame([("관련",)], "word string"), f"{out}/daily", f"{out}/ck1",
                                       k=2, max_files_per_trigger=1).awaitTermination()
         comments.start_weekly_counts(spark, f"{land_dir}/*", arts, vecs, CLF, f"{out}/weekly", f"{out}/ck2",
                                      max_files_per_trigger=1).awaitTermination()
@@ -87,7 +87,7 @@ def test_keyword_and_weekly_streams_equal_batch_after_restart(spark, tmp_path):
     run()
 
     enriched = enrich_comments(ingest.clean_comments(spark.createDataFrame(all_rows(), COMMENTS_RAW)), arts)
-    want_daily = keywords.daily_headline_keywords(enriched, ["관련"], k=2)
+    want_daily = keywords.daily_headline_keywords(enriched, spark.createDataFrame([("관련",)], "word string"), k=2)
     got_daily = comments.read_daily_keywords(spark, f"{out}/daily")
     assert sorted(got_daily.collect()) == sorted(want_daily.collect())
     assert dt.date(2024, 1, 4) in {r.comment_day for r in got_daily.collect()}
@@ -167,7 +167,7 @@ def test_streams_survive_a_batch_that_fails_while_it_writes(spark, tmp_path, mon
     arts, vecs = ingest.clean_articles(spark.createDataFrame(ARTICLES, ARTICLES_RAW)), vectors(spark)
 
     def run():
-        comments.start_daily_keywords(spark, f"{land_dir}/*", arts, ["관련"], f"{out}/daily", f"{out}/ck1", k=2).awaitTermination()
+        comments.start_daily_keywords(spark, f"{land_dir}/*", arts, spark.createDataFrame([("관련",)], "word string"), f"{out}/daily", f"{out}/ck1", k=2).awaitTermination()
         comments.start_weekly_counts(spark, f"{land_dir}/*", arts, vecs, CLF, f"{out}/weekly", f"{out}/ck2").awaitTermination()
 
     land(spark, land_dir, export_rows(1, 3, 20), "part=0")
@@ -181,7 +181,7 @@ def test_streams_survive_a_batch_that_fails_while_it_writes(spark, tmp_path, mon
         raise RuntimeError("stopped while writing")
 
     monkeypatch.setattr(comments, "append_batch", half_written)
-    for start in (lambda: comments.start_daily_keywords(spark, f"{land_dir}/*", arts, ["관련"], f"{out}/daily", f"{out}/ck1", k=2),
+    for start in (lambda: comments.start_daily_keywords(spark, f"{land_dir}/*", arts, spark.createDataFrame([("관련",)], "word string"), f"{out}/daily", f"{out}/ck1", k=2),
                   lambda: comments.start_weekly_counts(spark, f"{land_dir}/*", arts, vecs, CLF, f"{out}/weekly", f"{out}/ck2")):
         with pytest.raises(Exception, match="stopped while writing"):
             start().awaitTermination()
@@ -189,7 +189,7 @@ def test_streams_survive_a_batch_that_fails_while_it_writes(spark, tmp_path, mon
     run()
 
     enriched = enrich_comments(ingest.clean_comments(spark.createDataFrame(all_rows(), COMMENTS_RAW)), arts)
-    want = keywords.daily_headline_keywords(enriched, ["관련"], k=2)
+    want = keywords.daily_headline_keywords(enriched, spark.createDataFrame([("관련",)], "word string"), k=2)
     assert sorted(comments.read_daily_keywords(spark, f"{out}/daily").collect()) == sorted(want.collect())
     weekly = series.weekly_aggregates(scoring.score_enriched(enriched, vecs, CLF), CLF, by=["section_code"])
     want = sorted((r.section_code, r.week_start, name, r.support, r[f"n_{i}"]) for r in weekly.collect() for i, name in enumerate(NAMES))
