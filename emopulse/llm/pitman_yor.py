@@ -1,25 +1,25 @@
 """A hierarchical Pitman-Yor model of words, trained by Gibbs sampling, that scores whole documents.
 
-Each word is drawn from the restaurant of its context, the word before it: short words
-have a restaurant each, longer ones share that of their last two letters.  All context
-restaurants share one parent, the distribution of words alone, whose own base is even
-over all known words and one unknown.  A restaurant's customers are the counts below
-it; its tables are customers of the parent.  Sampling seats all customers anew, several
-times; probabilities are averaged over the later seatings.
+Each word is drawn from the restaurant of the word before it.  The restaurants of
+previous words with the same ending (the last two letters, or the whole of a short word)
+share a parent, and all these share one grandparent, the distribution of words alone,
+whose own base is even over all known words and one unknown.  A restaurant's customers
+are the counts below it; its tables are customers of its parent.  Sampling seats all
+customers anew, several times; probabilities are averaged over the later seatings.
 
 The work runs in blocks of documents and buckets of words:
 
-1. Each block of documents lists its distinct (context, word) pairs, by bucket, and its
-   tokens as indices into that list.
-2. Each bucket adds up the training counts of all blocks.  All contexts of a word are in
-   one bucket, so only totals per context, of which there are at most 65,536, pass
-   through the driver between two seatings.  A seating is drawn from a seed, so a later
-   pass repeats it instead of reading it from disk.
+1. Each block of documents lists its distinct (previous word, word) pairs, by bucket, and
+   its tokens as indices into that list.
+2. Each bucket adds up the training counts of all blocks, then seats its words' customers.
+   Between two seatings, the tables of each previous word are summed over all buckets by a
+   shuffle; only totals per ending, of which there are at most 65,536, pass through the driver.
 3. Each bucket answers the pairs of each block, and each block sums its documents.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -65,54 +65,81 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.rand
 
 
 class Totals(NamedTuple):
-    """What a seating needs to know about the other buckets."""
+    """What a seating needs to know about the other buckets, besides the restaurants of previous words."""
 
+    customers: np.ndarray
+    """Customers of each ending's restaurant."""
     tables: np.ndarray
-    """Tables of each context's restaurant."""
-    parent_tables: int
+    """Tables of each ending's restaurant."""
+    word_tables: int
+    """Tables of the restaurant of words alone."""
 
 
 class Corpus(NamedTuple):
-    customers: np.ndarray
-    """Training tokens after each context."""
     known: int
     """Distinct words in the training tokens."""
-    discount: float
-    parent_discount: float
+    discounts: tuple[float, float, float]
+    """For the restaurants of previous words, of endings and of words alone."""
 
 
 class Bucket:
-    """The restaurants' dishes for the words of one bucket."""
+    """The restaurants' dishes for the words of one bucket; pairs ascend by word and context."""
 
     def __init__(self, number: int, words: np.ndarray, pairs: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
-        self.number, self.words, self.contexts, self.counts = number, words, contexts, counts
-        self.owner = np.repeat(np.arange(len(words)), pairs)
-        self.first = np.cumsum(pairs) - pairs
+        self.number, self.counts = number, counts
+        self.restaurants, self.place = np.unique(contexts, return_inverse=True)
+        owner = np.repeat(np.arange(len(words)), pairs)
+        group = owner << 16 | (contexts >> np.uint64(32)).astype(np.int64)
+        self.pair_first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+        self.group = np.repeat(np.arange(len(self.pair_first)), np.diff(self.pair_first, append=len(group)))
+        self.ending, self.owner = group[self.pair_first] & 0xFFFF, owner[self.pair_first]
+        self.group_first = np.searchsorted(self.owner, np.arange(len(words)))
         self.tables = np.minimum(counts, 1)
-        self._sum_tables()
-        self.parent_tables = np.minimum(self.parent, 1)
+        self.ending_tables = np.minimum(self.ending_customers, 1)
+        self.word_tables = np.minimum(self.word_customers, 1)
 
-    def _sum_tables(self) -> None:
-        self.parent = np.add.reduceat(self.tables, self.first) if len(self.first) else self.tables
+    @property
+    def ending_customers(self) -> np.ndarray:
+        return np.add.reduceat(self.tables, self.pair_first)
 
-    def word_chances(self, corpus: Corpus, totals: Totals) -> np.ndarray:
-        """Each word's probability in the parent restaurant."""
-        fresh = (STRENGTH + corpus.parent_discount * totals.parent_tables) / (corpus.known + 1)
-        return (self.parent - corpus.parent_discount * self.parent_tables + fresh) / (STRENGTH + totals.tables.sum())
+    @property
+    def word_customers(self) -> np.ndarray:
+        return np.add.reduceat(self.ending_tables, self.group_first)
 
-    def seat_anew(self, corpus: Corpus, totals: Totals, turn: int) -> None:
+    def word_chances(self, corpus: Corpus, totals: Totals) -> np.ndarray:
+        """Each word's probability whatever stands before it."""
+        discount = corpus.discounts[2]
+        fresh = (STRENGTH + discount * totals.word_tables) / (corpus.known + 1)
+        return (self.word_customers - discount * self.word_tables + fresh) / (STRENGTH + totals.tables.sum())
+
+    def ending_chances(self, corpus: Corpus, totals: Totals) -> np.ndarray:
+        """Each word's probability after an ending."""
+        discount = corpus.discounts[1]
+        fresh = (STRENGTH + discount * totals.tables[self.ending]) * self.word_chances(corpus, totals)[self.owner]
+        return (self.ending_customers - discount * self.ending_tables + fresh) / (STRENGTH + totals.customers[self.ending])
+
+    def seat_anew(self, corpus: Corpus, totals: Totals, tables: np.ndarray, turn: int) -> None:
+        """Seat all customers, given the ``tables`` of each of ``restaurants`` over all buckets."""
         rng = np.random.default_rng([turn, self.number])
-        fresh = (STRENGTH + corpus.discount * totals.tables[self.contexts]) * self.word_chances(corpus, totals)[self.owner]
-        self.tables = seat(self.counts, fresh, corpus.discount, rng)
-        self._sum_tables()
-        even = (STRENGTH + corpus.parent_discount * totals.parent_tables) / (corpus.known + 1)
-        self.parent_tables = seat(self.parent, np.full(len(self.parent), even), corpus.parent_discount, rng)
+        own, ending, alone = corpus.discounts
+        after_ending, word = self.ending_chances(corpus, totals), self.word_chances(corpus, totals)
+        self.tables = seat(self.counts, (STRENGTH + own * tables[self.place]) * after_ending[self.group], own, rng)
+        self.ending_tables = seat(self.ending_customers, (STRENGTH + ending * totals.tables[self.ending]) * word[self.owner], ending, rng)
+        even = (STRENGTH + alone * totals.word_tables) / (corpus.known + 1)
+        self.word_tables = seat(self.word_customers, np.full(len(self.word_tables), even), alone, rng)
+
+    def chances(self, corpus: Corpus, totals: Totals, tables: np.ndarray, customers: np.ndarray) -> np.ndarray:
+        """Probability of each pair's word after the word before it."""
+        discount = corpus.discounts[0]
+        fresh = (STRENGTH + discount * tables[self.place]) * self.ending_chances(corpus, totals)[self.group]
+        return (self.counts - discount * self.tables + fresh) / (STRENGTH + customers[self.place])
 
-    def chances(self, corpus: Corpus, totals: Totals) -> np.ndarray:
-        """Probability of each pair's word after its context."""
-        fresh = STRENGTH + corpus.discount * totals.tables[self.contexts]
-        own = self.counts - corpus.discount * self.tables
-        return (own + fresh * self.word_chances(corpus, totals)[self.owner]) / (STRENGTH + corpus.customers[self.contexts])
+    def state(self) -> bytes:
+        return squeeze(np.concatenate((self.tables, self.ending_tables, self.word_tables)))
+
+    def resume(self, state: bytes) -> None:
+        sizes = np.cumsum([len(self.tables), len(self.ending_tables), len(self.word_tables)])
+        self.tables, self.ending_tables, self.word_tables = np.split(expand(state, int(sizes[-1]), "i8"), sizes[:-1])
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -123,14 +150,31 @@ def expand(packed: bytes, size: int, dtype: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, size * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype)
 
 
+def pack_contexts(contexts: np.ndarray) -> bytes:
+    """Distinct contexts once, then the place of each; equal bytes of neighbours stand together, which packs them well."""
+    known, place = np.unique(contexts, return_inverse=True)
+    columns = [x.view(np.uint8).reshape(len(x), -1).T.ravel() for x in (known, place.astype(np.uint32))]
+    return len(known).to_bytes(4, "little") + squeeze(np.concatenate(columns))
+
+
+def read_contexts(packed: bytes, size: int) -> np.ndarray:
+    n = int.from_bytes(packed[:4], "little")
+    data = expand(packed[4:], 8 * n + 4 * size, "u1")
+    known, place = (np.ascontiguousarray(x.reshape(width, -1).T).view(kind).ravel() for x, width, kind in ((data[:8 * n], 8, "<u8"), (data[8 * n:], 4, "<u4")))
+    return known[place]
+
+
 def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end after each text, the context of each, and the number of tokens of each text."""
+    """Word hashes with an end after each text, the context of each, and the number of tokens of each text.
+
+    A context is the word before: its ending in the upper half, 32 bits of its hash in the lower.
+    """
     words = split_words(texts)
     letters = LOWER[np.frombuffer(b" ".join([*((t or "").encode("utf-8", "surrogatepass") for t in texts), b""]), np.uint8)].astype(np.uint64)
     size = words.ends - words.starts
     last = [np.where(size >= k, letters[np.maximum(words.ends - k, 0)], 0) for k in (1, 2, 3)]
     shape = last[0] | last[1] << np.uint64(8) | np.where(size <= 3, last[2] << np.uint64(16) | np.uint64(1 << 24), 0).astype(np.uint64)
-    context = (mix(shape) >> np.uint64(48)).astype(np.uint16)
+    context = mix(shape) >> np.uint64(48) << np.uint64(32) | words.hashes & np.uint64(0xFFFFFFFF)
     return np.insert(words.hashes, words.first[1:], END), np.insert(context, words.first[:-1], 0), np.diff(words.first) + 1
 
 
@@ -152,9 +196,10 @@ def list_pairs(docs: DataFrame, buckets: int) -> DataFrame:
                 order = np.argsort(bucket, kind="stable")
                 rank = np.empty(len(order), np.int64)
                 rank[order] = np.arange(len(order))
-                pairs, token = np.unique(rank[word] << 16 | contexts, return_inverse=True)
+                before, place = np.unique(contexts, return_inverse=True)
+                pairs, token = np.unique(rank[word] << 32 | place, return_inverse=True)
                 train = np.bincount(token[np.repeat(~held[a:b], sizes)], minlength=len(pairs))
-                per_word = np.bincount(pairs >> 16, minlength=len(order))
+                per_word = np.bincount(pairs >> 32, minlength=len(order))
                 first_word = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 first_pair = np.concatenate(([0], np.cumsum(per_word)))[first_word]
                 block = part << 32 | number
@@ -164,7 +209,7 @@ def list_pairs(docs: DataFrame, buckets: int) -> DataFrame:
                     w, p = slice(first_word[k], first_word[k + 1]), slice(first_pair[k], first_pair[k + 1])
                     if p.start < p.stop:
                         rows.append({"block": block, "bucket": k, "n_words": w.stop - w.start, "n_pairs": p.stop - p.start, "words": known[order[w]].tobytes(), "per_word": squeeze(per_word[w].astype(np.uint32)),
-                                     "contexts": squeeze((pairs[p] & 0xFFFF).astype(np.uint16)), "counts": squeeze(train[p].astype(np.int64))})
+                                     "contexts": pack_contexts(before[pairs[p] & 0xFFFFFFFF]), "counts": squeeze(train[p].astype(np.int64))})
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -181,17 +226,18 @@ PAIRS = ["bucket", "n_words", "n_pairs", "words", "per_word", "contexts", "count
 
 def read_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return (np.frombuffer(row["words"], np.uint64), expand(row["per_word"], row["n_words"], "u4").astype(np.int64),
-            expand(row["contexts"], row["n_pairs"], "u2"), expand(row["counts"], row["n_pairs"], "i8"))
+            read_contexts(row["contexts"], row["n_pairs"]), expand(row["counts"], row["n_pairs"], "i8"))
 
 
 def add_up(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """One list of pairs with the summed counts of several."""
     words, per_word, contexts, counts = (np.concatenate(x) for x in zip(*parts))
     known, word = np.unique(words, return_inverse=True)
-    pairs, place = np.unique(np.repeat(word, per_word) << 16 | contexts, return_inverse=True)
+    before, context = np.unique(contexts, return_inverse=True)
+    pairs, place = np.unique(np.repeat(word, per_word) << 32 | context, return_inverse=True)
     total = np.zeros(len(pairs), np.int64)
     np.add.at(total, place, counts)
-    return known, np.bincount(pairs >> 16, minlength=len(known)), (pairs & 0xFFFF).astype(np.uint16), total
+    return known, np.bincount(pairs >> 32, minlength=len(known)), before[pairs & 0xFFFFFFFF], total
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -215,7 +261,7 @@ def merge_buckets(pairs: DataFrame) -> DataFrame:
             words, per_word, contexts, counts = add_up(parts)
             yield pa.RecordBatch.from_pylist([{
                 "bucket": bucket, "n_words": len(words), "n_pairs": len(contexts), "words": words.tobytes(), "per_word": squeeze(per_word.astype(np.uint32)),
-                "contexts": squeeze(contexts), "counts": squeeze(counts)}], schema=arrow)
+                "contexts": pack_contexts(contexts), "counts": squeeze(counts)}], schema=arrow)
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -223,58 +269,124 @@ def merge_buckets(pairs: DataFrame) -> DataFrame:
     return pairs.select(PAIRS).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, pairs.select(PAIRS).schema)
 
 
-def context_sums(model: DataFrame, corpus: Corpus | None, history: list[Totals]) -> dict[tuple[str, int], int]:
-    """Sums over all buckets after the seatings in ``history``, by name and context."""
+def shares(restaurants: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts restaurants summed in one place together, and where each place's begin."""
+    place = (mix(restaurants) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    return order, np.searchsorted(place[order], np.arange(buckets + 1))
+
+
+def seat_buckets(rows: DataFrame, corpus: Corpus | None, totals: Totals | None, turn: int, buckets: int) -> DataFrame:
+    """Seat every bucket anew, or for the first time without ``corpus``.
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = {name: np.zeros(1 << 16, np.int64) for name in ("tables", "customers", "other")}
+    Gives a row with the state of each bucket (``share`` -1) and rows with its tables and customers by previous word.
+    """
+
+    def seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             bucket = Bucket(row["bucket"], *read_pairs(row))
-            for turn, totals in enumerate(history):
-                bucket.seat_anew(corpus, totals, turn)
-            np.add.at(total["tables"], bucket.contexts, bucket.tables)
-            if corpus is None:
-                np.add.at(total["customers"], bucket.contexts, bucket.counts)
-            c, p = bucket.counts, bucket.parent
-            total["other"][:6] += [bucket.parent_tables.sum(), (p > 0).sum(), (c == 1).sum(), (c == 2).sum(), (p == 1).sum(), (p == 2).sum()]
-        for name, values in total.items():
-            at = np.flatnonzero(values)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(values[at])], ["name", "at", "n"])
-
-    summed = model.mapInArrow(sums, "name string, at long, n long").groupBy("name", "at").agg(F.sum("n").alias("n"))
-    return {(row.name, row.at): row.n for row in summed.collect()}
-
-
-def _by_context(sums: dict[tuple[str, int], int], name: str) -> np.ndarray:
-    out = np.zeros(1 << 16, np.int64)
-    for (kind, at), n in sums.items():
-        if kind == name:
-            out[at] = n
+            if corpus:
+                [last] = row["seatings"]
+                bucket.resume(last["state"])
+                bucket.seat_anew(corpus, totals, read_sums(bucket, last["sums"], buckets)[0], turn)
+            sums = []
+            for name, values in (("customers", bucket.ending_customers), ("tables", bucket.ending_tables)):
+                total = np.bincount(bucket.ending, values, 1 << 16).astype(np.int64)
+                sums += [{"name": name, "at": at, "n": total[at]} for at in np.flatnonzero(total).tolist()]
+            levels = (bucket.counts, bucket.ending_customers, bucket.word_customers)
+            other = [bucket.word_tables.sum(), (levels[2] > 0).sum(), *((x == k).sum() for x in levels for k in (1, 2))]
+            sums += [{"name": "other", "at": k, "n": int(n)} for k, n in enumerate(other)]
+            out = [{"bucket": bucket.number, "share": -1, "state": bucket.state(), "totals": sums}]
+            order, first = shares(bucket.restaurants, buckets)
+            own = [np.bincount(bucket.place, x, len(order)).astype(np.int64)[order] for x in (bucket.tables, bucket.counts)]
+            for k in range(buckets):
+                a, b = first[k], first[k + 1]
+                if a < b:
+                    out.append({"bucket": bucket.number, "share": k, "size": b - a, "restaurants": pack_contexts(bucket.restaurants[order[a:b]]),
+                                "sums": squeeze(np.concatenate([x[a:b] for x in own]))})
+            yield pa.RecordBatch.from_pylist(out, schema=arrow)
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string("bucket int, share int, state binary, totals array<struct<name string, at long, n long>>, size int, restaurants binary, sums binary")
+    arrow = to_arrow_schema(schema)
+    return rows.mapInArrow(seating, schema)
+
+
+def read_sums(bucket: Bucket, parts: list[dict], buckets: int) -> np.ndarray:
+    """Tables and customers of each of the bucket's restaurants over all buckets."""
+    order, first = shares(bucket.restaurants, buckets)
+    out = np.zeros((2, len(order)), np.int64)
+    for part in parts:
+        at = order[first[part["share"]]:first[part["share"] + 1]]
+        out[:, at] = expand(part["sums"], 2 * len(at), "i8").reshape(2, -1)
     return out
 
 
-def answer_pairs(pairs: DataFrame, model: DataFrame, corpus: Corpus, history: list[Totals]) -> DataFrame:
+def with_sums(seated: DataFrame, turn: int) -> DataFrame:
+    """Each bucket's state with the sums over all buckets for its previous words."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share, rows in itertools.groupby(rows_of(batches), key=lambda row: row["share"]):
+            rows = list(rows)
+            known, place = np.unique(np.concatenate([read_contexts(r["restaurants"], r["size"]) for r in rows]), return_inverse=True)
+            own = np.concatenate([expand(r["sums"], 2 * r["size"], "i8").reshape(2, -1) for r in rows], axis=1)
+            total = np.stack([np.bincount(place, x, len(known)).astype(np.int64)[place] for x in own])
+            ends = np.cumsum([r["size"] for r in rows])
+            for row, part in zip(rows, np.split(total, ends[:-1], axis=1)):
+                yield pa.RecordBatch.from_arrays([pa.array([row["bucket"]], pa.int32()), pa.array([share], pa.int32()), pa.array([squeeze(part)])], ["bucket", "share", "sums"])
+
+    parts = seated.where("share >= 0").select("bucket", "share", "size", "restaurants", "sums").repartition("share").sortWithinPartitions("share")
+    summed = parts.mapInArrow(add, "bucket int, share int, sums binary").groupBy("bucket").agg(F.collect_list(F.struct("share", "sums")).alias("sums"))
+    return seated.where("share < 0").select("bucket", "state").join(summed, "bucket").select("bucket", F.struct(F.lit(turn).alias("turn"), "state", "sums").alias("seating"))
+
+
+def collect_totals(seated: DataFrame) -> tuple[Totals, list[int]]:
+    """Totals per ending, and the numbers that hold for all words."""
+    sums = seated.where("share < 0").select(F.inline("totals")).groupBy("name", "at").agg(F.sum("n").alias("n")).collect()
+    out = {name: np.zeros(1 << 16, np.int64) for name in ("customers", "tables", "other")}
+    for row in sums:
+        out[row.name][row.at] = row.n
+    return Totals(out["customers"], out["tables"], int(out["other"][0])), out["other"][:8].tolist()
+
+
+def price_pairs(rows: DataFrame, corpus: Corpus, history: dict[int, Totals], buckets: int) -> DataFrame:
+    """For every bucket: log10 of each pair's probability, averaged over the seatings in ``history``."""
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            bucket, chance = Bucket(row["bucket"], *read_pairs(row)), 0
+            for seating in sorted(row["seatings"], key=lambda x: x["turn"]):
+                bucket.resume(seating["state"])
+                chance = chance + bucket.chances(corpus, history[seating["turn"]], *read_sums(bucket, seating["sums"], buckets))
+            logs = squeeze(np.log10(chance / len(history)).astype(np.float32))
+            yield pa.RecordBatch.from_pylist([{**{name: row[name] for name in PAIRS}, "logs": logs}], schema=arrow)
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = rows.select(*PAIRS, F.lit(b"").alias("logs")).schema
+    arrow = to_arrow_schema(schema)
+    return rows.mapInArrow(price, schema)
+
+
+def answer_pairs(pairs: DataFrame, priced: DataFrame) -> DataFrame:
     """For every block and bucket: log10 of each pair's probability, and each pair's word count in training."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             words, per_word, contexts, counts = read_pairs(row)
             if row["block"] is None:  # the bucket itself comes before the blocks that ask it
-                bucket, chance = Bucket(row["bucket"], words, per_word, contexts, counts), 0
-                for turn, totals in enumerate(history):
-                    if turn > BURN_IN:
-                        chance = chance + bucket.chances(corpus, totals)
-                    if turn < len(history) - 1:
-                        bucket.seat_anew(corpus, totals, turn)
-                logs = np.log10(chance / (len(history) - 1 - BURN_IN)).astype(np.float32)
-                known, keys, seen = words, bucket.owner << 16 | contexts, np.add.reduceat(counts, bucket.first)
+                known, before, logs = words, np.unique(contexts), expand(row["logs"], row["n_pairs"], "f4")
+                keys = np.repeat(np.arange(len(known)), per_word) << 32 | np.searchsorted(before, contexts)
+                seen = np.add.reduceat(counts, np.cumsum(per_word) - per_word)
                 continue
             word = np.repeat(np.searchsorted(known, words), per_word)
-            place = np.searchsorted(keys, word << 16 | contexts)
+            place = np.searchsorted(keys, word << 32 | np.searchsorted(before, contexts))
             yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([row["bucket"]], pa.int32()), pa.array([row["n_pairs"]], pa.int32()),
                                               pa.array([squeeze(logs[place])]), pa.array([squeeze(seen[word])])], ["block", "bucket", "n_pairs", "logs", "seen"])
 
-    asked = model.withColumn("block", F.lit(None).cast("long")).unionByName(pairs.select("block", *PAIRS))
+    asked = priced.withColumn("block", F.lit(None).cast("long")).unionByName(pairs.select("block", *PAIRS), allowMissingColumns=True)
     return (asked.repartition("bucket").sortWithinPartitions("bucket", F.col("block").asc_nulls_first())
             .mapInArrow(answer, "block long, bucket int, n_pairs int, logs binary, seen binary"))
 
@@ -295,16 +407,20 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     pairs = blocks.where("bucket >= 0")
     model = write_table(merge_buckets(pairs), f"{folder}/model")
 
-    sums = context_sums(model, None, [])
-    rate = [sums.get(("other", k), 0) for k in range(6)]
-    customers = _by_context(sums, "customers")
-    corpus = Corpus(customers, rate[1], (rate[2] + 1) / (rate[2] + 2 * rate[3] + 2), (rate[4] + 1) / (rate[4] + 2 * rate[5] + 2))
-    history = [Totals(_by_context(sums, "tables"), rate[0])]
-    for _ in range(SEATINGS):
-        sums = context_sums(model, corpus, history)
-        history.append(Totals(_by_context(sums, "tables"), sums.get(("other", 0), 0)))
-    answers = answer_pairs(pairs, model, corpus, history)
-    total, known = int(customers.sum()), corpus.known
+    seated = write_table(seat_buckets(model, None, None, 0, buckets), f"{folder}/seating-0")
+    totals, (_, known, *rare) = collect_totals(seated)
+    corpus = Corpus(known, tuple((once + 1) / (once + 2 * twice + 2) for once, twice in zip(rare[::2], rare[1::2])))
+    history, kept = {}, []
+    for turn in range(1, SEATINGS + 1):
+        last = with_sums(seated, turn - 1).select("bucket", F.array("seating").alias("seatings"))
+        seated = write_table(seat_buckets(model.join(last, "bucket"), corpus, totals, turn, buckets), f"{folder}/seating-{turn}")
+        totals, _ = collect_totals(seated)
+        if turn > BURN_IN:
+            history[turn] = totals
+            kept.append(with_sums(seated, turn))
+    seatings = functools.reduce(DataFrame.unionByName, kept).groupBy("bucket").agg(F.collect_list("seating").alias("seatings"))
+    answers = answer_pairs(pairs, price_pairs(model.join(seatings, "bucket"), corpus, history, buckets))
+    total = blocks.where("bucket < 0").select(F.explode(F.arrays_zip("held", "sizes")).alias("d")).where("not d.held").agg(F.sum("d.sizes")).first()[0] or 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in itertools.groupby(rows_of(batches), key=lambda row: row["block"]):

@@ -84,6 +84,14 @@ def test_model_learns_word_order_and_handles_odd_rows(spark):
     assert score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_each_previous_word_has_its_own_followers(spark):
+    """Previous words that end alike are told apart: what follows one is unlikely after the other."""
+    rows = [(k, "walking home" if k % 2 else "talking loud") for k in range(1, 400)] + [(400, "walking home"), (410, "walking loud")]
+    got = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 400).collect()}
+    assert got[400].score > got[410].score + 1
+    assert abs(got[400].base_score - got[410].base_score) < 0.01
+
+
 def test_languages_without_stop_words_are_not_judged_by_them(spark):
     korean = "오늘 아침 국회에서 새로운 예산안이 통과되었고 여야 의원들은 각자 다른 평가를 내놓으며 앞으로의 일정을 논의하기로 했다 " \
              "시민들은 이번 결정이 물가와 일자리에 어떤 영향을 줄지 지켜보고 있으며 전문가들은 내년 상반기에 효과가 나타날 것으로 본다"
