@@ -10,8 +10,10 @@
 4. A bucket's smallest member is its hub; each other member is compared with the hub alone,
    on their full sets, so candidates form stars and grow with a bucket's size, not with its square.
 5. Most buckets then lie in one component.  Members of those that do not may still miss a link to
-   each other.  Two sets that are similar enough share one of the rarest shingles of either, and a text has
-   few that others of these members share; only members that meet in one are compared.
+   each other.  Families of such members, joined by common buckets, are mostly edited copies of one text, so
+   nearly all their shingles are common and tell nothing.  Each member is therefore described by how its set differs
+   from the family's usual one.  Two members that are similar enough differ from it alike in many places, while
+   separate edits hardly ever coincide; only members that share enough differences are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emopulse.llm.components import connected_components
@@ -30,8 +32,6 @@ from emopulse.runtime import new_workspace, ship_by_value, write_table
 ship_by_value(__name__)
 
 BANDS, ROWS = 48, 8
-MARKS = 16
-"""Longs in the bitmap of a set."""
 
 
 def donor_order(bins: int) -> np.ndarray:
@@ -62,25 +62,8 @@ def signatures(hashes: np.ndarray, first: np.ndarray, bins: int, donors: np.ndar
     return out.reshape(-1, bins)
 
 
-def bitmaps(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One row of ``MARKS`` longs for each set, in which every member sets one bit."""
-    bits = np.zeros((len(first) - 1, 64 * MARKS), bool)
-    bits[np.repeat(np.arange(len(first) - 1), np.diff(first)), hashes % np.uint64(64 * MARKS)] = True
-    return np.packbits(bits, axis=1).view(np.int64)
-
-
-def can_be_similar(percent: int) -> Column:
-    """Whether two sets ``x`` and ``y`` may reach ``percent``: each bit that only one has is a member the other lacks."""
-    def most(a: str, b: str) -> Column:
-        lacking = sum(F.bit_count(F.get(f"{a}.marks", F.lit(k)).bitwiseAND(F.bitwise_not(F.get(f"{b}.marks", F.lit(k))))) for k in range(MARKS))
-        return F.col(f"{a}.n_shingles") - lacking
-
-    needed = percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    return ((100 + percent) * most("x", "y") >= needed) & ((100 + percent) * most("y", "x") >= needed)
-
-
 def sketches(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> DataFrame:
-    """Per row of ``docs (id, text_key, text)``: size of its shingle set, a 128-bit key of the set, one bucket for each band, and the set's bitmap."""
+    """Per row of ``docs (id, text_key, text)``: size of its shingle set, a 128-bit key of the set and one bucket for each band."""
     donors = docs.sparkSession.sparkContext.broadcast(donor_order(bands * rows))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,14 +78,13 @@ def sketches(docs: DataFrame, shingle_words: int, bands: int, rows: int) -> Data
                 keys = [(s[sets.first[1:]] - s[sets.first[:-1]]).view(np.int64) for s in sums]
                 minima = signatures(sets.hashes, sets.first, bands * rows, donors.value).reshape(b - a, bands, rows)
                 buckets = mix((mix(minima) * weights).sum(axis=2, dtype=np.uint64) + salts)
-                lists = [pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * width), pa.array(values.ravel().view(np.int64)))
-                         for width, values in ((bands, buckets), (MARKS, bitmaps(sets.hashes, sets.first)))]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * bands), pa.array(buckets.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.select(["id", "text_key"]).slice(a, b - a).columns, pa.array(n), *map(pa.array, keys), *lists],
-                    ["id", "text_key", "n_shingles", "set_a", "set_b", "buckets", "marks"])
+                    [*batch.select(["id", "text_key"]).slice(a, b - a).columns, pa.array(n), *map(pa.array, keys), lists],
+                    ["id", "text_key", "n_shingles", "set_a", "set_b", "buckets"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, text_key long, n_shingles long, set_a long, set_b long, buckets array<long>, marks array<long>")
+    return docs.mapInArrow(sketch, f"id {kind}, text_key long, n_shingles long, set_a long, set_b long, buckets array<long>")
 
 
 def compare_pairs(pairs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -125,11 +107,10 @@ def compare_pairs(pairs: DataFrame, members: DataFrame, shingle_words: int, perc
     return pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, alike boolean")
 
 
-def rare_shingle_pairs(members: DataFrame, folder: str, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of ``members (member, component, n_shingles, marks, text)`` in different components that may reach ``percent``.
+def differences(members: DataFrame, shingle_words: int) -> DataFrame:
+    """``members (member, component, family, n_shingles, text)`` without texts, with ``odd``: shingles that either the member or its family's usual set lacks.
 
-    A set that shares ``percent`` of the union with another holds at least that share of its own shingles in common with it, so one of
-    its rarest ones, as many as the rest and one more, is common to both.  Shingles that no other member has cannot be it, though they are the rarest.
+    The usual set holds the shingles of more than half of the family, so it is at most twice as large as an average set.
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,19 +118,51 @@ def rare_shingle_pairs(members: DataFrame, folder: str, shingle_words: int, perc
             texts = batch.column("text").to_pylist()
             for a, b in text_blocks(texts):
                 sets = shingle_sets(texts[a:b], shingle_words)
-                member = np.repeat(batch.column("member").to_numpy()[a:b], np.diff(sets.first))
-                yield pa.RecordBatch.from_arrays([pa.array(member), pa.array(sets.hashes.view(np.int64))], ["member", "shingle"])
+                family = np.repeat(batch.column("family").to_numpy()[a:b], np.diff(sets.first))
+                yield pa.RecordBatch.from_arrays([pa.array(family), pa.array(sets.hashes.view(np.int64))], ["family", "shingle"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, usual = batch.column("text").to_pylist(), batch.column("usual")
+            for a, b in text_blocks(texts):
+                sets = shingle_sets(texts[a:b], shingle_words)
+                odd = [np.setxor1d(sets.hashes[sets.first[i]:sets.first[i + 1]].view(np.int64), usual[a + i].values.to_numpy(), assume_unique=True)
+                       for i in range(b - a)]
+                yield batch.select(["member", "component", "family", "n_shingles"]).slice(a, b - a).append_column("odd", pa.array(odd, pa.list_(pa.int64())))
+
+    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
+    held = members.select("family", "text").mapInArrow(shingles, "family long, shingle long").groupBy("family", "shingle").agg(F.count("*").alias("holders"))
+    usual = held.join(sizes, "family").groupBy("family").agg(F.collect_list(F.when(F.expr("2 * holders > size"), F.col("shingle"))).alias("usual"))
+    return (members.join(usual, "family").select("member", "component", "family", "n_shingles", "text", "usual")
+            .mapInArrow(compare, "member long, component long, family long, n_shingles long, odd array<long>"))
 
-    found = write_table(members.select("member", "text").mapInArrow(shingles, "member long, shingle long"), f"{folder}/shingles")
-    common = found.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    of_member = Window.partitionBy("member")
-    ranked = found.join(common, "shingle").select(
-        "member", "shingle", F.count("*").over(of_member).alias("n_common"), F.row_number().over(of_member.orderBy("holders", "shingle")).alias("place"))
-    telling = ranked.join(members.drop("text"), "member").where(f"place <= n_common - ceil(n_shingles * {percent} / 100) + 1")
-    telling = write_table(telling.drop("n_common", "place"), f"{folder}/telling")
-    meet = F.expr("x.shingle = y.shingle and x.member < y.member and x.component != y.component")
-    pairs = telling.alias("x").join(telling.alias("y"), meet & can_be_similar(percent))
-    return pairs.select(F.col("x.member").alias("a"), F.col("y.member").alias("b")).distinct()
+
+def telling_pairs(members: DataFrame, folder: str, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``members (member, component, family, n_shingles, text)`` that join all components of a family which similar members join.
+
+    Sets ``x`` and ``y`` with ``dx`` and ``dy`` differences from the usual set, ``both`` of them in common, differ from each other
+    in ``dx + dy - 2 * both`` shingles.  They reach ``percent`` if and only if ``2 * (100 + percent) * both`` is at least the sum
+    of their ``distance``, ``(100 + percent) * dx - (100 - percent) * |x|``.  If that sum is not above 0, both are similar to the
+    family's nearest member as well, so pairs with that one suffice.  All other pairs share a difference; at the first one they share,
+    each must have enough shared differences ahead.
+    """
+    odd = write_table(differences(members, shingle_words), f"{folder}/differences")
+    odd = odd.withColumn("distance", (100 + percent) * F.size("odd") - (100 - percent) * F.col("n_shingles"))
+    nearest = odd.groupBy("family").agg(F.min(F.struct("distance", "member", "component")).alias("nearest"))
+    odd = odd.join(nearest, "family")
+    central = odd.where("distance + nearest.distance <= 0 and component != nearest.component").select(F.col("nearest.member").alias("a"), F.col("member").alias("b"))
+
+    places = odd.select("member", "component", "family", "n_shingles", "distance", F.col("nearest.distance").alias("least"),
+                        F.size("odd").alias("n_odd"), F.explode("odd").alias("shingle"))
+    common = places.groupBy("family", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ahead = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("holders"), "shingle"))
+    telling = places.join(common, ["family", "shingle"]).withColumn("ahead", ahead)
+    telling = telling.where(f"{2 * (100 + percent)} * ahead >= distance + least and {percent} * (n_odd - ahead) <= {100 - percent} * n_shingles")
+    telling = write_table(telling.select("member", "component", "family", "shingle", "distance", "ahead"), f"{folder}/telling")
+    meet = F.expr(f"""x.family = y.family and x.shingle = y.shingle and x.member < y.member and x.component != y.component
+                      and x.distance + y.distance > 0 and {2 * (100 + percent)} * least(x.ahead, y.ahead) >= x.distance + y.distance""")
+    pairs = telling.alias("x").join(telling.alias("y"), meet)
+    return pairs.select(F.col("x.member").alias("a"), F.col("y.member").alias("b")).union(central).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -169,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketch = write_table(sketches(docs, shingle_words, bands, rows), f"{folder}/sketches")
 
     classes = (sketch.where("n_shingles > 0").groupBy("set_a", "set_b")
-               .agg(F.min(F.struct("id", "text_key")).alias("first"), F.min("id").alias("name"), F.first(F.struct("n_shingles", "buckets", "marks")).alias("sketch")))
+               .agg(F.min(F.struct("id", "text_key")).alias("first"), F.min("id").alias("name"), F.first(F.struct("n_shingles", "buckets")).alias("sketch")))
     classes = write_table(classes.select(F.monotonically_increasing_id().alias("member"), "set_a", "set_b", "first", "name", "sketch.*"), f"{folder}/classes")
     placed = classes.select("member", F.explode("buckets").alias("bucket"))
     hubs = placed.groupBy("bucket").agg(F.min("member").alias("hub"), F.max("member").alias("last")).where("hub < last").drop("last")
@@ -185,10 +198,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Each member but the hub has met the hub alone, so those in different components can still miss a link.
     left = stars.join(components, "member", "left").select("bucket", "member", F.coalesce("component", "member").alias("component"))
-    still = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = left.join(still.select("bucket"), "bucket").select("member", "component").distinct()
-    open_ = write_table(open_.join(classes.select("member", "n_shingles", "marks"), "member").join(texts, "member"), f"{folder}/open")
-    missed = compare_pairs(rare_shingle_pairs(open_, folder, shingle_words, percent), texts, shingle_words, percent).where("alike")
+    still = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("member").alias("first")).where("low < high")
+    met = write_table(left.join(still.select("bucket", "first"), "bucket").select("member", "component", "first").distinct(), f"{folder}/met")
+    families = connected_components(met.select("member", "first")).select(F.col("node").alias("member"), F.col("component").alias("family"))
+    open_ = met.select("member", "component").distinct().join(families, "member", "left").withColumn("family", F.coalesce("family", "member"))
+    open_ = write_table(open_.join(classes.select("member", "n_shingles"), "member").join(texts, "member"), f"{folder}/open")
+    missed = compare_pairs(telling_pairs(open_, folder, shingle_words, percent), texts, shingle_words, percent).where("alike")
     ends = [open_.select(F.col("member").alias(side), F.col("component").alias(f"{side}_component")) for side in "ab"]
     missed = missed.join(ends[0], "a").join(ends[1], "b").select("a_component", "b_component")
     merged = connected_components(missed).select(F.col("node").alias("component"), F.col("component").alias("whole"))

@@ -9,7 +9,7 @@ import pytest
 from corpus_pipeline import keep_one_of_near_copies
 from emopulse.llm.components import connected_components
 from emopulse.llm.decontamination import alignment_scores, benchmark_leaks
-from emopulse.llm.near_duplicates import near_duplicates
+from emopulse.llm.near_duplicates import near_duplicates, telling_pairs
 from emopulse.llm.repeated_spans import remove_repeated_spans
 from emopulse.llm.wordhash import split_words
 
@@ -67,6 +67,20 @@ def test_texts_from_one_template_are_told_apart(spark):
     assert {r.doc_id for r in groups} == linked
 
 
+def test_separately_edited_copies_are_not_compared_with_each_other(spark, tmp_path):
+    # 120 invented copies of one text, each with edits of its own; every twelfth also repeats the edits of the copy before it.
+    rng = random.Random(4)
+    base, rows, edits = [f"w{k}" for k in range(200)], [], {}
+    for i in range(120):
+        edits = {k: f"e{i}x{k}" for k in rng.sample(range(200), 20)} if i % 12 else {**edits, 7: "again"}
+        rows.append((i, " ".join(edits.get(k, word) for k, word in enumerate(base))))
+    sets = [set(t.split()) for _, t in rows]
+    alike = {(a, b) for a, b in combinations(range(120), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    members = spark.createDataFrame([(i, i, 0, len(sets[i]), t) for i, t in rows], "member long, component long, family long, n_shingles long, text string")
+    pairs = {(r.a, r.b) for r in telling_pairs(members, str(tmp_path), 1, 85).collect()}
+    assert alike <= pairs and 9 <= len(alike) <= len(pairs) < 200
+
+
 def test_rows_with_one_id_are_judged_by_their_texts(spark):
     long_, other = (" ".join(sentences(random.Random(seed), 8)) for seed in (1, 2))
     rows = [(5, long_), (5, other), (3, f"{long_} end"), (9, other)]
