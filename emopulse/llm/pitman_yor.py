@@ -10,18 +10,22 @@ customers anew, several times; probabilities are averaged over the later seating
 The work runs in blocks of documents and buckets of words:
 
 1. Each block of documents lists its distinct (previous word, word) pairs, by bucket, and
-   its tokens as indices into that list.
-2. Each bucket adds up the training counts of all blocks, then seats its words' customers.
-   Between two seatings, the tables of each previous word are summed over all buckets by a
-   shuffle; only totals per ending, of which there are at most 65,536, pass through the driver.
-3. Each bucket answers the pairs of each block, and each block sums its documents.
+   the documents that use each pair.
+2. Each bucket adds up the training counts of all blocks, and notes where each block's pairs
+   stand in its list.  From then on hashes of words are no longer needed.
+3. Each bucket seats its words' customers.  After every seating, the tables of each previous
+   word are summed over all buckets by a shuffle; only totals per ending, of which there are
+   at most 65,536, pass through the driver.
+4. Each bucket answers the pairs of each block, and each block sums its documents.
+
+A seating overwrites the one before it, unless probabilities are averaged over both.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,11 +35,11 @@ from pyspark.sql import functions as F
 
 from emopulse.llm.piece_cache import ranges
 from emopulse.llm.wordhash import LOWER, mix, split_words, text_blocks
-from emopulse.runtime import new_workspace, ship_by_value, write_table
+from emopulse.runtime import new_workspace, ship_by_value, short_lived_shuffles, write_table
 
 ship_by_value(__name__)
 
-BLOCK_CHARS = 10_000_000
+BLOCK_CHARS = 5_000_000
 SEATINGS, BURN_IN = 6, 3
 STRENGTH = 1.0
 END = np.uint64(1)
@@ -85,16 +89,19 @@ class Corpus(NamedTuple):
 class Bucket:
     """The restaurants' dishes for the words of one bucket; pairs ascend by word and context."""
 
-    def __init__(self, number: int, words: np.ndarray, pairs: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
-        self.number, self.counts = number, counts
-        self.restaurants, self.place = np.unique(contexts, return_inverse=True)
-        owner = np.repeat(np.arange(len(words)), pairs)
-        group = owner << 16 | (contexts >> np.uint64(32)).astype(np.int64)
+    def __init__(self, row: dict):
+        self.number, self.first = row["bucket"], np.array(row["first"])
+        """``first`` tells where the restaurants of each share begin."""
+        words, pairs = row["n_words"], row["n_pairs"]
+        self.counts, self.place = unpack(row["counts"], pairs, "i8"), unpack(row["place"], pairs, "u4")
+        endings = unpack(row["endings"], int(self.first[-1]), "u2").astype(np.int64)
+        owner = np.repeat(np.arange(words), unpack(row["per_word"], words, "u4"))
+        group = owner << 16 | endings[self.place]
         self.pair_first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
         self.group = np.repeat(np.arange(len(self.pair_first)), np.diff(self.pair_first, append=len(group)))
         self.ending, self.owner = group[self.pair_first] & 0xFFFF, owner[self.pair_first]
-        self.group_first = np.searchsorted(self.owner, np.arange(len(words)))
-        self.tables = np.minimum(counts, 1)
+        self.group_first = np.searchsorted(self.owner, np.arange(words))
+        self.tables = np.minimum(self.counts, 1)
         self.ending_tables = np.minimum(self.ending_customers, 1)
         self.word_tables = np.minimum(self.word_customers, 1)
 
@@ -119,7 +126,7 @@ class Bucket:
         return (self.ending_customers - discount * self.ending_tables + fresh) / (STRENGTH + totals.customers[self.ending])
 
     def seat_anew(self, corpus: Corpus, totals: Totals, tables: np.ndarray, turn: int) -> None:
-        """Seat all customers, given the ``tables`` of each of ``restaurants`` over all buckets."""
+        """Seat all customers, given the ``tables`` of each previous word's restaurant over all buckets."""
         rng = np.random.default_rng([turn, self.number])
         own, ending, alone = corpus.discounts
         after_ending, word = self.ending_chances(corpus, totals), self.word_chances(corpus, totals)
@@ -134,34 +141,46 @@ class Bucket:
         fresh = (STRENGTH + discount * tables[self.place]) * self.ending_chances(corpus, totals)[self.group]
         return (self.counts - discount * self.tables + fresh) / (STRENGTH + customers[self.place])
 
+    def share_out(self, values: np.ndarray) -> list[bytes]:
+        """Sums of the pairs' ``values`` by restaurant, for each share."""
+        total = np.bincount(self.place, values, self.first[-1]).astype(np.int64)
+        return [pack(x) for x in np.split(total, self.first[1:-1])]
+
+    def gather(self, parts: list[dict], name: str) -> np.ndarray:
+        """One number for each restaurant, from the shares that hold some."""
+        out = np.zeros(self.first[-1], np.int64)
+        for part in parts:
+            a, b = self.first[part["share"]:part["share"] + 2]
+            out[a:b] = unpack(part[name], b - a, "i8")
+        return out
+
     def state(self) -> bytes:
-        return squeeze(np.concatenate((self.tables, self.ending_tables, self.word_tables)))
+        return pack(np.concatenate((self.tables, self.ending_tables, self.word_tables)))
 
     def resume(self, state: bytes) -> None:
         sizes = np.cumsum([len(self.tables), len(self.ending_tables), len(self.word_tables)])
-        self.tables, self.ending_tables, self.word_tables = np.split(expand(state, int(sizes[-1]), "i8"), sizes[:-1])
+        self.tables, self.ending_tables, self.word_tables = np.split(unpack(state, int(sizes[-1]), "i8"), sizes[:-1])
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+def pack(values: np.ndarray) -> bytes:
+    """Equal bytes of neighbours stand together, which packs them well."""
+    columns = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(columns.tobytes(), codec="zstd", asbytes=True)
 
 
-def expand(packed: bytes, size: int, dtype: str) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, size * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype)
+def unpack(packed: bytes, size: int, dtype: str) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    columns = np.frombuffer(pa.decompress(packed, int(size) * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(columns.reshape(width, size).T).view(dtype).ravel()
 
 
-def pack_contexts(contexts: np.ndarray) -> bytes:
-    """Distinct contexts once, then the place of each; equal bytes of neighbours stand together, which packs them well."""
-    known, place = np.unique(contexts, return_inverse=True)
-    columns = [x.view(np.uint8).reshape(len(x), -1).T.ravel() for x in (known, place.astype(np.uint32))]
-    return len(known).to_bytes(4, "little") + squeeze(np.concatenate(columns))
+def pack_places(places: np.ndarray) -> bytes:
+    """For places in ascending order."""
+    return pack(np.diff(places, prepend=0).astype(np.uint32))
 
 
-def read_contexts(packed: bytes, size: int) -> np.ndarray:
-    n = int.from_bytes(packed[:4], "little")
-    data = expand(packed[4:], 8 * n + 4 * size, "u1")
-    known, place = (np.ascontiguousarray(x.reshape(width, -1).T).view(kind).ravel() for x, width, kind in ((data[:8 * n], 8, "<u8"), (data[8 * n:], 4, "<u4")))
-    return known[place]
+def read_places(packed: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpack(packed, size, "u4"), dtype=np.int64)
 
 
 def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,56 +207,79 @@ def list_pairs(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             texts, held = batch.column("text").to_pylist(), batch.column("held_out").to_numpy(zero_copy_only=False)
             for a, b in text_blocks(texts, BLOCK_CHARS, 100_000):
-                found = [tokens_of(texts[a + i:a + j]) for i, j in text_blocks(texts[a:b])]
-                words, contexts, sizes = (np.concatenate(x) for x in zip(*found))
+                words, contexts, sizes = map(np.concatenate, zip(*(tokens_of(texts[a + i:a + j]) for i, j in text_blocks(texts[a:b]))))
                 known, word = np.unique(words, return_inverse=True)
+                before, place = np.unique(contexts, return_inverse=True)
+                del words, contexts  # arrays with a number for each token take most of the memory
                 # Words in the order of their buckets, so that a bucket's pairs are one slice.
                 bucket = (mix(known) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 rank = np.empty(len(order), np.int64)
                 rank[order] = np.arange(len(order))
-                before, place = np.unique(contexts, return_inverse=True)
-                pairs, token = np.unique(rank[word] << 32 | place, return_inverse=True)
-                train = np.bincount(token[np.repeat(~held[a:b], sizes)], minlength=len(pairs))
+                pairs = rank[word] << 32 | place
+                del word, place
+                by_pair = np.argsort(pairs)
+                pairs, users = pairs[by_pair], np.repeat(np.arange(b - a, dtype=np.uint32), sizes)[by_pair]
+                del by_pair
+                first = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+                pairs, uses = pairs[first], np.diff(first, append=len(pairs))
+                train = np.add.reduceat((~held[a:b])[users].astype(np.int64), first)
                 per_word = np.bincount(pairs >> 32, minlength=len(order))
                 first_word = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 first_pair = np.concatenate(([0], np.cumsum(per_word)))[first_word]
                 block = part << 32 | number
                 number += 1
-                rows = [{"block": block, "bucket": -1, "ids": batch.column("id").slice(a, b - a).to_pylist(), "held": held[a:b].tolist(), "sizes": sizes.tolist(), "tokens": squeeze(token.astype(np.uint32))}]
+                rows = [{"block": block, "bucket": -1, "ids": batch.column("id").slice(a, b - a).to_pylist(), "held": held[a:b].tolist(), "sizes": sizes.tolist(),
+                         "n_pairs": len(pairs), "uses": pack(uses.astype(np.uint32)), "users": pack(users)}]
                 for k in range(buckets):
                     w, p = slice(first_word[k], first_word[k + 1]), slice(first_pair[k], first_pair[k + 1])
                     if p.start < p.stop:
-                        rows.append({"block": block, "bucket": k, "n_words": w.stop - w.start, "n_pairs": p.stop - p.start, "words": known[order[w]].tobytes(), "per_word": squeeze(per_word[w].astype(np.uint32)),
-                                     "contexts": pack_contexts(before[pairs[p] & 0xFFFFFFFF]), "counts": squeeze(train[p].astype(np.int64))})
+                        contexts, place = np.unique(pairs[p] & 0xFFFFFFFF, return_inverse=True)
+                        rows.append({"block": block, "bucket": k, "n_words": w.stop - w.start, "n_pairs": p.stop - p.start, "n_contexts": len(contexts),
+                                     "words": pack(known[order[w]]), "per_word": pack(per_word[w].astype(np.uint32)),
+                                     "contexts": pack(before[contexts]), "place": pack(place.astype(np.uint32)), "counts": pack(train[p])})
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import ArrayType, StructField, StructType, _parse_datatype_string
 
     schema = StructType([StructField("ids", ArrayType(docs.schema["id"].dataType)), *_parse_datatype_string(
-        "held array<boolean>, sizes array<long>, tokens binary, block long, bucket int, n_words int, n_pairs int, words binary, per_word binary, contexts binary, counts binary")])
+        "held array<boolean>, sizes array<long>, uses binary, users binary, block long, bucket int, n_words int, n_pairs int, n_contexts int, "
+        "words binary, per_word binary, contexts binary, place binary, counts binary")])
     arrow = to_arrow_schema(schema)
     return docs.mapInArrow(blocks, schema)
 
 
-PAIRS = ["bucket", "n_words", "n_pairs", "words", "per_word", "contexts", "counts"]
+DOCUMENTS = ["block", "ids", "held", "sizes", "n_pairs", "uses", "users"]
+
 
+class Pairs(NamedTuple):
+    """Pairs that ascend by word and context."""
 
-def read_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    return (np.frombuffer(row["words"], np.uint64), expand(row["per_word"], row["n_words"], "u4").astype(np.int64),
-            read_contexts(row["contexts"], row["n_pairs"]), expand(row["counts"], row["n_pairs"], "i8"))
+    words: np.ndarray
+    per_word: np.ndarray
+    contexts: np.ndarray
+    place: np.ndarray
+    """Where in ``contexts`` each pair's context stands."""
+    counts: np.ndarray
 
 
-def add_up(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def read_pairs(row: dict) -> Pairs:
+    return Pairs(unpack(row["words"], row["n_words"], "u8"), unpack(row["per_word"], row["n_words"], "u4").astype(np.int64),
+                 unpack(row["contexts"], row["n_contexts"], "u8"), unpack(row["place"], row["n_pairs"], "u4").astype(np.int64), unpack(row["counts"], row["n_pairs"], "i8"))
+
+
+def add_up(parts: list[Pairs]) -> Pairs:
     """One list of pairs with the summed counts of several."""
-    words, per_word, contexts, counts = (np.concatenate(x) for x in zip(*parts))
-    known, word = np.unique(words, return_inverse=True)
-    before, context = np.unique(contexts, return_inverse=True)
-    pairs, place = np.unique(np.repeat(word, per_word) << 32 | context, return_inverse=True)
+    words, per_word, contexts, place, counts = zip(*parts)
+    known, word = np.unique(np.concatenate(words), return_inverse=True)
+    before, context = np.unique(np.concatenate(contexts), return_inverse=True)
+    shifts = np.cumsum([0, *map(len, contexts)])
+    context = context[np.concatenate([p + shift for p, shift in zip(place, shifts)])]
+    pairs, at = np.unique(np.repeat(word, np.concatenate(per_word)) << 32 | context, return_inverse=True)
     total = np.zeros(len(pairs), np.int64)
-    np.add.at(total, place, counts)
-    return known, np.bincount(pairs >> 32, minlength=len(known)), before[pairs & 0xFFFFFFFF], total
+    np.add.at(total, at, np.concatenate(counts))
+    return Pairs(known, np.bincount(pairs >> 32, minlength=len(known)), before, pairs & 0xFFFFFFFF, total)
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -246,49 +288,98 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: column[k].as_py() for name, column in zip(batch.schema.names, batch.columns)}
 
 
-def merge_buckets(pairs: DataFrame) -> DataFrame:
-    """The pairs of all blocks, one row for each bucket."""
+def merge_buckets(listed: DataFrame, buckets: int) -> DataFrame:
+    """The pairs of all blocks, one row for each bucket, and the rows of documents as they are.
+
+    A bucket's row also says where the pairs of each block stand in it (``asked``), and lists
+    its restaurants by the share that sums them (``parts``).
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in itertools.groupby(rows_of(batches), key=lambda row: row["bucket"]):
-            parts, held = [], 0
+        for home, rows in itertools.groupby(rows_of(batches), key=lambda row: row["home"]):
+            if home < 0:
+                yield from (pa.RecordBatch.from_pylist([{name: row[name] for name in DOCUMENTS}], schema=arrow) for row in rows)
+                continue
+            rows, parts, held = list(rows), [], 0
             for row in rows:
                 parts.append(read_pairs(row))
                 held += row["n_pairs"]
-                if held > 2 * len(parts[0][2]) + 1_000_000:  # memory stays in proportion to the distinct pairs
+                if held > 2 * len(parts[0].counts) + 1_000_000:  # memory stays in proportion to the distinct pairs
                     parts = [add_up(parts)]
-                    held = len(parts[0][2])
-            words, per_word, contexts, counts = add_up(parts)
+                    held = len(parts[0].counts)
+            total = add_up(parts)
+            del parts
+            keys, asked = np.repeat(np.arange(len(total.words)), total.per_word) << 32 | total.place, []
+            for row in rows:
+                own = read_pairs(row)
+                wanted = np.repeat(np.searchsorted(total.words, own.words), own.per_word) << 32 | np.searchsorted(total.contexts, own.contexts)[own.place]
+                asked.append({"block": row["block"], "size": len(wanted), "at": pack_places(np.searchsorted(keys, wanted))})
+            share = (mix(total.contexts) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            first = np.searchsorted(share[order], np.arange(buckets + 1))
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            place, restaurants = place[total.place], total.contexts[order]
+            customers = np.bincount(place, total.counts, len(order)).astype(np.int64)
             yield pa.RecordBatch.from_pylist([{
-                "bucket": bucket, "n_words": len(words), "n_pairs": len(contexts), "words": words.tobytes(), "per_word": squeeze(per_word.astype(np.uint32)),
-                "contexts": pack_contexts(contexts), "counts": squeeze(counts)}], schema=arrow)
+                "bucket": home, "n_words": len(total.words), "n_pairs": len(place), "per_word": pack(total.per_word.astype(np.uint32)), "place": pack(place.astype(np.uint32)),
+                "counts": pack(total.counts), "endings": pack((restaurants >> np.uint64(32)).astype(np.uint16)), "first": first.tolist(), "asked": asked,
+                "parts": [{"share": k, "size": b - a, "restaurants": pack(restaurants[a:b]), "customers": pack(customers[a:b])}
+                          for k, (a, b) in enumerate(itertools.pairwise(first.tolist())) if a < b]}], schema=arrow)
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType, _parse_datatype_string
+
+    schema = StructType([*listed.select(DOCUMENTS).schema, *_parse_datatype_string(
+        "bucket int, n_words int, per_word binary, place binary, counts binary, endings binary, first array<int>, "
+        "asked array<struct<block long, size int, at binary>>, parts array<struct<share int, size int, restaurants binary, customers binary>>")])
+    arrow = to_arrow_schema(schema)
+    home = F.when(F.col("bucket") < 0, -1 - F.col("block")).otherwise(F.col("bucket"))
+    return listed.withColumn("home", home).repartition("home").sortWithinPartitions("home").mapInArrow(merge, schema)
+
+
+def by_share(parts: DataFrame, total: Callable[[list[dict]], list[dict]], schema: str, name: str) -> DataFrame:
+    """What ``total`` gives for the parts of each share, as a list ``name`` for each bucket."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in itertools.groupby(rows_of(batches), key=lambda row: row["share"]):
+            yield pa.RecordBatch.from_pylist(total(list(rows)), schema=arrow)
 
     from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
+    arrow = to_arrow_schema(_parse_datatype_string(schema))
+    summed = parts.repartition("share").sortWithinPartitions("share").mapInArrow(add, schema)
+    return summed.groupBy("bucket").agg(F.collect_list(F.struct(*summed.columns[1:])).alias(name))
+
 
-    arrow = to_arrow_schema(pairs.select(PAIRS).schema)
-    return pairs.select(PAIRS).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, pairs.select(PAIRS).schema)
+def number_restaurants(rows: list[dict]) -> list[dict]:
+    """Numbers for the restaurants of one share, which stand for their hashes from then on, and their customers."""
+    known, at = np.unique(np.concatenate([unpack(r["restaurants"], r["size"], "u8") for r in rows]), return_inverse=True)
+    total = np.bincount(at, np.concatenate([unpack(r["customers"], r["size"], "i8") for r in rows]), len(known)).astype(np.int64)
+    ends = np.cumsum([r["size"] for r in rows])[:-1]
+    return [{"bucket": r["bucket"], "share": r["share"], "size": r["size"], "at": pack_places(x), "customers": pack(total[x])} for r, x in zip(rows, np.split(at, ends))]
 
 
-def shares(restaurants: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts restaurants summed in one place together, and where each place's begin."""
-    place = (mix(restaurants) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(place, kind="stable")
-    return order, np.searchsorted(place[order], np.arange(buckets + 1))
+def sum_tables(rows: list[dict]) -> list[dict]:
+    """Tables of one share's restaurants over all buckets."""
+    at = [read_places(r["at"], r["size"]) for r in rows]
+    total = np.bincount(np.concatenate(at), np.concatenate([unpack(r["tables"], r["size"], "i8") for r in rows])).astype(np.int64)
+    return [{"bucket": r["bucket"], "share": r["share"], "tables": pack(total[x])} for r, x in zip(rows, at)]
 
 
-def seat_buckets(rows: DataFrame, corpus: Corpus | None, totals: Totals | None, turn: int, buckets: int) -> DataFrame:
+def seat_buckets(rows: DataFrame, corpus: Corpus | None, totals: Totals | None, turn: int) -> DataFrame:
     """Seat every bucket anew, or for the first time without ``corpus``.
 
-    Gives a row with the state of each bucket (``share`` -1) and rows with its tables and customers by previous word.
+    Gives a row with the state of each bucket (``share`` -1) and rows with its tables by previous word.
     """
 
     def seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            bucket = Bucket(row["bucket"], *read_pairs(row))
+            bucket = Bucket(row)
             if corpus:
-                [last] = row["seatings"]
-                bucket.resume(last["state"])
-                bucket.seat_anew(corpus, totals, read_sums(bucket, last["sums"], buckets)[0], turn)
+                bucket.resume(row["state"])
+                bucket.seat_anew(corpus, totals, bucket.gather(row["sums"], "tables"), turn)
             sums = []
             for name, values in (("customers", bucket.ending_customers), ("tables", bucket.ending_tables)):
                 total = np.bincount(bucket.ending, values, 1 << 16).astype(np.int64)
@@ -296,50 +387,23 @@ def seat_buckets(rows: DataFrame, corpus: Corpus | None, totals: Totals | None,
             levels = (bucket.counts, bucket.ending_customers, bucket.word_customers)
             other = [bucket.word_tables.sum(), (levels[2] > 0).sum(), *((x == k).sum() for x in levels for k in (1, 2))]
             sums += [{"name": "other", "at": k, "n": int(n)} for k, n in enumerate(other)]
-            out = [{"bucket": bucket.number, "share": -1, "state": bucket.state(), "totals": sums}]
-            order, first = shares(bucket.restaurants, buckets)
-            own = [np.bincount(bucket.place, x, len(order)).astype(np.int64)[order] for x in (bucket.tables, bucket.counts)]
-            for k in range(buckets):
-                a, b = first[k], first[k + 1]
-                if a < b:
-                    out.append({"bucket": bucket.number, "share": k, "size": b - a, "restaurants": pack_contexts(bucket.restaurants[order[a:b]]),
-                                "sums": squeeze(np.concatenate([x[a:b] for x in own]))})
-            yield pa.RecordBatch.from_pylist(out, schema=arrow)
+            own = bucket.share_out(bucket.tables)
+            yield pa.RecordBatch.from_pylist([{"bucket": bucket.number, "share": -1, "state": bucket.state(), "totals": sums}, *(
+                {"bucket": bucket.number, "share": x["share"], "size": x["size"], "at": x["at"], "tables": own[x["share"]]} for x in row["links"])], schema=arrow)
 
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
-    schema = _parse_datatype_string("bucket int, share int, state binary, totals array<struct<name string, at long, n long>>, size int, restaurants binary, sums binary")
+    schema = _parse_datatype_string("bucket int, share int, state binary, totals array<struct<name string, at long, n long>>, size int, at binary, tables binary")
     arrow = to_arrow_schema(schema)
     return rows.mapInArrow(seating, schema)
 
 
-def read_sums(bucket: Bucket, parts: list[dict], buckets: int) -> np.ndarray:
-    """Tables and customers of each of the bucket's restaurants over all buckets."""
-    order, first = shares(bucket.restaurants, buckets)
-    out = np.zeros((2, len(order)), np.int64)
-    for part in parts:
-        at = order[first[part["share"]]:first[part["share"] + 1]]
-        out[:, at] = expand(part["sums"], 2 * len(at), "i8").reshape(2, -1)
-    return out
-
-
 def with_sums(seated: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's state with the sums over all buckets for its previous words."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share, rows in itertools.groupby(rows_of(batches), key=lambda row: row["share"]):
-            rows = list(rows)
-            known, place = np.unique(np.concatenate([read_contexts(r["restaurants"], r["size"]) for r in rows]), return_inverse=True)
-            own = np.concatenate([expand(r["sums"], 2 * r["size"], "i8").reshape(2, -1) for r in rows], axis=1)
-            total = np.stack([np.bincount(place, x, len(known)).astype(np.int64)[place] for x in own])
-            ends = np.cumsum([r["size"] for r in rows])
-            for row, part in zip(rows, np.split(total, ends[:-1], axis=1)):
-                yield pa.RecordBatch.from_arrays([pa.array([row["bucket"]], pa.int32()), pa.array([share], pa.int32()), pa.array([squeeze(part)])], ["bucket", "share", "sums"])
-
-    parts = seated.where("share >= 0").select("bucket", "share", "size", "restaurants", "sums").repartition("share").sortWithinPartitions("share")
-    summed = parts.mapInArrow(add, "bucket int, share int, sums binary").groupBy("bucket").agg(F.collect_list(F.struct("share", "sums")).alias("sums"))
-    return seated.where("share < 0").select("bucket", "state").join(summed, "bucket").select("bucket", F.struct(F.lit(turn).alias("turn"), "state", "sums").alias("seating"))
+    """Each bucket's state with the tables of its previous words over all buckets."""
+    parts = seated.where("share >= 0").select("bucket", "share", "size", "at", "tables")
+    sums = by_share(parts, sum_tables, "bucket int, share int, tables binary", "sums")
+    return seated.where("share < 0").select("bucket", F.lit(turn).alias("turn"), "state").join(sums, "bucket")
 
 
 def collect_totals(seated: DataFrame) -> tuple[Totals, list[int]]:
@@ -351,44 +415,25 @@ def collect_totals(seated: DataFrame) -> tuple[Totals, list[int]]:
     return Totals(out["customers"], out["tables"], int(out["other"][0])), out["other"][:8].tolist()
 
 
-def price_pairs(rows: DataFrame, corpus: Corpus, history: dict[int, Totals], buckets: int) -> DataFrame:
-    """For every bucket: log10 of each pair's probability, averaged over the seatings in ``history``."""
+def answer_pairs(rows: DataFrame, corpus: Corpus, history: dict[int, Totals]) -> DataFrame:
+    """For every block and bucket: log10 of each pair's probability, averaged over the seatings in ``history``, and its word's count in training."""
 
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            bucket, chance = Bucket(row["bucket"], *read_pairs(row)), 0
+            bucket, chance = Bucket(row), 0
+            customers = bucket.gather(row["links"], "customers")
             for seating in sorted(row["seatings"], key=lambda x: x["turn"]):
                 bucket.resume(seating["state"])
-                chance = chance + bucket.chances(corpus, history[seating["turn"]], *read_sums(bucket, seating["sums"], buckets))
-            logs = squeeze(np.log10(chance / len(history)).astype(np.float32))
-            yield pa.RecordBatch.from_pylist([{**{name: row[name] for name in PAIRS}, "logs": logs}], schema=arrow)
-
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    schema = rows.select(*PAIRS, F.lit(b"").alias("logs")).schema
-    arrow = to_arrow_schema(schema)
-    return rows.mapInArrow(price, schema)
-
-
-def answer_pairs(pairs: DataFrame, priced: DataFrame) -> DataFrame:
-    """For every block and bucket: log10 of each pair's probability, and each pair's word count in training."""
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            words, per_word, contexts, counts = read_pairs(row)
-            if row["block"] is None:  # the bucket itself comes before the blocks that ask it
-                known, before, logs = words, np.unique(contexts), expand(row["logs"], row["n_pairs"], "f4")
-                keys = np.repeat(np.arange(len(known)), per_word) << 32 | np.searchsorted(before, contexts)
-                seen = np.add.reduceat(counts, np.cumsum(per_word) - per_word)
-                continue
-            word = np.repeat(np.searchsorted(known, words), per_word)
-            place = np.searchsorted(keys, word << 32 | np.searchsorted(before, contexts))
-            yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([row["bucket"]], pa.int32()), pa.array([row["n_pairs"]], pa.int32()),
-                                              pa.array([squeeze(logs[place])]), pa.array([squeeze(seen[word])])], ["block", "bucket", "n_pairs", "logs", "seen"])
+                chance = chance + bucket.chances(corpus, history[seating["turn"]], bucket.gather(seating["sums"], "tables"), customers)
+            logs = np.log10(chance / len(history)).astype(np.float32)
+            word = bucket.owner[bucket.group]
+            seen = np.bincount(word, bucket.counts).astype(np.int64)[word]
+            for block in row["asked"]:
+                at = read_places(block["at"], block["size"])
+                yield pa.RecordBatch.from_arrays([pa.array([block["block"]]), pa.array([bucket.number], pa.int32()), pa.array([len(at)], pa.int32()),
+                                                  pa.array([pack(logs[at])]), pa.array([pack(seen[at])])], ["block", "bucket", "n_pairs", "logs", "seen"])
 
-    asked = priced.withColumn("block", F.lit(None).cast("long")).unionByName(pairs.select("block", *PAIRS), allowMissingColumns=True)
-    return (asked.repartition("bucket").sortWithinPartitions("bucket", F.col("block").asc_nulls_first())
-            .mapInArrow(answer, "block long, bucket int, n_pairs int, logs binary, seen binary"))
+    return rows.mapInArrow(answer, "block long, bucket int, n_pairs int, logs binary, seen binary")
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", block_tokens: int = 20_000_000) -> DataFrame:
@@ -403,37 +448,38 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     length = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 48 + length // (6 * block_tokens)
-    blocks = write_table(list_pairs(docs, buckets), f"{folder}/blocks")
-    pairs = blocks.where("bucket >= 0")
-    model = write_table(merge_buckets(pairs), f"{folder}/model")
-
-    seated = write_table(seat_buckets(model, None, None, 0, buckets), f"{folder}/seating-0")
-    totals, (_, known, *rare) = collect_totals(seated)
-    corpus = Corpus(known, tuple((once + 1) / (once + 2 * twice + 2) for once, twice in zip(rare[::2], rare[1::2])))
-    history, kept = {}, []
-    for turn in range(1, SEATINGS + 1):
-        last = with_sums(seated, turn - 1).select("bucket", F.array("seating").alias("seatings"))
-        seated = write_table(seat_buckets(model.join(last, "bucket"), corpus, totals, turn, buckets), f"{folder}/seating-{turn}")
-        totals, _ = collect_totals(seated)
-        if turn > BURN_IN:
-            history[turn] = totals
-            kept.append(with_sums(seated, turn))
-    seatings = functools.reduce(DataFrame.unionByName, kept).groupBy("bucket").agg(F.collect_list("seating").alias("seatings"))
-    answers = answer_pairs(pairs, price_pairs(model.join(seatings, "bucket"), corpus, history, buckets))
-    total = blocks.where("bucket < 0").select(F.explode(F.arrays_zip("held", "sizes")).alias("d")).where("not d.held").agg(F.sum("d.sizes")).first()[0] or 0
+    with short_lived_shuffles(docs.sparkSession):
+        lists = write_table(merge_buckets(list_pairs(docs, buckets), buckets), f"{folder}/lists")
+        blocks, model = lists.where("bucket is null").select(DOCUMENTS), lists.where("bucket is not null")
+        links = by_share(model.select("bucket", F.inline("parts")), number_restaurants, "bucket int, share int, size int, at binary, customers binary", "links")
+        links = write_table(links, f"{folder}/links")
+        model = model.select("bucket", "n_words", "n_pairs", "per_word", "place", "counts", "endings", "first", "asked").join(links, "bucket")
+
+        corpus, totals, history, kept, rows = None, None, {}, [], model.drop("asked")
+        for turn in range(SEATINGS + 1):
+            seated = write_table(seat_buckets(rows, corpus, totals, turn), f"{folder}/seated")
+            totals, (_, known, *rare) = collect_totals(seated)
+            corpus = corpus or Corpus(known, tuple((once + 1) / (once + 2 * twice + 2) for once, twice in zip(rare[::2], rare[1::2])))
+            last = write_table(with_sums(seated, turn), f"{folder}/sums-{max(turn, BURN_IN)}")
+            rows = model.drop("asked").join(last, "bucket")
+            if turn > BURN_IN:
+                history[turn] = totals
+                kept.append(last)
+        total = blocks.select(F.explode(F.arrays_zip("held", "sizes")).alias("d")).where("not d.held").agg(F.sum("d.sizes")).first()[0] or 0
+    seatings = functools.reduce(DataFrame.unionByName, kept).groupBy("bucket").agg(F.collect_list(F.struct("turn", "state", "sums")).alias("seatings"))
+    answers = answer_pairs(model.join(seatings, "bucket"), corpus, history)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in itertools.groupby(rows_of(batches), key=lambda row: row["block"]):
             own, *parts = rows  # the documents, then the answers of all buckets in their order
             sizes = np.array(own["sizes"])
-            token = expand(own["tokens"], int(sizes.sum()), "u4")
-            logs = np.concatenate([expand(p["logs"], p["n_pairs"], "f4") for p in parts]).astype(float)
-            seen = np.concatenate([expand(p["seen"], p["n_pairs"], "i8") for p in parts])
-            base = np.log10((seen + 0.1) / (total + 0.1 * (known + 1)))
-            first = np.cumsum(sizes) - sizes
-            sums = [np.add.reduceat(x[token], first) for x in ((seen > 0).astype(np.int64), base, logs)]
+            uses, users = unpack(own["uses"], own["n_pairs"], "u4"), unpack(own["users"], int(sizes.sum()), "u4")
+            logs = np.concatenate([unpack(p["logs"], p["n_pairs"], "f4") for p in parts]).astype(float)
+            seen = np.concatenate([unpack(p["seen"], p["n_pairs"], "i8") for p in parts])
+            base = np.log10((seen + 0.1) / (total + 0.1 * (corpus.known + 1)))
+            sums = [np.bincount(users, np.repeat(x, uses), len(sizes)) for x in (seen > 0, base, logs)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own["ids"], batch_id), pa.array(own["held"]), pa.array(sizes), pa.array(sums[0]), pa.array(np.full(len(sizes), total)), pa.array(sums[1]), pa.array(sums[2])],
+                [pa.array(own["ids"], batch_id), pa.array(own["held"]), pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(sizes), total)), pa.array(sums[1]), pa.array(sums[2])],
                 [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     from pyspark.sql.pandas.types import to_arrow_type
@@ -442,5 +488,5 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     batch_id = to_arrow_type(docs.schema["id"].dataType)
     schema = StructType([StructField(id_col, docs.schema["id"].dataType), *_parse_datatype_string(
         "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")])
-    whole = blocks.where("bucket < 0").select("block", "bucket", "ids", "held", "sizes", "tokens").unionByName(answers, allowMissingColumns=True)
+    whole = blocks.withColumn("bucket", F.lit(-1)).unionByName(answers, allowMissingColumns=True)
     return whole.repartition("block").sortWithinPartitions("block", "bucket").mapInArrow(score, schema)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from emopulse.llm.pitman_yor import score_documents, seat
 from emopulse.llm.quality import quality_verdicts
 from emopulse.llm.shards import balanced_parts, shard_documents
 from emopulse.llm.url_rules import judge_urls
+from emopulse.runtime import checkpoint_root
 
 
 def test_repeated_windows_and_lines(spark):
@@ -92,6 +94,18 @@ def test_each_previous_word_has_its_own_followers(spark):
     assert abs(got[400].base_score - got[410].base_score) < 0.01
 
 
+def test_tables_of_the_model_stay_small(spark):
+    """All tables that a run leaves take less than twice the texts (made-up words, some of them frequent)."""
+    rng = np.random.default_rng(5)
+    rows = [(k, " ".join(f"w{n}" for n in rng.zipf(1.3, 300) % 100_000)) for k in range(6000)]
+    folder = Path(checkpoint_root(spark).removeprefix("file:"), "emopulse/language-model")
+    before = set(folder.glob("*"))
+    assert score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 == 0).count() == len(rows)
+    [run] = set(folder.glob("*")) - before
+    assert sum(path.stat().st_size for path in run.rglob("*.parquet")) < 2 * sum(len(text) for _, text in rows)
+
+
+
 def test_languages_without_stop_words_are_not_judged_by_them(spark):
     korean = "오늘 아침 국회에서 새로운 예산안이 통과되었고 여야 의원들은 각자 다른 평가를 내놓으며 앞으로의 일정을 논의하기로 했다 " \
              "시민들은 이번 결정이 물가와 일자리에 어떤 영향을 줄지 지켜보고 있으며 전문가들은 내년 상반기에 효과가 나타날 것으로 본다"
