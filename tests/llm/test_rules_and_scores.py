@@ -105,7 +105,6 @@ def test_tables_of_the_model_stay_small(spark):
     assert sum(path.stat().st_size for path in run.rglob("*.parquet")) < 2 * sum(len(text) for _, text in rows)
 
 
-
 def test_languages_without_stop_words_are_not_judged_by_them(spark):
     korean = "오늘 아침 국회에서 새로운 예산안이 통과되었고 여야 의원들은 각자 다른 평가를 내놓으며 앞으로의 일정을 논의하기로 했다 " \
              "시민들은 이번 결정이 물가와 일자리에 어떤 영향을 줄지 지켜보고 있으며 전문가들은 내년 상반기에 효과가 나타날 것으로 본다"
